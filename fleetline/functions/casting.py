@@ -1,0 +1,25 @@
+"""Strict and lenient casts.
+
+ANSI mode (Spark's default) makes a plain ``cast`` fail on bad input, which is
+what strict staging wants; ``try_cast`` turns bad input into NULL.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def strict_cast(c: Column | str, data_type: str) -> Column:
+    """Cast that fails the job on input that does not convert."""
+    return _col(c).cast(data_type)
+
+
+def safe_cast(c: Column | str, data_type: str) -> Column:
+    """Cast that gives NULL for input that does not convert (for example
+    ``'N/A'`` or empty text as an integer)."""
+    return _col(c).try_cast(data_type)

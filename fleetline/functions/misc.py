@@ -1,0 +1,21 @@
+"""Small scalar helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def flag(condition: Column) -> Column:
+    """1 when the condition holds, otherwise 0 (NULL counts as 0)."""
+    return F.when(condition, F.lit(1)).otherwise(F.lit(0))
+
+
+def round_half_up(c: Column, places: int = 2) -> Column:
+    """Round to ``places`` decimals, halves away from zero."""
+    return F.round(c, places)
+
+
+def fill_missing(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Replace NULL (and NaN for floating columns) with the given values."""
+    return df.fillna(values)

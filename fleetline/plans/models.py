@@ -118,7 +118,7 @@ def payment_code_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Per service, staged payment codes outside 1 to 5 (NULL allowed)."""
     unioned = unioned_frame(spark, root)
     check = qc.accepted_values("payment_type", ACCEPTED_PAYMENT_CODES)
-    counts = unioned.groupBy("service_type").agg(F.count_if(check.violation).cast("bigint").alias("violations"))
+    counts = unioned.groupBy("service_type").agg(F.count_if(check.violation()).cast("bigint").alias("violations"))
     services = spark.createDataFrame([("Green",), ("Yellow",)], "service_type string")
     return (services.join(counts, "service_type", "left")
                     .select("service_type", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))

@@ -10,6 +10,7 @@ fails its run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,29 +26,30 @@ class CheckFailed(RuntimeError):
 class Check:
     name: str
     column: str
-    # Either a per-row violation predicate (counted) or a key list (unique).
-    violation: Column | None = None
+    # Either a per-row violation predicate (counted), built when the check
+    # is evaluated, or a key list (unique).
+    violation: Callable[[], Column] | None = None
     keys: tuple[str, ...] = ()
     empty_table: bool = False
 
 
 def not_null(column: str) -> Check:
-    return Check("not_null", column, violation=F.col(column).isNull())
+    return Check("not_null", column, violation=lambda: F.col(column).isNull())
 
 
 def non_negative(column: str) -> Check:
-    return Check("non_negative", column, violation=F.col(column) < 0)
+    return Check("non_negative", column, violation=lambda: F.col(column) < 0)
 
 
 def positive(column: str) -> Check:
     """Every value above zero; NULL is not a violation."""
-    return Check("positive", column, violation=F.col(column) <= 0)
+    return Check("positive", column, violation=lambda: F.col(column) <= 0)
 
 
 def accepted_values(column: str, values: list) -> Check:
     """Value among ``values``; NULL is not a violation."""
     return Check("accepted_values", column,
-                 violation=F.col(column).isNotNull() & ~F.col(column).isin(values))
+                 violation=lambda: F.col(column).isNotNull() & ~F.col(column).isin(values))
 
 
 def not_empty() -> Check:
@@ -72,7 +74,7 @@ def evaluate(spark: SparkSession, table_name: str, df: DataFrame, checks: list[C
                 aggs.append(F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
                             .alias(f"c{i}"))
             else:
-                aggs.append(F.count_if(F.coalesce(c.violation, F.lit(False))).cast("bigint").alias(f"c{i}"))
+                aggs.append(F.count_if(F.coalesce(c.violation(), F.lit(False))).cast("bigint").alias(f"c{i}"))
         counts = df.agg(*aggs)
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(c.name).alias("check"), F.lit(c.column).alias("column"),

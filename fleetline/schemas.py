@@ -2,65 +2,162 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 MONEY = "decimal(38,9)"
 
-# Raw yellow monthly file, columns in file order (plus the source file name).
-YELLOW_RAW = StructType.fromDDL(
-    "filename string, VendorID string, tpep_pickup_datetime timestamp_ntz, "
-    "tpep_dropoff_datetime timestamp_ntz, passenger_count bigint, trip_distance decimal(38,9), "
-    "RatecodeID string, store_and_fwd_flag string, PULocationID string, DOLocationID string, "
-    "payment_type bigint, fare_amount decimal(38,9), extra decimal(38,9), mta_tax decimal(38,9), "
-    "tip_amount decimal(38,9), tolls_amount decimal(38,9), improvement_surcharge decimal(38,9), "
-    "total_amount decimal(38,9), congestion_surcharge decimal(38,9)"
-)
+# Type names used in the schemas below.
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "binary": BinaryType(),
+    "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "decimal(38,9)": DecimalType(38, 9),
+}
 
-# Raw green monthly file, columns in the green file order.
-GREEN_RAW = StructType.fromDDL(
-    "filename string, VendorID string, lpep_pickup_datetime timestamp_ntz, "
-    "lpep_dropoff_datetime timestamp_ntz, store_and_fwd_flag string, RatecodeID string, "
-    "PULocationID string, DOLocationID string, passenger_count bigint, trip_distance decimal(38,9), "
-    "fare_amount decimal(38,9), extra decimal(38,9), mta_tax decimal(38,9), tip_amount decimal(38,9), "
-    "tolls_amount decimal(38,9), ehail_fee decimal(38,9), improvement_surcharge decimal(38,9), "
-    "total_amount decimal(38,9), payment_type bigint, trip_type string, congestion_surcharge decimal(38,9)"
-)
 
-FHV_RAW = StructType.fromDDL(
-    "dispatching_base_num string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
-    "pulocationid bigint, dolocationid bigint, sr_flag int, affiliated_base_number string"
-)
+def schema(fields: list[tuple[str, str]]) -> StructType:
+    """A nullable schema from (name, type name) pairs."""
+    return StructType([StructField(name, _TYPES[type_name], True) for name, type_name in fields])
 
-ZONES = StructType.fromDDL("LocationID int, Borough string, Zone string, service_zone string")
+# Raw yellow monthly file, columns in file order (plus the source file name).
+YELLOW_RAW = schema([
+    ("filename", "string"),
+    ("VendorID", "string"),
+    ("tpep_pickup_datetime", "timestamp_ntz"),
+    ("tpep_dropoff_datetime", "timestamp_ntz"),
+    ("passenger_count", "bigint"),
+    ("trip_distance", "decimal(38,9)"),
+    ("RatecodeID", "string"),
+    ("store_and_fwd_flag", "string"),
+    ("PULocationID", "string"),
+    ("DOLocationID", "string"),
+    ("payment_type", "bigint"),
+    ("fare_amount", "decimal(38,9)"),
+    ("extra", "decimal(38,9)"),
+    ("mta_tax", "decimal(38,9)"),
+    ("tip_amount", "decimal(38,9)"),
+    ("tolls_amount", "decimal(38,9)"),
+    ("improvement_surcharge", "decimal(38,9)"),
+    ("total_amount", "decimal(38,9)"),
+    ("congestion_surcharge", "decimal(38,9)"),
+])
 
-PAYMENT_TYPES = StructType.fromDDL("payment_type_id int, payment_type_name string")
+# Raw green monthly file, columns in the green file order.
+GREEN_RAW = schema([
+    ("filename", "string"),
+    ("VendorID", "string"),
+    ("lpep_pickup_datetime", "timestamp_ntz"),
+    ("lpep_dropoff_datetime", "timestamp_ntz"),
+    ("store_and_fwd_flag", "string"),
+    ("RatecodeID", "string"),
+    ("PULocationID", "string"),
+    ("DOLocationID", "string"),
+    ("passenger_count", "bigint"),
+    ("trip_distance", "decimal(38,9)"),
+    ("fare_amount", "decimal(38,9)"),
+    ("extra", "decimal(38,9)"),
+    ("mta_tax", "decimal(38,9)"),
+    ("tip_amount", "decimal(38,9)"),
+    ("tolls_amount", "decimal(38,9)"),
+    ("ehail_fee", "decimal(38,9)"),
+    ("improvement_surcharge", "decimal(38,9)"),
+    ("total_amount", "decimal(38,9)"),
+    ("payment_type", "bigint"),
+    ("trip_type", "string"),
+    ("congestion_surcharge", "decimal(38,9)"),
+])
+
+FHV_RAW = schema([
+    ("dispatching_base_num", "string"),
+    ("pickup_datetime", "timestamp_ntz"),
+    ("dropoff_datetime", "timestamp_ntz"),
+    ("pulocationid", "bigint"),
+    ("dolocationid", "bigint"),
+    ("sr_flag", "int"),
+    ("affiliated_base_number", "string"),
+])
+
+ZONES = schema([
+    ("LocationID", "int"),
+    ("Borough", "string"),
+    ("Zone", "string"),
+    ("service_zone", "string"),
+])
+
+PAYMENT_TYPES = schema([
+    ("payment_type_id", "int"),
+    ("payment_type_name", "string"),
+])
 
 # The seven-column raw trip layer of an interval run.
-INGESTED_TRIPS = StructType.fromDDL(
-    "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_location_id int, "
-    "dropoff_location_id int, fare_amount double, payment_type int, taxi_type string"
-)
-
-STAGED_TRIPS = StructType.fromDDL(
-    "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pickup_location_id int, "
-    "dropoff_location_id int, fare_amount double, taxi_type string, payment_type_name string"
-)
-
-DAILY_REPORT = StructType.fromDDL(
-    "trip_date date, taxi_type string, payment_type string, trip_count bigint, "
-    "total_fare double, avg_fare double"
-)
+INGESTED_TRIPS = schema([
+    ("pickup_datetime", "timestamp_ntz"),
+    ("dropoff_datetime", "timestamp_ntz"),
+    ("pickup_location_id", "int"),
+    ("dropoff_location_id", "int"),
+    ("fare_amount", "double"),
+    ("payment_type", "int"),
+    ("taxi_type", "string"),
+])
+
+STAGED_TRIPS = schema([
+    ("pickup_datetime", "timestamp_ntz"),
+    ("dropoff_datetime", "timestamp_ntz"),
+    ("pickup_location_id", "int"),
+    ("dropoff_location_id", "int"),
+    ("fare_amount", "double"),
+    ("taxi_type", "string"),
+    ("payment_type_name", "string"),
+])
+
+DAILY_REPORT = schema([
+    ("trip_date", "date"),
+    ("taxi_type", "string"),
+    ("payment_type", "string"),
+    ("trip_count", "bigint"),
+    ("total_fare", "double"),
+    ("avg_fare", "double"),
+])
 
 # Fields of one trip message on the topic.
-TRIP_MESSAGE = StructType.fromDDL(
-    "lpep_pickup_datetime string, lpep_dropoff_datetime string, PULocationID int, DOLocationID int, "
-    "passenger_count double, trip_distance double, tip_amount double, total_amount double"
-)
+TRIP_MESSAGE = schema([
+    ("lpep_pickup_datetime", "string"),
+    ("lpep_dropoff_datetime", "string"),
+    ("PULocationID", "int"),
+    ("DOLocationID", "int"),
+    ("passenger_count", "double"),
+    ("trip_distance", "double"),
+    ("tip_amount", "double"),
+    ("total_amount", "double"),
+])
 
 # A landed topic segment: one row per delivered message.
-TOPIC_RECORD = StructType.fromDDL(
-    "topic_partition int, msg_offset bigint, broker_time timestamp_ntz, payload string"
-)
+TOPIC_RECORD = schema([
+    ("topic_partition", "int"),
+    ("msg_offset", "bigint"),
+    ("broker_time", "timestamp_ntz"),
+    ("payload", "string"),
+])
 
 # Column descriptions of the master tables.
 MASTER_COMMENTS = {
@@ -91,7 +188,7 @@ MASTER_COMMENTS = {
 }
 
 
-def with_field(schema: StructType, name: str, data_type: str) -> StructType:
+def with_field(base: StructType, name: str, data_type: str) -> StructType:
     """A copy of ``schema`` with one more field (``StructType.add`` would
     change the shared schema in place)."""
-    return StructType(list(schema.fields)).add(name, data_type)
+    return StructType([*base.fields, StructField(name, _TYPES[data_type], True)])

@@ -23,18 +23,20 @@ from fleetline.plans.workspace import Workspace
 
 
 def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | None = None,
-                      day_column: str | None = None, day_of_batch: str | None = None) -> Observation:
+                      day_column: str | None = None, day_of_batch: str | None = None,
+                      prune_target: bool = True) -> Observation:
     """Append ``batch`` rows whose ``key`` is absent from ``table``.
 
     ``day_column`` (the table's partition column) and ``day_of_batch`` (the
     batch column it derives from) restrict the target scan to the days the
     batch covers; this is exact because equal keys imply equal days, and it
-    is skipped when the batch has a NULL day.  Returns an observation of the
-    rows inserted.
+    is skipped when the batch has a NULL day or ``prune_target`` is off (a
+    backfill covering every day gains nothing from it).  Returns an
+    observation of the rows inserted.
     """
     spark = batch.sparkSession
     target = spark.table(table)
-    if day_column and day_of_batch:
+    if prune_target and day_column and day_of_batch:
         days = batch.select(F.to_date(day_of_batch).alias("d")).distinct()
         if days.where(F.col("d").isNull()).limit(1).count() == 0:
             # One value per calendar day of the batch: bounded by the calendar,

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def scan_parquet(spark: SparkSession, path: str | list[str],
@@ -78,7 +78,7 @@ def external_csv(spark: SparkSession, name: str, path: str, schema: StructType)
     strictly, so a value of the wrong type fails the query instead of turning
     silently into NULL.
     """
-    text_schema = StructType.fromDDL(", ".join(f"`{f.name}` string" for f in schema.fields))
+    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = spark.read.schema(text_schema).option("header", "true").option("mode", "PERMISSIVE").csv(path)
     typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     typed.createOrReplaceTempView(name)

@@ -16,15 +16,17 @@ from fleetline.operators.lookups import BROADCAST_ROW_LIMIT, join_zone
 
 def daily_report(staged: DataFrame) -> DataFrame:
     """Trip count, total fare and mean fare per pickup date, service and
-    payment name (NULL name a group of its own)."""
+    payment name (NULL name a group of its own).  Fares are summed in
+    decimal, so the totals do not depend on how rows are partitioned."""
+    fare = F.col("fare_amount").cast("decimal(38,9)")
     return staged.groupBy(
         day_of("pickup_datetime").alias("trip_date"),
         F.col("taxi_type"),
         F.col("payment_type_name").alias("payment_type"),
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
-        F.sum("fare_amount").cast("double").alias("total_fare"),
-        F.avg("fare_amount").cast("double").alias("avg_fare"),
+        F.sum(fare).cast("double").alias("total_fare"),
+        F.avg(fare).cast("double").alias("avg_fare"),
     )
 
 

@@ -19,6 +19,7 @@ unchanged even though the raw table then holds every row twice.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -35,10 +36,12 @@ from fleetline.plans.workspace import Workspace
 from fleetline.quality import checks as qc
 from fleetline.schemas import DAILY_REPORT, INGESTED_TRIPS, STAGED_TRIPS, with_field
 from fleetline.sinks.incremental import replace_date_interval, replace_time_interval
-from fleetline.sinks.tables import append_table, ensure_table, replace_table
+from fleetline.sinks.tables import append_table, ensure_table, observed, replace_table
 from fleetline.sources.files import month_file_names
 from fleetline.sources.tables import TripSources
 
+log = logging.getLogger(__name__)
+
 # The interval the named interval queries run over.
 INTERVAL_START = datetime(2024, 3, 1)
 INTERVAL_END = datetime(2024, 4, 1)
@@ -129,7 +132,8 @@ class IntervalRun:
         raw = raw.withColumn("pickup_day", F.to_date("pickup_datetime")).observe(
             obs, *[F.count_if(F.col("taxi_type") == s).alias(s) for s in self.services])
         append_table(raw, self.raw_table)
-        self.loaded = {s: int(v) for s, v in obs.get.items()}
+        self.loaded = {s: observed(obs, s) for s in self.services}
+        log.info("rows loaded per service: %s", self.loaded)
         return self.loaded
 
     def load_seed(self) -> None:

@@ -10,10 +10,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetline.plans.workspace import Workspace
-from fleetline.sinks.tables import replace_table
+from fleetline.sinks.tables import observed, replace_table
 from fleetline.sources.tables import TripSources, monthly_file
 from fleetline.streaming.decode import decode_messages, quarantine
 from fleetline.streaming.late import late_messages
@@ -21,14 +23,15 @@ from fleetline.streaming.topic import publish, trip_messages
 
 PUBLISH_FILE = "green_tripdata_2024-10.csv"
 
+log = logging.getLogger(__name__)
+
 
 def publish_trip_messages(spark: SparkSession, root: str) -> DataFrame:
     """Export the green October file as messages and read the topic back."""
     ws = Workspace.create(spark, "publish")
     folder = ws.path("topic", "green-trips")
     report = publish(trip_messages(monthly_file(TripSources.at(spark, root).green(), PUBLISH_FILE)), folder)
-    if report["sent"] is None:
-        raise RuntimeError("publish reported no message count")
+    log.info("published %d messages in %.1f s", report["sent"], report["seconds"])
     return spark.read.text(folder)
 
 
@@ -36,8 +39,7 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Write undecodable messages to a quarantine table and read it back."""
     ws = Workspace.create(spark, "quarantine")
     obs = replace_table(quarantine(TripSources.at(spark, root).ride_messages()), ws.table("bad_messages"))
-    if obs.get.get("rows") is None:
-        raise RuntimeError("quarantine reported no row count")
+    log.info("quarantined %d messages", observed(obs))
     return spark.table(ws.table("bad_messages"))
 
 

@@ -10,6 +10,7 @@ evenly sized Parquet files.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,13 +21,15 @@ from fleetline.operators.filters import filter_day, filter_half_open
 from fleetline.operators.lookups import join_pickup_dropoff, join_zone
 from fleetline.operators.ranking import bottom_k, top_k
 from fleetline.plans.workspace import Workspace
-from fleetline.sinks.tables import replace_table, write_if_absent, write_jdbc_replace, write_repartitioned
+from fleetline.sinks.tables import observed, replace_table, write_if_absent, write_jdbc_replace, write_repartitioned
 from fleetline.sources.tables import TripSources, monthly_file
 
 GREEN_MONTH_FILE = "green_tripdata_2024-11.csv"
 YELLOW_MONTH_FILE = "yellow_tripdata_2024-11.csv"
 MONTH_START = datetime(2024, 11, 1)
 MONTH_END = datetime(2024, 12, 1)
+log = logging.getLogger(__name__)
+
 # Rows per insert batch of the database load.
 DB_BATCH_ROWS = 10_000
 
@@ -53,7 +56,7 @@ def load_month(ws: Workspace, trips: DataFrame, zones: DataFrame, trip_table: st
         except Exception:
             zones.write.jdbc(jdbc_url, zone_table, mode="ignore", properties=props)
             zones_written = True
-        return {"rows": obs.get.get("rows", 0), "zones_written": zones_written}
+        return {"rows": observed(obs), "zones_written": zones_written}
     spark = ws.spark
     previous = spark.conf.get("spark.sql.files.maxRecordsPerFile")
     spark.conf.set("spark.sql.files.maxRecordsPerFile", str(DB_BATCH_ROWS))
@@ -62,7 +65,7 @@ def load_month(ws: Workspace, trips: DataFrame, zones: DataFrame, trip_table: st
     finally:
         spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
     zones_written = write_if_absent(zones, ws.table(zone_table))
-    return {"rows": obs.get.get("rows", 0), "zones_written": zones_written}
+    return {"rows": observed(obs), "zones_written": zones_written}
 
 
 def _green_month(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +82,7 @@ def load_month_to_database(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace.create(spark, "month_load")
     src = TripSources.at(spark, root)
     result = load_month(ws, _green_month(spark, root), src.zones())
-    if result["rows"] is None:
-        raise RuntimeError("month load reported no row count")
+    log.info("loaded %d trips; zones written: %s", result["rows"], result["zones_written"])
     return spark.table(ws.table("green_taxi_trips"))
 
 

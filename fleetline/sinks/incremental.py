@@ -66,8 +66,15 @@ def _swap_days(ws: Workspace, table: str, rows: DataFrame, day_column: str, days
     staging = ws.scratch("swap")
     rows.select(*columns).write.mode("overwrite").partitionBy(day_column).parquet(staging)
     staged = spark.read.schema(spark.table(table).schema).parquet(staging).select(*columns)
-    (staged.write.option("partitionOverwriteMode", "dynamic")
-           .insertInto(table, overwrite=True))
+    # Only the days present in the staged rows are replaced; the session
+    # setting (not a writer option) is what ``insertInto`` honours.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        staged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     present = {r[0] for r in staged.select(day_column).distinct().collect()}
     emptied = [d for d in days if d not in present]
     if emptied:

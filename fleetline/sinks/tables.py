@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def observed(obs: Observation, name: str = "rows") -> int:
+    """A count gathered by ``DataFrame.observe`` during a write.  When the
+    optimizer proves the written rows empty it removes the observed subtree
+    and no metrics arrive; that case is zero rows."""
+    try:
+        value = obs.get.get(name)
+    except Exception:
+        return 0
+    return int(value or 0)
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table.replace("`", ""))
 

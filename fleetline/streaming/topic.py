@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetline.functions.json import encode_json
 from fleetline.functions.time import format_timestamp
 from fleetline.schemas import TOPIC_RECORD
+from fleetline.sinks.tables import observed
 
 # Fields of an exported trip message, in order.
 MESSAGE_FIELDS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",
@@ -75,4 +76,4 @@ def publish(messages: DataFrame, folder: str | None = None, servers: str | None
         counted.write.mode("append").text(folder)
     else:
         raise ValueError("publish needs a folder or a Kafka topic")
-    return {"sent": obs.get.get("sent", 0), "seconds": time.monotonic() - start}
+    return {"sent": observed(obs, "sent"), "seconds": time.monotonic() - start}

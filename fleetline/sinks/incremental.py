@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.operators.filters import half_open, touched_days
+from fleetline.operators.filters import as_datetime, half_open, touched_days
 from fleetline.plans.workspace import Workspace
 
 
@@ -58,54 +58,82 @@ def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | No
     return obs
 
 
-def _swap_days(ws: Workspace, table: str, rows: DataFrame, day_column: str, days: list[date]) -> None:
-    """Stage ``rows`` (the complete new content of ``days``), overwrite those
-    days in ``table`` and drop the days left without rows."""
+def _swap_days(ws: Workspace, table: str, rows: DataFrame, day_column: str, days: list[date],
+               reads_target: bool) -> None:
+    """Make ``rows`` the complete content of ``days`` in ``table``: overwrite
+    the days that have rows and drop the days left without any.
+
+    When ``rows`` is computed from ``table`` itself it is first staged in
+    this run's folder, because overwriting a table that the same plan reads
+    would delete the input before reading it.
+    """
     spark = ws.spark
     columns = spark.table(table).columns
-    staging = ws.scratch("swap")
-    rows.select(*columns).write.mode("overwrite").partitionBy(day_column).parquet(staging)
-    staged = spark.read.schema(spark.table(table).schema).parquet(staging).select(*columns)
-    # Only the days present in the staged rows are replaced; the session
-    # setting (not a writer option) is what ``insertInto`` honours.
+    written = Observation()
+    if reads_target:
+        staging = ws.scratch("swap")
+        (rows.select(*columns).observe(written, F.collect_set(day_column).alias("days"))
+             .write.mode("overwrite").partitionBy(day_column).parquet(staging))
+        source = spark.read.schema(spark.table(table).schema).parquet(staging).select(*columns)
+    else:
+        source = rows.select(*columns).observe(written, F.collect_set(day_column).alias("days"))
+    # Only the days present in the rows are replaced; the session setting
+    # (not a writer option) is what ``insertInto`` honours.
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        staged.write.insertInto(table, overwrite=True)
+        source.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
-    present = {r[0] for r in staged.select(day_column).distinct().collect()}
+    try:
+        present = set(written.get.get("days") or [])
+    except Exception:
+        # An empty input is pruned together with its observation.
+        present = set()
     emptied = [d for d in days if d not in present]
     if emptied:
         specs = ", ".join(f"PARTITION (`{day_column}` = DATE'{d.isoformat()}')" for d in emptied)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def _midnight(value) -> bool:
+    v = as_datetime(value)
+    return (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0)
+
+
 def replace_time_interval(ws: Workspace, df: DataFrame, table: str, ts_column: str, start, end,
                           day_column: str) -> Observation:
     """Delete the rows with ``start <= ts < end`` from ``table``, then insert
-    the rows of ``df`` in that interval.  Rerunning gives the same table."""
+    the rows of ``df`` in that interval.  Rerunning gives the same table.
+
+    When both bounds are midnights the interval covers whole days, nothing
+    of those days is kept and the table is not read.
+    """
     spark = ws.spark
     days = touched_days(start, end)
     obs = Observation()
     new = (df.where(half_open(ts_column, start, end))
              .withColumn(day_column, F.to_date(ts_column))
              .observe(obs, F.count(F.lit(1)).alias("rows")))
+    if _midnight(start) and _midnight(end):
+        _swap_days(ws, table, new, day_column, days, reads_target=False)
+        return obs
     kept = (spark.table(table)
                  .where(F.col(day_column).isin(days))
                  .where(~half_open(ts_column, start, end)))
-    _swap_days(ws, table, kept.unionByName(new.select(*kept.columns)), day_column, days)
+    _swap_days(ws, table, kept.unionByName(new.select(*kept.columns)), day_column, days, reads_target=True)
     return obs
 
 
 def replace_date_interval(ws: Workspace, df: DataFrame, table: str, date_column: str,
-                          start: date, end: date) -> Observation:
+                          start: date, end: date, df_reads_target: bool = False) -> Observation:
     """Replace whole dates ``start <= d < end`` of a table partitioned by
-    ``date_column`` with the rows of ``df`` on those dates."""
+    ``date_column`` with the rows of ``df`` on those dates.  Set
+    ``df_reads_target`` when ``df`` is computed from ``table`` itself."""
     days = touched_days(start, end)
     obs = Observation()
     new = (df.where(F.col(date_column).isin(days))
              .observe(obs, F.count(F.lit(1)).alias("rows")))
-    _swap_days(ws, table, new, date_column, days)
+    _swap_days(ws, table, new, date_column, days, reads_target=df_reads_target)
     return obs

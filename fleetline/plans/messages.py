@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetline.plans.workspace import Workspace
 from fleetline.sinks.tables import observed, replace_table
@@ -49,6 +50,22 @@ def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return late_messages(decode_messages(TripSources.at(spark, root).ride_messages()), "1 hour", 5)
 
 
+def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads delivered more than once, with the number of deliveries and
+    the first and last positions they were delivered at."""
+    topic = TripSources.at(spark, root).ride_messages()
+    position = F.struct("topic_partition", "msg_offset")
+    return (topic.groupBy("payload")
+                 .agg(F.count(F.lit(1)).alias("deliveries"), F.min(position).alias("first"),
+                      F.max(position).alias("last"))
+                 .where(F.col("deliveries") > 1)
+                 .select("payload", "deliveries",
+                         F.col("first.topic_partition").alias("first_partition"),
+                         F.col("first.msg_offset").alias("first_offset"),
+                         F.col("last.topic_partition").alias("last_partition"),
+                         F.col("last.msg_offset").alias("last_offset")))
+
+
 def decoded_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every decodable delivery of the topic table, as a batch."""
     return decode_messages(TripSources.at(spark, root).ride_messages())
@@ -65,3 +82,10 @@ SELECT to_json({'lpep_pickup_datetime': strftime(lpep_pickup_datetime, '%Y-%m-%d
                 'total_amount': CAST(total_amount AS DOUBLE)})::VARCHAR AS value
 FROM green_trips WHERE filename = 'green_tripdata_2024-10.csv'
 """
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT payload, count(*) AS deliveries,
+       min((topic_partition, msg_offset))[1] AS first_partition, min((topic_partition, msg_offset))[2] AS first_offset,
+       max((topic_partition, msg_offset))[1] AS last_partition, max((topic_partition, msg_offset))[2] AS last_offset
+FROM ride_messages GROUP BY payload HAVING count(*) > 1
+"""

@@ -70,6 +70,42 @@ def duplicate_trips(spark: SparkSession, root: str) -> DataFrame:
     return groups.where(F.col("copies") > 1)
 
 
+def trip_anomalies_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and monthly file, lines with odd times, distances or
+    amounts: drop-off before pickup, trips over a day, zero distance,
+    distance over 100 miles, refunds (negative total) and zero fares."""
+    src = TripSources.at(spark, root)
+    parts = []
+    for service in ("yellow", "green"):
+        t = src.trips(service)
+        pickup, dropoff = F.col(_PICKUP[service]), F.col(_DROPOFF[service])
+        parts.append(t.select(
+            F.lit(service).alias("service"), "filename",
+            (dropoff < pickup).alias("dropoff_before_pickup"),
+            (F.unix_timestamp(dropoff.cast("timestamp")) - F.unix_timestamp(pickup.cast("timestamp"))
+             > 86400).alias("over_one_day"),
+            (F.col("trip_distance") == 0).alias("zero_distance"),
+            (F.col("trip_distance") > 100).alias("over_100_miles"),
+            (F.col("total_amount") < 0).alias("refund"),
+            (F.col("fare_amount") == 0).alias("zero_fare")))
+    lines = parts[0].unionByName(parts[1])
+    flags = ["dropoff_before_pickup", "over_one_day", "zero_distance", "over_100_miles", "refund", "zero_fare"]
+    return lines.groupBy("service", "filename").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.coalesce(F.col(c), F.lit(False))).cast("bigint").alias(c) for c in flags])
+
+
+def fhv_base_code_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Dispatching base codes written in more than one way (case or
+    surrounding spaces), with the rows under each normalized code."""
+    fhv = TripSources.at(spark, root).fhv().where(F.col("dispatching_base_num").isNotNull())
+    per_spelling = fhv.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("n"))
+    normalized = F.upper(F.trim(F.col("dispatching_base_num")))
+    return (per_spelling.groupBy(normalized.alias("base_code"))
+                        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("bigint").alias("rows"))
+                        .where(F.col("spellings") > 1))
+
+
 # Reference SQL (DuckDB).
 LOAD_COUNTS_BY_SERVICE_MONTH_SQL = """
 SELECT service, CAST(strptime(regexp_extract(filename, '(\\d{4}-\\d{2})', 1) || '-01', '%Y-%m-%d') AS DATE)
@@ -105,3 +141,26 @@ SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
        count(*) AS copies, count(DISTINCT filename) AS files
 FROM yellow_trips GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 1
 """
+
+TRIP_ANOMALIES_BY_FILE_SQL = """
+SELECT service, filename, count(*) AS rows,
+       count(*) FILTER (WHERE dropoff < pickup) AS dropoff_before_pickup,
+       count(*) FILTER (WHERE epoch(dropoff)::BIGINT - epoch(pickup)::BIGINT > 86400) AS over_one_day,
+       count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+       count(*) FILTER (WHERE trip_distance > 100) AS over_100_miles,
+       count(*) FILTER (WHERE total_amount < 0) AS refund,
+       count(*) FILTER (WHERE fare_amount = 0) AS zero_fare
+FROM (SELECT 'yellow' AS service, filename, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff,
+             trip_distance, total_amount, fare_amount FROM yellow_trips
+      UNION ALL
+      SELECT 'green', filename, lpep_pickup_datetime, lpep_dropoff_datetime, trip_distance, total_amount,
+             fare_amount FROM green_trips)
+GROUP BY 1, 2
+"""
+
+FHV_BASE_CODE_VARIANTS_SQL = """
+SELECT upper(trim(dispatching_base_num)) AS base_code, count(DISTINCT dispatching_base_num) AS spellings,
+       count(*) AS rows
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT dispatching_base_num) > 1
+"""

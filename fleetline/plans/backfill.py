@@ -113,7 +113,7 @@ def rows_by_file_year(spark: SparkSession, root: str, year: int = 2024) -> DataF
     return counts[0].unionByName(counts[1])
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 def _keyed_sql(service: str) -> str:
     p, d = PICKUP[service], DROPOFF[service]
     return (f"SELECT unhex(md5(coalesce(VendorID, '') || coalesce(strftime({p}, '%Y-%m-%d %H:%M:%S'), '') || "

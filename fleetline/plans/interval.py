@@ -262,7 +262,7 @@ def positive_amount_check(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("check", "column", "violations", "passed")
 
 
-# Reference SQL (DuckDB) for the interval queries, over the raw tables.
+# Expected-result SQL (DuckDB) for the interval queries, over the raw tables.
 INGESTED_TRIPS_SQL = """
 SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,

@@ -71,7 +71,7 @@ def decoded_frame(spark: SparkSession, root: str) -> DataFrame:
     return decode_messages(TripSources.at(spark, root).ride_messages())
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 PUBLISH_TRIP_MESSAGES_SQL = """
 SELECT to_json({'lpep_pickup_datetime': strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'),
                 'lpep_dropoff_datetime': strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'),

@@ -162,7 +162,7 @@ def zone_pair_trips(spark: SparkSession, root: str) -> DataFrame:
                       F.sum("total_amount").cast("decimal(38,9)").alias("total_amount")))
 
 
-# Reference SQL (DuckDB) for the model queries.
+# Expected-result SQL (DuckDB) for the model queries.
 STAGE_GREEN_SQL = """
 SELECT CAST(VendorID AS BIGINT) AS vendor_id, TRY_CAST(RatecodeID AS BIGINT) AS rate_code_id,
        CAST(PULocationID AS BIGINT) AS pickup_location_id, CAST(DOLocationID AS BIGINT) AS dropoff_location_id,

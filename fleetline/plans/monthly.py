@@ -151,7 +151,7 @@ def repartition_month_files(spark: SparkSession, root: str, files: int = 4) -> D
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _GREEN_NOV = "SELECT * FROM green_trips WHERE filename = 'green_tripdata_2024-11.csv'"
 _YELLOW_NOV = "SELECT * FROM yellow_trips WHERE filename = 'yellow_tripdata_2024-11.csv'"
 

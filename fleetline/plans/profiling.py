@@ -106,7 +106,7 @@ def fhv_base_code_variants(spark: SparkSession, root: str) -> DataFrame:
                         .where(F.col("spellings") > 1))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 LOAD_COUNTS_BY_SERVICE_MONTH_SQL = """
 SELECT service, CAST(strptime(regexp_extract(filename, '(\\d{4}-\\d{2})', 1) || '-01', '%Y-%m-%d') AS DATE)
        AS file_month, count(*) AS rows

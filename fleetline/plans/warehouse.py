@@ -135,7 +135,7 @@ def vendors_in_dropoff_range(spark: SparkSession, root: str) -> DataFrame:
     return pruned
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _SIX_MONTHS = """SELECT * FROM yellow_trips WHERE filename IN ('yellow_tripdata_2024-01.csv',
  'yellow_tripdata_2024-02.csv', 'yellow_tripdata_2024-03.csv', 'yellow_tripdata_2024-04.csv',
  'yellow_tripdata_2024-05.csv', 'yellow_tripdata_2024-06.csv')"""

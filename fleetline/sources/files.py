@@ -56,7 +56,9 @@ def scan_months(spark: SparkSession, root: str, service: str, start: date, end:
             df = reader.parquet(path)
         else:
             df = reader.option("header", "true").option("inferSchema", "true").csv(path)
-        frames.append(df.select("*", F.col("_metadata.file_name").alias("filename")))
+        # The resolved name, not the storage file's: a monthly "file" may be a
+        # folder of part files.
+        frames.append(df.select("*", F.lit(name).alias("filename")))
     if not frames:
         return None, skipped
     out = frames[0]

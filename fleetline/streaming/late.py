@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetline.operators.lookups import sized
-
 
 def late_messages(decoded: DataFrame, window_size: str = "1 hour", delay_seconds: int = 5,
                   bucket: str = "minute") -> DataFrame:
@@ -33,7 +31,9 @@ def late_messages(decoded: DataFrame, window_size: str = "1 hour", delay_seconds
         .alias("before_bucket"))
     inside = Window.partitionBy("bucket").orderBy("broker_time", "topic_partition", "msg_offset") \
                    .rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.join(sized(carried), "bucket").withColumn(
+    # No hint: the bucket table comes out of a shuffle, so adaptive execution
+    # broadcasts it only when its measured size is small.
+    marked = rows.join(carried, "bucket").withColumn(
         "greatest_earlier", F.greatest(F.col("before_bucket"), F.max("event_time").over(inside)))
     watermark = F.col("greatest_earlier") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return marked.where(F.col("w.end") <= watermark).select(

@@ -44,10 +44,19 @@ def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | No
             day_values = [r[0] for r in days.collect()]
             target = target.where(F.col(day_column).isin(day_values))
     existing = target.select(key).dropDuplicates([key])
-    fresh = batch.join(existing, key, "left_anti")
     if first_by:
-        first = fresh.groupBy(key).agg(F.min(first_by).alias(first_by))
-        fresh = fresh.join(first, [key, first_by], "left_semi")
+        # Work on one row per (key, file) first: copies of a trip collapse
+        # on the mappers, so a key carried by millions of rows costs one row
+        # in the anti-join and in the choice of its earliest file.
+        pairs = batch.groupBy(key, first_by).agg(F.count(F.lit(1)).alias("__rows"))
+        first = (pairs.join(existing, key, "left_anti")
+                      .groupBy(key).agg(F.min(first_by).alias(first_by))
+                      .repartition(key))
+        # Both join inputs come from their own shuffle, so adaptive execution
+        # can split a hot key's rows across tasks (skew join).
+        fresh = batch.join(first, [key, first_by], "left_semi")
+    else:
+        fresh = batch.join(existing, key, "left_anti")
     obs = Observation()
     if day_column and day_column not in fresh.columns and day_of_batch:
         fresh = fresh.withColumn(day_column, F.to_date(day_of_batch))

@@ -2,11 +2,15 @@
 
 The rule, in arrival order (broker time, then partition and offset): a
 message is late when its window ends at or before the greatest event time
-of all earlier messages minus the delay.  This computes it exactly as a
-batch job, without a global sort in one task: arrival time is cut into
-buckets, the largest event time per bucket is aggregated and carried
-forward over the (few) buckets, and only the rows of one bucket are ordered
-together.
+of all earlier messages minus the delay.
+
+That is a running maximum over a total order, computed here as a
+distributed prefix scan: rows are range-partitioned by arrival (the bounds
+come from a sample, so even a burst of arrivals in one instant is spread
+over several tasks) and sorted; each range gets its own running maximum,
+the ranges' maxima (one row per range) are carried forward in range order,
+and each row combines the carry of the ranges before it with the running
+maximum inside its own range.
 """
 
 from __future__ import annotations
@@ -14,27 +18,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ORDER = ["broker_time", "topic_partition", "msg_offset"]
+
 
 def late_messages(decoded: DataFrame, window_size: str = "1 hour", delay_seconds: int = 5,
-                  bucket: str = "minute") -> DataFrame:
+                  ranges: int | None = None) -> DataFrame:
     """Decoded messages with event times that the rule marks late, with the
     window they fall in and the watermark they arrived under."""
+    n = ranges or int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = decoded.where(F.col("lpep_pickup_datetime").isNotNull()).select(
-        "topic_partition", "msg_offset", "broker_time", F.col("lpep_pickup_datetime").alias("event_time"),
-        F.window("lpep_pickup_datetime", window_size).alias("w"),
-        F.date_trunc(bucket, "broker_time").alias("bucket"))
-    per_bucket = rows.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    # The bucket table has one row per arrival minute: small, bounded by the
-    # time span rather than the message volume.
-    carried = per_bucket.select(
-        "bucket", F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_bucket"))
-    inside = Window.partitionBy("bucket").orderBy("broker_time", "topic_partition", "msg_offset") \
-                   .rowsBetween(Window.unboundedPreceding, -1)
-    # No hint: the bucket table comes out of a shuffle, so adaptive execution
-    # broadcasts it only when its measured size is small.
-    marked = rows.join(carried, "bucket").withColumn(
-        "greatest_earlier", F.greatest(F.col("before_bucket"), F.max("event_time").over(inside)))
+        *ORDER, F.col("lpep_pickup_datetime").alias("event_time"),
+        F.window("lpep_pickup_datetime", window_size).alias("w"))
+    # Arrival keys are unique, so the order (and a retried task's ids) is fixed.
+    ordered = (rows.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
+                   .withColumn("__range", F.spark_partition_id())
+                   .withColumn("__seq", F.monotonically_increasing_id()))
+    inside = Window.partitionBy("__range").orderBy("__seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("__before", F.max("event_time").over(inside))
+    per_range = ordered.groupBy("__range").agg(F.max("event_time").alias("__range_max"))
+    # One row per range: the carry is a small table whatever the data size.
+    carried = per_range.select("__range", F.max("__range_max").over(
+        Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
+    marked = local.join(carried, "__range").withColumn("greatest_earlier", F.greatest("__carry", "__before"))
     watermark = F.col("greatest_earlier") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     return marked.where(F.col("w.end") <= watermark).select(
         "topic_partition", "msg_offset", "broker_time", "event_time",

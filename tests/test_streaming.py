@@ -102,3 +102,12 @@ def test_stream_counts_equal_batch_counts(spark, ws):
     sessions = {(r.window_start.minute, r.PULocationID): r.num_trips
                 for r in jobs.location_sessions(decode_messages(rm)).collect()}
     assert sessions[(1, 161)] == 3 and sessions[(29, 161)] == 2 and sessions[(0, None)] == 3
+
+
+def test_late_rule_does_not_depend_on_the_number_of_ranges(spark, sf001):
+    from fleetline.plans.messages import decoded_frame
+
+    decoded = decoded_frame(spark, sf001)
+    one = sorted(map(tuple, late_messages(decoded, ranges=1).collect()))
+    seven = sorted(map(tuple, late_messages(decoded, ranges=7).collect()))
+    assert one == seven and one

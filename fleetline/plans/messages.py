@@ -89,3 +89,8 @@ SELECT payload, count(*) AS deliveries,
        max((topic_partition, msg_offset))[1] AS last_partition, max((topic_partition, msg_offset))[2] AS last_offset
 FROM ride_messages GROUP BY payload HAVING count(*) > 1
 """
+
+QUARANTINE_BAD_MESSAGES_SQL = """
+SELECT topic_partition, msg_offset, payload FROM ride_messages
+WHERE coalesce(try(json_type(payload)), 'INVALID') <> 'OBJECT'
+"""

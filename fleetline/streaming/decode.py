@@ -24,11 +24,14 @@ def _parsed(records: DataFrame) -> DataFrame:
 
 
 def _undecodable() -> Column:
+    """True when the payload is not a JSON object.  A typed parse flags
+    both broken text and wrong-typed fields; only for flagged messages is
+    the payload parsed again as a map of text values, which any object
+    satisfies whatever its field types."""
     m = F.col("__m")
-    every_field_null = F.lit(True)
-    for name in _FIELDS:
-        every_field_null = every_field_null & m[name].isNull()
-    return m.isNull() | (m[CORRUPT_FIELD].isNotNull() & every_field_null)
+    as_map = F.from_json(F.col("payload"), "map<string,string>", {"allowNonNumericNumbers": "true"})
+    return F.when(m.isNull(), F.lit(True)).when(m[CORRUPT_FIELD].isNull(), F.lit(False)) \
+            .otherwise(as_map.isNull())
 
 
 def decode_messages(records: DataFrame) -> DataFrame:

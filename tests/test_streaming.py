@@ -39,12 +39,15 @@ def test_decode_keeps_partial_messages_and_quarantines_non_objects(spark):
         "{}",
         "null",
         msg("2024-10-01 00:15:00").replace(', "tip_amount": 1.5', ""),
+        '{"PULocationID": "N/A", "trip_distance": "far"}',
+        "[1, 2]",
     ]
     rm = records(spark, payloads)
     bad = sorted(r.msg_offset for r in quarantine(rm).collect())
-    assert bad == [4, 5, 7]
+    assert bad == [4, 5, 7, 10]
     decoded = {r.msg_offset: r for r in decode_messages(rm).collect()}
-    assert sorted(decoded) == [0, 1, 2, 3, 6, 8]
+    assert sorted(decoded) == [0, 1, 2, 3, 6, 8, 9]
+    assert decoded[9].PULocationID is None and decoded[9].trip_distance is None
     assert decoded[1].trip_distance != decoded[1].trip_distance  # NaN
     assert decoded[2].PULocationID is None and decoded[2].DOLocationID == 1
     assert decoded[3].lpep_pickup_datetime is None

@@ -86,3 +86,19 @@ def test_documented_table_keeps_column_comments(spark, ws):
                  {"fare_amount": "Time-and-distance fare"})
     described = {r.col_name: r.comment for r in spark.sql(f"DESCRIBE TABLE {table}").collect()}
     assert described["fare_amount"] == "Time-and-distance fare"
+
+
+def test_partitioned_files_are_sorted_by_vendor(spark, ws):
+    import pyarrow.parquet as pq
+
+    from fleetline.sinks.tables import write_partitioned_sorted
+
+    rows = [(date(2024, 3, 1 + i % 3), str(v)) for i, v in enumerate([2, 1, None, 2, 1, 1, 2, None, 1])]
+    df = spark.createDataFrame(rows, "day date, VendorID string")
+    write_partitioned_sorted(df, ws.table("by_day"), "day", ["VendorID"])
+    local = ws.path("warehouse", "by_day").replace("file:", "")
+    files = glob.glob(f"{local}/day=*/*.parquet")
+    assert files
+    for path in files:
+        vendors = pq.read_table(path).column("VendorID").to_pylist()
+        assert vendors == sorted(vendors, key=lambda v: (v is not None, v or ""))

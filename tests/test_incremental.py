@@ -100,3 +100,22 @@ def test_replace_date_interval_replaces_whole_dates(spark):
     replace_date_interval(ws, new, table, "day", date(2024, 3, 1), date(2024, 3, 3))
     got = sorted((r.ts, r.v) for r in spark.table(table).collect())
     assert got == [(datetime(2024, 3, 1, 7), 7), (datetime(2024, 3, 3, 6), 3)]
+
+
+def test_interval_rerun_leaves_staging_and_report_unchanged(spark, data_dir):
+    import os
+
+    from fleetline.plans.interval import INTERVAL_END, INTERVAL_START, IntervalRun
+    from fleetline.sources.tables import TripSources
+
+    run = IntervalRun(Workspace.create(spark, "rerun"), TripSources.at(spark, os.path.join(data_dir, "sf0.001")))
+    run.run(INTERVAL_START, INTERVAL_END)
+    staged = sorted(map(tuple, run.staged().collect()), key=repr)
+    report = sorted(map(tuple, run.report_rows().collect()), key=repr)
+    raw_rows = spark.table(run.raw_table).count()
+    first_load = dict(run.loaded)
+    run.run(INTERVAL_START, INTERVAL_END)
+    assert sorted(map(tuple, run.staged().collect()), key=repr) == staged
+    assert sorted(map(tuple, run.report_rows().collect()), key=repr) == report
+    assert spark.table(run.raw_table).count() == 2 * raw_rows == 2 * sum(first_load.values())
+    assert all(r[4] for r in run.check_rows) and len(run.check_rows) == 8

@@ -10,7 +10,8 @@ come from a sample, so even a burst of arrivals in one instant is spread
 over several tasks) and sorted; each range gets its own running maximum,
 the ranges' maxima (one row per range) are carried forward in range order,
 and each row combines the carry of the ranges before it with the running
-maximum inside its own range.
+maximum inside its own range.  The range-tagged rows are checkpointed, so
+the scan and the carry agree on the ranges.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetline.session import shared_dir
+
 ORDER = ["broker_time", "topic_partition", "msg_offset"]
 
 
@@ -29,10 +32,14 @@ def late_messages(decoded: DataFrame, window_size: str = "1 hour", delay_seconds
     rows = decoded.where(F.col("lpep_pickup_datetime").isNotNull()).select(
         *ORDER, F.col("lpep_pickup_datetime").alias("event_time"),
         F.window("lpep_pickup_datetime", window_size).alias("w"))
-    # Arrival keys are unique, so the order (and a retried task's ids) is fixed.
+    # The range tags are written once to the shared checkpoint folder: both
+    # uses below then see the same ranges, and a lost executor cannot make a
+    # recomputation sample different range bounds.
+    shared_dir(decoded.sparkSession)
     ordered = (rows.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
                    .withColumn("__range", F.spark_partition_id())
-                   .withColumn("__seq", F.monotonically_increasing_id()))
+                   .withColumn("__seq", F.monotonically_increasing_id())
+                   .checkpoint(eager=True))
     inside = Window.partitionBy("__range").orderBy("__seq").rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("__before", F.max("event_time").over(inside))
     per_range = ordered.groupBy("__range").agg(F.max("event_time").alias("__range_max"))

@@ -9,8 +9,9 @@ from fleetline.quality.checks import (
     not_null,
     positive,
     run_checks,
+    sql_check,
     unique,
 )
 
 __all__ = ["Check", "CheckFailed", "accepted_values", "non_negative", "not_empty", "not_null",
-           "positive", "run_checks", "unique"]
+           "positive", "run_checks", "sql_check", "unique"]

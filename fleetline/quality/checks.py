@@ -101,3 +101,15 @@ def run_checks(spark: SparkSession, table_name: str, df: DataFrame, checks: list
     if failed and raise_on_failure:
         raise CheckFailed(f"{table_name}: failed checks {failed}")
     return rows
+
+
+def sql_check(spark: SparkSession, table_name: str, name: str, sql: str, expected) -> DataFrame:
+    """A custom check: the scalar result of ``sql`` must equal ``expected``
+    (NULL-safe).  One row in the same shape as the other checks; violations
+    is 1 when the value differs."""
+    result = spark.sql(sql)
+    value = result.select(F.col(result.columns[0]).alias("value"))
+    return value.select(
+        F.lit(table_name).alias("table_name"), F.lit(name).alias("check"), F.lit("*").alias("column"),
+        F.when(F.col("value").eqNullSafe(F.lit(expected)), F.lit(0)).otherwise(F.lit(1)).cast("bigint")
+        .alias("violations")).withColumn("passed", F.col("violations") == 0)

@@ -3,6 +3,7 @@
 from fleetline.sources.files import (
     external_csv,
     external_parquet,
+    load_csv_files,
     load_seed,
     month_file_names,
     scan_csv,
@@ -13,6 +14,6 @@ from fleetline.sources.files import (
 from fleetline.sources.tables import TripSources, monthly_file, read_table
 
 __all__ = [
-    "external_csv", "external_parquet", "load_seed", "month_file_names", "scan_csv", "scan_months",
+    "external_csv", "external_parquet", "load_csv_files", "load_seed", "month_file_names", "scan_csv", "scan_months",
     "scan_parquet", "sql_over_views", "TripSources", "monthly_file", "read_table",
 ]

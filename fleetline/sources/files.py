@@ -72,6 +72,15 @@ def scan_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=infer)
 
 
+def load_csv_files(spark: SparkSession, pattern: str, table: str) -> DataFrame:
+    """Load CSV files (plain or gzipped; a glob may name many) with a header
+    and inferred types into ``table``, replacing it.  Gzipped files are not
+    splittable, so each is read by one task."""
+    df = spark.read.csv(pattern, header=True, inferSchema=True)
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
 def external_csv(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
     """A typed view over CSV files left in place.
 

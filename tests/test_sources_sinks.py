@@ -102,3 +102,28 @@ def test_partitioned_files_are_sorted_by_vendor(spark, ws):
     for path in files:
         vendors = pq.read_table(path).column("VendorID").to_pylist()
         assert vendors == sorted(vendors, key=lambda v: (v is not None, v or ""))
+
+
+def test_gzipped_csv_files_load_into_a_table(spark, ws):
+    import gzip
+
+    from fleetline.sources.files import load_csv_files
+
+    folder = tempfile.mkdtemp(prefix="gz-")
+    for month, rows in [("01", "1,B00001,2.5\n2,B00002,\n"), ("02", "3,b00001 ,1.0\n")]:
+        with gzip.open(os.path.join(folder, f"fhv_tripdata_2019-{month}.csv.gz"), "wt") as f:
+            f.write("id,dispatching_base_num,fare\n" + rows)
+    table = load_csv_files(spark, f"{folder}/fhv_tripdata_2019-*.csv.gz", ws.table("fhv_raw"))
+    assert dict(table.dtypes) == {"id": "int", "dispatching_base_num": "string", "fare": "double"}
+    assert table.count() == 3
+    again = load_csv_files(spark, f"{folder}/fhv_tripdata_2019-01.csv.gz", ws.table("fhv_raw"))
+    assert again.count() == 2
+
+
+def test_sql_check_compares_a_scalar(spark):
+    from fleetline.quality.checks import sql_check
+
+    spark.createDataFrame([(1,), (2,)], "k int").createOrReplaceTempView("sql_check_rows")
+    ok = sql_check(spark, "t", "row_count_two", "SELECT count(*) FROM sql_check_rows", 2).first()
+    bad = sql_check(spark, "t", "row_count_three", "SELECT count(*) FROM sql_check_rows", 3).first()
+    assert ok.passed and ok.violations == 0 and not bad.passed and bad.violations == 1

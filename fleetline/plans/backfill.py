@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetline.functions.keys import row_key
+from fleetline.operators.staging import conform
 from fleetline.plans.workspace import Workspace
 from fleetline.schemas import GREEN_RAW, MASTER_COMMENTS, YELLOW_RAW, schema, with_field
 from fleetline.sinks.incremental import merge_insert_only
@@ -32,11 +33,11 @@ MASTER_TABLE = {"yellow": "yellow_tripdata", "green": "green_tripdata"}
 
 
 def keyed_rows(raw: DataFrame, service: str) -> DataFrame:
-    """Raw monthly rows with ``unique_row_id`` first, then ``filename`` and
-    the file's columns unchanged."""
+    """Raw monthly rows in the service's declared schema (missing columns
+    NULL, extra ones dropped, types cast), with ``unique_row_id`` first."""
+    declared = conform(raw, RAW_SCHEMA[service])
     key = row_key("VendorID", PICKUP[service], DROPOFF[service], "PULocationID", "DOLocationID")
-    columns = [f.name for f in RAW_SCHEMA[service].fields]
-    return raw.select(key.alias("unique_row_id"), *columns)
+    return declared.select(key.alias("unique_row_id"), *declared.columns)
 
 
 def master_schema(service: str) -> StructType:

@@ -29,7 +29,8 @@ def month_file_names(service: str, start: date, end: date, extension: str = "par
     return names
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +50,7 @@ def scan_months(spark: SparkSession, root: str, service: str, start: date, end:
     reader = spark.read.option("ignoreCorruptFiles", str(ignore_corrupt).lower())
     for name in month_file_names(service, start, end, extension):
         path = f"{root.rstrip('/')}/{name}"
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             skipped.append(name)
             continue
         if extension == "parquet":

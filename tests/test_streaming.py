@@ -114,3 +114,19 @@ def test_late_rule_does_not_depend_on_the_number_of_ranges(spark, sf001):
     one = sorted(map(tuple, late_messages(decoded, ranges=1).collect()))
     seven = sorted(map(tuple, late_messages(decoded, ranges=7).collect()))
     assert one == seven and one
+
+
+def test_compaction_keeps_what_readers_see(spark, ws):
+    s = schema([("k", "int"), ("n", "bigint")])
+    for kind, keys in [("upsert", ("k",)), ("append", ()), ("replace", ())]:
+        sink = BatchSink(ws.path(f"compact_{kind}"), kind, keys)
+        assert sink.read(spark, s).count() == 0 and sink.compact(spark, s) is None
+        sink.write(spark.createDataFrame([(1, 1), (2, 1)], s), 0)
+        sink.write(spark.createDataFrame([(1, 3)], s), 1)
+        before = sorted(map(tuple, sink.read(spark, s).collect()))
+        assert sink.compact(spark, s) == 1 and sink.compact(spark, s) == 1
+        assert sorted(map(tuple, sink.read(spark, s).collect())) == before
+        sink.write(spark.createDataFrame([(2, 5)], s), 2)
+        after = sorted(map(tuple, sink.read(spark, s).collect()))
+        expected = {"upsert": [(1, 3), (2, 5)], "append": [(1, 1), (1, 3), (2, 1), (2, 5)], "replace": [(2, 5)]}
+        assert after == expected[kind]

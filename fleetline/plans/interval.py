@@ -131,7 +131,7 @@ class IntervalRun:
         obs = Observation()
         raw = raw.withColumn("pickup_day", F.to_date("pickup_datetime")).observe(
             obs, *[F.count_if(F.col("taxi_type") == s).alias(s) for s in self.services])
-        append_table(raw, self.raw_table)
+        append_table(raw, self.raw_table, rebalance_by="pickup_day")
         self.loaded = {s: observed(obs, s) for s in self.services}
         log.info("rows loaded per service: %s", self.loaded)
         return self.loaded

@@ -82,6 +82,7 @@ def _swap_days(ws: Workspace, table: str, rows: DataFrame, day_column: str, days
     if reads_target:
         staging = ws.scratch("swap")
         (rows.select(*columns).observe(written, F.collect_set(day_column).alias("days"))
+             .hint("rebalance", day_column)
              .write.mode("overwrite").partitionBy(day_column).parquet(staging))
         source = spark.read.schema(spark.table(table).schema).parquet(staging).select(*columns)
     else:
@@ -92,7 +93,7 @@ def _swap_days(ws: Workspace, table: str, rows: DataFrame, day_column: str, days
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        source.write.insertInto(table, overwrite=True)
+        source.hint("rebalance", day_column).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
     try:

@@ -64,12 +64,16 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)}) USING parquet{parts}")
 
 
-def append_table(df: DataFrame, table: str) -> Observation:
+def append_table(df: DataFrame, table: str, rebalance_by: str | None = None) -> Observation:
     """Append rows to an existing table, by the table's column order.  A
-    rerun appends the rows again."""
+    rerun appends the rows again.  ``rebalance_by`` (a partition column)
+    gathers each partition's rows into few files before writing."""
     obs = Observation()
     columns = df.sparkSession.table(table).columns
-    df.select(*columns).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    out = df.select(*columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+    if rebalance_by:
+        out = out.hint("rebalance", rebalance_by)
+    out.write.insertInto(table)
     return obs
 
 

@@ -119,3 +119,23 @@ def test_interval_rerun_leaves_staging_and_report_unchanged(spark, data_dir):
     assert sorted(map(tuple, run.report_rows().collect()), key=repr) == report
     assert spark.table(run.raw_table).count() == 2 * raw_rows == 2 * sum(first_load.values())
     assert all(r[4] for r in run.check_rows) and len(run.check_rows) == 8
+
+
+def test_adjacent_intervals_equal_one_full_run(spark, data_dir):
+    import os
+
+    from fleetline.plans.interval import IntervalRun
+    from fleetline.sources.tables import TripSources
+
+    src = TripSources.at(spark, os.path.join(data_dir, "sf0.01"))
+    whole = IntervalRun(Workspace.create(spark, "whole"), src)
+    whole.run(datetime(2024, 3, 1), datetime(2024, 4, 1))
+    split = IntervalRun(Workspace.create(spark, "split"), src)
+    split.run(datetime(2024, 3, 1), datetime(2024, 3, 16, 12))
+    split.run(datetime(2024, 3, 16, 12), datetime(2024, 4, 1))
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(split.staged()) == rows(whole.staged())
+    assert rows(split.report_rows()) == rows(whole.report_rows())

@@ -35,7 +35,9 @@ def start(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str,
 
 
 def run_until_done(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str) -> RunReport:
-    """Process everything available, wait for the end and report progress."""
+    """Process everything available, wait for the end and report progress.
+    The report sums the query's recent progress entries (the last 100 by
+    default), which covers a bounded run like this one."""
     query = start(result, sink, checkpoint, output_mode, available_now=True)
     query.awaitTermination()
     if query.exception():

@@ -52,3 +52,34 @@ def test_no_python_evaluation(spark, sf001, capsys, query):
 def test_dedupe_combines_before_the_shuffle(spark, sf001, capsys):
     text = plan(interval.staged_frame(spark, sf001), capsys)
     assert "partial_min" in text and "Window" not in text
+
+
+def test_backfill_combines_copies_before_joining(spark, sf001, capsys, ws):
+    from pyspark.sql import functions as F
+
+    from fleetline.plans import backfill
+    from fleetline.sources.tables import TripSources
+
+    table = backfill.ensure_master(ws, "yellow")
+    keyed = backfill.keyed_rows(TripSources.at(spark, sf001).yellow(), "yellow")
+    existing = spark.table(table).select("unique_row_id").dropDuplicates(["unique_row_id"])
+    pairs = keyed.groupBy("unique_row_id", "filename").agg(F.count(F.lit(1)).alias("n"))
+    first = pairs.join(existing, "unique_row_id", "left_anti").groupBy("unique_row_id") \
+        .agg(F.min("filename").alias("filename"))
+    text = plan(keyed.join(first, ["unique_row_id", "filename"], "left_semi"), capsys)
+    assert "Window" not in text and "LeftAnti" in text and "LeftSemi" in text
+    assert text.count("HashAggregate") >= 2
+
+
+def test_late_rule_scans_ranges_without_a_global_sort(spark, sf001, capsys):
+    from fleetline.plans.messages import decoded_frame
+    from fleetline.streaming.late import late_messages
+
+    late_messages(decoded_frame(spark, sf001), ranges=3).explain()
+    lines = [line.strip(" :") for line in capsys.readouterr().out.splitlines()]
+    # The message rows are windowed per range; only the one-row-per-range
+    # carry table goes through a single partition.
+    assert any(line.startswith("+- Window [max(event_time") and "windowspecdefinition(__range" in line
+               for line in lines)
+    single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert single and all(lines[i + 1].startswith("+- HashAggregate(keys=[__range") for i in single)

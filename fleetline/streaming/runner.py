@@ -22,23 +22,39 @@ class RunReport:
 
 
 def start(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str,
-          available_now: bool = True, interval: str = DEFAULT_INTERVAL, name: str | None = None) -> StreamingQuery:
+          available_now: bool = True, interval: str = DEFAULT_INTERVAL, name: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Start ``result`` writing through ``sink``.  ``available_now`` processes
     what the source holds and stops; otherwise the job runs with a
-    processing-time trigger of ``interval``."""
-    writer = (result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-                    .foreachBatch(sink.write))
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    processing-time trigger of ``interval``.
 
+    ``state_partitions`` sets how many partitions hold the job's state (and
+    its shuffles).  It is fixed by the first run of a checkpoint, so size it
+    for the state the job will keep; the session's own setting is restored
+    once the query has started (a query copies the session settings when it
+    starts)."""
+    spark = result.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        writer = (result.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+                        .foreachBatch(sink.write))
+        if name:
+            writer = writer.queryName(name)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
-def run_until_done(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str) -> RunReport:
+
+def run_until_done(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str,
+                   state_partitions: int | None = None) -> RunReport:
     """Process everything available, wait for the end and report progress.
     The report sums the query's recent progress entries (the last 100 by
     default), which covers a bounded run like this one."""
-    query = start(result, sink, checkpoint, output_mode, available_now=True)
+    query = start(result, sink, checkpoint, output_mode, available_now=True, state_partitions=state_partitions)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

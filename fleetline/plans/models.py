@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetline.functions.time import day_of, hour_start
 from fleetline.operators.filters import filter_half_open
-from fleetline.operators.lookups import join_pickup_dropoff
+from fleetline.operators.lookups import join_pickup_dropoff, sized
 from fleetline.operators.ranking import top_k
 from fleetline.operators.reports import monthly_zone_revenue as mart_model
 from fleetline.operators.staging import stage_fhv, stage_green, stage_yellow, union_services
@@ -162,6 +162,21 @@ def zone_pair_trips(spark: SparkSession, root: str) -> DataFrame:
                       F.sum("total_amount").cast("decimal(38,9)").alias("total_amount")))
 
 
+def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and trips per pickup borough, pickup month and service over
+    the unioned trips; trips whose location matches no zone form a NULL
+    borough."""
+    src = _src(spark, root)
+    unioned = unioned_frame(spark, root).select("pickup_location_id", "pickup_datetime", "service_type",
+                                                "total_amount")
+    boroughs = src.zones().select(F.col("LocationID").alias("__zone_id"), "Borough")
+    named = unioned.join(sized(boroughs), F.col("pickup_location_id") == F.col("__zone_id"), "left")
+    return (named.groupBy(F.col("Borough").alias("pickup_borough"),
+                          F.trunc(F.to_date("pickup_datetime"), "month").alias("revenue_month"), "service_type")
+                 .agg(F.sum("total_amount").cast("decimal(38,9)").alias("revenue"),
+                      F.count(F.lit(1)).alias("trips")))
+
+
 # Expected-result SQL (DuckDB) for the model queries.
 STAGE_GREEN_SQL = """
 SELECT CAST(VendorID AS BIGINT) AS vendor_id, TRY_CAST(RatecodeID AS BIGINT) AS rate_code_id,
@@ -262,3 +277,10 @@ JOIN taxi_zones pz ON y.pickup_location_id = pz.LocationID
 JOIN taxi_zones dz ON y.dropoff_location_id = dz.LocationID
 GROUP BY 1, 2
 """
+
+BOROUGH_MONTHLY_REVENUE_SQL = f"""
+SELECT z.Borough AS pickup_borough, CAST(date_trunc('month', u.pickup_datetime) AS DATE) AS revenue_month,
+       u.service_type, CAST(sum(u.total_amount) AS DECIMAL(38,9)) AS revenue, count(*) AS trips
+FROM ({UNION_GREEN_YELLOW_SQL}) u LEFT JOIN taxi_zones z ON u.pickup_location_id = z.LocationID
+GROUP BY 1, 2, 3
+"""

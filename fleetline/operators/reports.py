@@ -26,7 +26,8 @@ def daily_report(staged: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum(fare).cast("double").alias("total_fare"),
-        F.avg(fare).cast("double").alias("avg_fare"),
+        # Mean of the non-NULL fares: the exact total over their count.
+        F.try_divide(F.sum(fare).cast("double"), F.count("fare_amount").cast("double")).alias("avg_fare"),
     )
 
 

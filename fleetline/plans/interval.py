@@ -300,7 +300,9 @@ FROM ranked WHERE rn = 1
 
 DAILY_REPORT_SQL = f"""
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, payment_type_name AS payment_type,
-       count(*) AS trip_count, sum(fare_amount) AS total_fare, avg(fare_amount) AS avg_fare
+       count(*) AS trip_count, CAST(sum(CAST(fare_amount AS DECIMAL(38,9))) AS DOUBLE) AS total_fare,
+       CAST(sum(CAST(fare_amount AS DECIMAL(38,9))) AS DOUBLE) / CAST(nullif(count(fare_amount), 0) AS DOUBLE)
+       AS avg_fare
 FROM ({STAGED_TRIPS_SQL})
 GROUP BY 1, 2, 3
 """

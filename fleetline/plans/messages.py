@@ -94,3 +94,40 @@ QUARANTINE_BAD_MESSAGES_SQL = """
 SELECT topic_partition, msg_offset, payload FROM ride_messages
 WHERE coalesce(try(json_type(payload)), 'INVALID') <> 'OBJECT'
 """
+
+
+# Decoded messages in DuckDB, by the same rules as ``decode_messages``: only
+# JSON objects are kept, a field of the wrong JSON type is NULL, times parse
+# yyyy-MM-dd HH:mm:ss text.
+def _number(field: str, sql_type: str, kinds: str) -> str:
+    return (f"CASE WHEN try(json_type(payload, '$.{field}')) IN ({kinds}) "
+            f"THEN TRY_CAST(try(json_extract_string(payload, '$.{field}')) AS {sql_type}) END AS {field}")
+
+
+def _time(field: str) -> str:
+    return (f"CASE WHEN try(json_type(payload, '$.{field}')) = 'VARCHAR' "
+            f"THEN try_strptime(try(json_extract_string(payload, '$.{field}')), '%Y-%m-%d %H:%M:%S') END AS {field}")
+
+
+_INTEGERS = "'BIGINT', 'UBIGINT'"
+_NUMBERS = "'BIGINT', 'UBIGINT', 'DOUBLE'"
+
+DECODED_SQL = f"""
+SELECT topic_partition, msg_offset, broker_time, {_time("lpep_pickup_datetime")}, {_time("lpep_dropoff_datetime")},
+       {_number("PULocationID", "INTEGER", _INTEGERS)}, {_number("DOLocationID", "INTEGER", _INTEGERS)},
+       {_number("passenger_count", "DOUBLE", _NUMBERS)}, {_number("trip_distance", "DOUBLE", _NUMBERS)},
+       {_number("tip_amount", "DOUBLE", _NUMBERS)}, {_number("total_amount", "DOUBLE", _NUMBERS)}
+FROM ride_messages WHERE coalesce(try(json_type(payload)), 'INVALID') = 'OBJECT'
+"""
+
+STREAM_LATE_ROWS_SQL = f"""
+WITH d AS (SELECT topic_partition, msg_offset, broker_time, lpep_pickup_datetime AS event_time
+           FROM ({DECODED_SQL}) WHERE lpep_pickup_datetime IS NOT NULL),
+m AS (SELECT *, time_bucket(INTERVAL 1 HOUR, event_time, TIMESTAMP '1970-01-01') AS window_start,
+             max(event_time) OVER (ORDER BY broker_time, topic_partition, msg_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS greatest_earlier
+      FROM d)
+SELECT topic_partition, msg_offset, broker_time, event_time, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       greatest_earlier - INTERVAL 5 SECOND AS watermark
+FROM m WHERE window_start + INTERVAL 1 HOUR <= greatest_earlier - INTERVAL 5 SECOND
+"""

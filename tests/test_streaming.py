@@ -130,3 +130,24 @@ def test_compaction_keeps_what_readers_see(spark, ws):
         after = sorted(map(tuple, sink.read(spark, s).collect()))
         expected = {"upsert": [(1, 3), (2, 5)], "append": [(1, 1), (1, 3), (2, 1), (2, 5)], "replace": [(2, 5)]}
         assert after == expected[kind]
+
+
+def test_late_rule_orders_ties_across_partitions(spark):
+    # Two partitions whose messages arrive at the same instants; ties go by
+    # partition, then offset.
+    minutes = {(0, 0): 0, (1, 0): 90, (0, 1): 10, (1, 1): 20, (0, 2): 200, (1, 2): 80, (0, 3): 150, (1, 3): 260}
+    rows = []
+    for (part, offset), m in minutes.items():
+        pickup = (datetime(2024, 10, 1) + timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S")
+        rows.append((part, offset, B0 + timedelta(minutes=offset), msg(pickup)))
+    rm = spark.createDataFrame(rows, TOPIC_RECORD)
+    got = sorted((r.topic_partition, r.msg_offset) for r in
+                 late_messages(decode_messages(rm), "1 hour", 5, ranges=3).collect())
+    expected, greatest = [], None
+    for part, offset in sorted(minutes, key=lambda k: (k[1], k[0])):
+        event = datetime(2024, 10, 1) + timedelta(minutes=minutes[(part, offset)])
+        window_end = event.replace(minute=0) + timedelta(hours=1)
+        if greatest is not None and window_end <= greatest - timedelta(seconds=5):
+            expected.append((part, offset))
+        greatest = event if greatest is None else max(greatest, event)
+    assert got == sorted(expected) and expected

@@ -151,3 +151,30 @@ def test_late_rule_orders_ties_across_partitions(spark):
             expected.append((part, offset))
         greatest = event if greatest is None else max(greatest, event)
     assert got == sorted(expected) and expected
+
+
+def test_restart_from_checkpoint_counts_every_message_once(spark, ws):
+    minutes = [0, 1, 7, 3, 12, 4, 30, 2, 31, 29, 33, 6]
+    rows = []
+    for i, m in enumerate(minutes):
+        part, offset = i % 2, i // 2
+        pickup = (datetime(2024, 10, 1) + timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S")
+        rows.append((part, offset, B0 + timedelta(seconds=i), msg(pickup, pu=161 if m % 3 else 7)))
+    rm = spark.createDataFrame(rows, TOPIC_RECORD)
+    half = len(minutes) // 4  # messages per partition in the first run
+    folder, checkpoint = ws.path("topic"), ws.path("checkpoint")
+    counts_schema = schema([("window_start", "timestamp"), ("PULocationID", "int"), ("num_trips", "bigint")])
+    sink = BatchSink(ws.path("sink"), "upsert", ("window_start", "PULocationID"))
+
+    def run():
+        stream = decode_messages(read_topic_files(spark, folder, 1))
+        return run_until_done(jobs.five_minute_counts(stream), sink, checkpoint, "update", state_partitions=2)
+
+    rm.where(F.col("msg_offset") < half).coalesce(1).write.parquet(f"{folder}/a")
+    first = run()
+    rm.where(F.col("msg_offset") >= half).coalesce(1).write.parquet(f"{folder}/b")
+    second = run()
+    assert first.input_rows + second.input_rows == len(minutes)
+    batch = jobs.five_minute_counts(decode_messages(rm))
+    assert sorted(map(tuple, sink.read(spark, counts_schema).collect()), key=repr) == \
+        sorted(map(tuple, batch.collect()), key=repr)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetline.llm.tables import read_table, written
 
 #: Bytes in the first digit, and how many times longer each next one is.
-FIRST_DIGIT, WIDER = 48, 32
+FIRST_DIGIT, WIDER = 128, 16
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -67,7 +67,7 @@ def _split(rows: DataFrame, width: int, level: int) -> DataFrame:
     numbered = written(shared.select("branch", "digit", (F.monotonically_increasing_id() + (level << 56)).alias("next")),
                        "branches")
     ended = F.length("digit") < width
-    return (rows.withColumn("digit", digit).join(numbered, ["branch", "digit"], "left")
+    return (rows.withColumn("digit", digit).join(numbered.hint("merge"), ["branch", "digit"], "left")
             .select("doc_id", "chars", "text_sha256", F.col("next").alias("branch"),
                     F.when(F.col("next").isNotNull() & ~ended, F.expr(f"substring(rest, {width + 1})")).alias("rest")))
 

@@ -203,7 +203,7 @@ def _shingle_sets(rows: DataFrame, members: DataFrame, candidates: DataFrame, si
             lists = pa.LargeListArray.from_arrays(offsets, sets.view(np.int64)).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([names, lists], ["node", "shingles"])
 
-    return (rows.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    return (rows.join(wanted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("text")
             .mapInArrow(collect, "node binary, shingles array<long>").where("node IS NOT NULL"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.llm.components import components
-from fleetline.llm.tables import read_table, written
+from fleetline.llm.tables import computed_once, read_table, written
 
 SHINGLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D].{0,15}"
 #: Every word start is matched by itself, so that shingles overlap.
@@ -61,12 +61,11 @@ def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                .groupBy("doc_key").agg(F.collect_set("line").alias("lines")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _doc_key().alias("doc_key"))
     rows = rows.join(dropped.hint("merge"), "doc_key", "left")
-    # Sets of lines are compared by hash, however many lines a text has.
-    every = F.split("doc.text", "\n")
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("lines"))
-    rows = rows.select("doc", "lines", every.alias("every"), F.when(F.col("lines").isNotNull(), numbers).alias("numbers"))
+    rows = computed_once(rows, every=F.when(F.col("lines").isNotNull(), F.split("doc.text", "\n")))
+    # Line numbers are subtracted as sets, however many lines a text has.
+    rows = computed_once(rows, numbers=F.array_except(F.sequence(F.lit(0), F.size("every") - 1), "lines"))
     rest = F.array_join(F.transform("numbers", lambda i: F.get("every", i)), "\n")
-    rows = rows.select("doc", F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(rest).alias("rest"), "lines")
+    rows = computed_once(rows, rest=F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(rest))
     rows = rows.where(F.col("lines").isNull() | (F.translate("rest", SPACE, "") != ""))
     return rows.select(*[F.col("rest").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
@@ -115,7 +114,7 @@ def _texts(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     places = (distinct.join(nodes, "node", "left_semi")
               .groupBy(F.col("first.doc_key").alias("doc_key")).agg(F.collect_set("first.line").alias("lines")))
-    found = (docs.select(_doc_key().alias("doc_key"), "text").join(places.hint("merge"), "doc_key")
-             .select("lines", F.split("text", "\n").alias("every")))
+    found = docs.select(_doc_key().alias("doc_key"), "text").join(places.hint("merge"), "doc_key").select("lines", "text")
+    found = computed_once(found, every=F.split("text", "\n"))
     texts = found.select(F.explode(F.transform("lines", lambda i: F.get("every", i))).alias("text"))
     return texts.select(F.xxhash64("text").alias("node"), "text").dropDuplicates(["node"])

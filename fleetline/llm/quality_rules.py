@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm.tables import read_table, written
+from fleetline.llm.tables import computed_once, read_table, written
 
 #: White space between words, as a regular expression and as plain characters.
 SPACES, SPACE = r"[\x20\x09-\x0D]+", " \t\n\x0b\f\r"
@@ -51,8 +51,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
                      | (x.window == F.get("windows", i + 1).window))
     rows = rows.select(*kept, F.sort_array(F.transform(twice, lambda x: x.at)).alias("places"))
     covered = F.transform("places", lambda at, i: F.coalesce(F.least(F.get("places", i + 1) - at, F.lit(WINDOW)), F.lit(WINDOW)))
-    return rows.select(*kept, F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0))
-                       .cast("long").alias("n_repeat_words"))
+    repeated = F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long")
+    return computed_once(rows.select("doc", *MEASURES[:-1], "places"), n_repeat_words=repeated).drop("places")
 
 
 #: Smallest spread that counts for each measure, so that a group of all but equal texts doesn't reject every exception.

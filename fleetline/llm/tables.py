@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetline.session import shared_dir
 
@@ -28,3 +29,13 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with further columns that are evaluated once for each row.
+
+    The optimizer copies a column's expression into filters and lambdas that
+    use it, which would run it again for every array element.  It can't copy
+    what comes out of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))

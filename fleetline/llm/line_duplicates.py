@@ -37,8 +37,10 @@ def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     lines = _lines(docs)
     distinct = written(
-        lines.withColumn("signature", _signature(F.col("text")))
-        .groupBy("node").agg(F.min(F.struct("doc_id", "doc_key", "line")).alias("first"), F.min("signature").alias("signature")),
+        computed_once(lines, hashes=_hashes(F.col("text")))
+        .select("doc_id", "doc_key", "line", "node", F.size("hashes").alias("size"), F.slice("hashes", 1, SIGNATURE).alias("signature"))
+        .groupBy("node").agg(F.min(F.struct("doc_id", "doc_key", "line")).alias("first"), F.min("size").alias("size"),
+                             F.min("signature").alias("signature")),
         "distinct-lines")
     roots = components(_links(docs, distinct, percent))
     best = (distinct.select("node", "first").join(roots, "node", "left")
@@ -88,25 +90,30 @@ def _shingles(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(SHINGLES), F.lit(1)))
 
 
-def _signature(text: Column) -> Column:
+def _hashes(text: Column) -> Column:
+    """The shingles' hashes, smallest first; the first few are the signature."""
     hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(SHINGLES), F.lit(1)), lambda x: F.xxhash64(x))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SIGNATURE)
+    return F.sort_array(F.array_distinct(hashes))
 
 
 def _links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different lines that are similar enough."""
-    values = distinct.select("node", F.explode("signature").alias("value"))
-    ends = (values.groupBy("value").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"))
-    pairs = (values.join(ends.hint("merge"), "value").select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
-             .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
+    values = distinct.select(F.struct("node", "size").alias("line"), F.explode("signature").alias("value"))
+    ends = values.groupBy("value").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low.node < high.node")
+    pairs = values.join(ends.hint("merge"), "value").select("line", F.explode(F.array("low", "high")).alias("end"))
+    # Sets of too different sizes can't be similar enough.
+    pairs = (pairs.where("line.node <> end.node")
+             .where(F.least("line.size", "end.size") * 100 >= F.greatest("line.size", "end.size") * percent)
+             .select(F.least("line.node", "end.node").alias("a"), F.greatest("line.node", "end.node").alias("b")).distinct())
     pairs = written(pairs, "line-pairs")
     texts = written(_texts(docs, distinct, pairs), "line-texts")
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-            .select("a", "b", _shingles(F.col("left")).alias("left"), _shingles(F.col("right")).alias("right")))
-    shared = F.size(F.array_intersect("left", "right"))
-    return (both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("total"))
-            .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
+            .select("a", "b", "left", "right"))
+    both = computed_once(both, left_set=_shingles(F.col("left")), right_set=_shingles(F.col("right")))
+    both = computed_once(both, shared=F.size(F.array_intersect("left_set", "right_set")),
+                         total=F.size("left_set") + F.size("right_set"))
+    return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
 def _texts(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:

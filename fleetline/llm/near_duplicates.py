@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.llm.components import components
-from fleetline.llm.tables import read_table, written
+from fleetline.llm.tables import computed_once, read_table, written
 from fleetline.llm.words import mix, shingles, split_words
 
 #: Sorted orders, hash values in each and the prefix two candidates share at least.
@@ -211,9 +211,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return (both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("total"))
-            .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b"))
+    both = computed_once(both, shared=F.size(F.array_intersect("left", "right")), total=F.size("left") + F.size("right"))
+    return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
 def _between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.functions.time import day_of, month_start
-from fleetline.operators.lookups import BROADCAST_ROW_LIMIT, join_zone
+from fleetline.operators.lookups import join_zone
 
 
 def daily_report(staged: DataFrame) -> DataFrame:
@@ -31,15 +31,14 @@ def daily_report(staged: DataFrame) -> DataFrame:
     )
 
 
-def monthly_zone_revenue(unioned: DataFrame, zones: DataFrame,
-                         max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def monthly_zone_revenue(unioned: DataFrame, zones: DataFrame) -> DataFrame:
     """Revenue and trips per pickup zone name, pickup month and service.
 
     Trips keep their row when no zone matches (NULL name); zones that share a
     name form one row.
     """
     named = join_zone(unioned.select("pickup_location_id", "pickup_datetime", "service_type", "total_amount"),
-                      zones, F.col("pickup_location_id"), "pickup_zone", how="left", max_rows=max_rows)
+                      zones, F.col("pickup_location_id"), "pickup_zone", how="left")
     return named.groupBy(
         F.col("pickup_zone"),
         month_start("pickup_datetime").alias("revenue_month"),

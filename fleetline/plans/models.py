@@ -13,10 +13,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleetline.functions.time import day_of, hour_start
+from fleetline.operators.dedupe import number_rows
 from fleetline.operators.filters import filter_half_open
-from fleetline.operators.lookups import join_pickup_dropoff, sized
+from fleetline.operators.lookups import join_pickup_dropoff
 from fleetline.operators.ranking import top_k
 from fleetline.operators.reports import monthly_zone_revenue as mart_model
 from fleetline.operators.staging import stage_fhv, stage_green, stage_yellow, union_services
@@ -170,13 +172,44 @@ def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     unioned = unioned_frame(spark, root).select("pickup_location_id", "pickup_datetime", "service_type",
                                                 "total_amount")
     boroughs = src.zones().select(F.col("LocationID").alias("__zone_id"), "Borough")
-    named = unioned.join(sized(boroughs), F.col("pickup_location_id") == F.col("__zone_id"), "left")
+    named = unioned.join(boroughs, F.col("pickup_location_id") == F.col("__zone_id"), "left")
     return (named.groupBy(F.col("Borough").alias("pickup_borough"),
                           F.trunc(F.to_date("pickup_datetime"), "month").alias("revenue_month"), "service_type")
                  .agg(F.sum("total_amount").cast("decimal(38,9)").alias("revenue"),
                       F.count(F.lit(1)).alias("trips")))
 
 
+def monthly_zone_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone's monthly revenue beside that of the calendar month before, per service."""
+    by = Window.partitionBy("pickup_zone", "service_type").orderBy("revenue_month")
+    revenue, month = F.col("revenue_monthly_total_amount"), F.col("revenue_month")
+    previous = F.when(F.lag(month).over(by) == F.add_months(month, -1), F.lag(revenue).over(by))
+    rows = mart_frame(spark, root).select("pickup_zone", "service_type", "revenue_month", revenue.alias("revenue"),
+                                          previous.alias("previous_revenue"))
+    before = F.col("previous_revenue").cast("double")
+    growth = F.when(before != 0, (F.col("revenue").cast("double") - before) * 100 / before)
+    return rows.withColumn("growth_pct", growth)
+
+
+def number_fhv_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips with repeats of a base and pickup time numbered, so that number 1 holds each once."""
+    trips = stage_fhv_trips(spark, root)
+    keys = ["dispatching_base_num", "pickup_datetime"]
+    numbered = number_rows(trips, keys, [F.col(c) for c in trips.columns if c not in keys], "row_no")
+    return numbered.withColumn("row_no", F.col("row_no").cast("int"))
+
+
+def fhv_zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """The travel time that nine of ten for-hire trips stay within, per month and zone pair."""
+    trips = stage_fhv_trips(spark, root).where("dropoff_datetime IS NOT NULL")
+    zones = _src(spark, root).zones()
+    named = join_pickup_dropoff(trips, zones, F.col("pickup_location_id"), F.col("dropoff_location_id"))
+    seconds = F.expr("timestampdiff(MICROSECOND, pickup_datetime, dropoff_datetime) / 1e6D")
+    month = F.trunc("pickup_datetime", "month").alias("pickup_month")
+    return (named.groupBy(month, "pickup_location_id", "dropoff_location_id", "pickup_zone", "dropoff_zone")
+            .agg(F.count(F.lit(1)).alias("trips"), F.percentile(seconds, F.lit(0.9)).alias("p90_seconds")))
+
+
 # Expected-result SQL (DuckDB) for the model queries.
 STAGE_GREEN_SQL = """
 SELECT CAST(VendorID AS BIGINT) AS vendor_id, TRY_CAST(RatecodeID AS BIGINT) AS rate_code_id,
@@ -284,3 +317,30 @@ SELECT z.Borough AS pickup_borough, CAST(date_trunc('month', u.pickup_datetime)
 FROM ({UNION_GREEN_YELLOW_SQL}) u LEFT JOIN taxi_zones z ON u.pickup_location_id = z.LocationID
 GROUP BY 1, 2, 3
 """
+
+MONTHLY_ZONE_GROWTH_SQL = f"""
+WITH m AS ({MONTHLY_ZONE_REVENUE_SQL}), p AS (
+    SELECT m.pickup_zone, m.service_type, m.revenue_month, m.revenue_monthly_total_amount AS revenue,
+           b.revenue_monthly_total_amount AS previous_revenue
+    FROM m LEFT JOIN m AS b ON b.pickup_zone IS NOT DISTINCT FROM m.pickup_zone AND b.service_type = m.service_type
+                           AND b.revenue_month + INTERVAL 1 MONTH = m.revenue_month)
+SELECT *, (CAST(revenue AS DOUBLE) - CAST(previous_revenue AS DOUBLE)) * 100 / nullif(CAST(previous_revenue AS DOUBLE), 0)
+          AS growth_pct FROM p
+"""
+
+NUMBER_FHV_REPEATS_SQL = f"""
+SELECT *, CAST(row_number() OVER (
+    PARTITION BY dispatching_base_num, pickup_datetime
+    ORDER BY pickup_location_id NULLS FIRST, dropoff_location_id NULLS FIRST, dropoff_datetime NULLS FIRST,
+             sr_flag NULLS FIRST, affiliated_base_number NULLS FIRST) AS INTEGER) AS row_no
+FROM ({STAGE_FHV_SQL})
+"""
+
+FHV_ZONE_TRAVEL_TIMES_SQL = f"""
+SELECT CAST(date_trunc('month', t.pickup_datetime) AS DATE) AS pickup_month, t.pickup_location_id, t.dropoff_location_id,
+       p.Zone AS pickup_zone, d.Zone AS dropoff_zone, count(*) AS trips,
+       quantile_cont(epoch_us(t.dropoff_datetime - t.pickup_datetime) / 1e6, 0.9) AS p90_seconds
+FROM ({STAGE_FHV_SQL}) t JOIN taxi_zones p ON p.LocationID = t.pickup_location_id
+JOIN taxi_zones d ON d.LocationID = t.dropoff_location_id
+WHERE t.dropoff_datetime IS NOT NULL GROUP BY ALL
+"""

@@ -41,8 +41,7 @@ def load_month(ws: Workspace, trips: DataFrame, zones: DataFrame, trip_table: st
     lookup only when its table is absent.
 
     With ``jdbc_url`` the tables live in that database (inserts batched by
-    ``DB_BATCH_ROWS``); otherwise they are Parquet tables of the workspace
-    written in files of at most ``DB_BATCH_ROWS`` rows.  Returns the rows
+    ``DB_BATCH_ROWS``); otherwise they are Parquet tables of the workspace.  Returns the rows
     loaded and whether the zones were written.
     """
     if jdbc_url:
@@ -57,13 +56,7 @@ def load_month(ws: Workspace, trips: DataFrame, zones: DataFrame, trip_table: st
             zones.write.jdbc(jdbc_url, zone_table, mode="ignore", properties=props)
             zones_written = True
         return {"rows": observed(obs), "zones_written": zones_written}
-    spark = ws.spark
-    previous = spark.conf.get("spark.sql.files.maxRecordsPerFile")
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(DB_BATCH_ROWS))
-    try:
-        obs = replace_table(trips, ws.table(trip_table))
-    finally:
-        spark.conf.set("spark.sql.files.maxRecordsPerFile", previous)
+    obs = replace_table(trips, ws.table(trip_table))
     zones_written = write_if_absent(zones, ws.table(zone_table))
     return {"rows": observed(obs), "zones_written": zones_written}
 

@@ -9,6 +9,7 @@ and returns the sink as read back.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,47 +38,51 @@ COUNTS_SCHEMA = schema([("window_start", "timestamp"), ("PULocationID", "int"),
 TIPS_SCHEMA = schema([("window_start", "timestamp"), ("window_end", "timestamp"), ("total_tips", "double")])
 
 
-# Messages per state partition of the stream runs (state is sized to the topic).
+# Messages per state partition and per landed file.
 MESSAGES_PER_STATE_PARTITION = 250_000
+MESSAGES_PER_FILE = 500_000
 
 
-def land_segments(records: DataFrame, folder: str, segments: int = SEGMENTS) -> int:
-    """Write ``records`` as ``segments`` files in arrival order, one write
-    per segment so that file times follow arrival.  Returns the row count."""
+@dataclass(frozen=True)
+class Landed:
+    messages: int
+    files_per_segment: int
+
+
+def land_segments(records: DataFrame, folder: str, segments: int = SEGMENTS) -> Landed:
+    """Write ``records`` in arrival order, one write per segment so that file
+    times follow arrival.  A segment is a range of arrival times, which the
+    scan can filter on, and is written as several files by as many tasks."""
     bounds = records.agg(F.min("broker_time").alias("lo"), F.max("broker_time").alias("hi"),
                          F.count(F.lit(1)).alias("n")).first()
+    files = max(2, -(-bounds["n"] // (segments * MESSAGES_PER_FILE)))
     if bounds["lo"] is None:
-        return 0
-    lo = F.lit(bounds["lo"]).cast("timestamp_ntz")
-    span = max((bounds["hi"] - bounds["lo"]).total_seconds(), 1e-6)
-    elapsed = F.unix_micros(F.col("broker_time").cast("timestamp")) - F.unix_micros(lo.cast("timestamp"))
-    seg = F.least(F.floor(elapsed / F.lit(span * 1e6) * segments), F.lit(segments - 1))
-    tagged = records.withColumn("__segment", seg).persist()
-    try:
-        for i in range(segments):
-            part = tagged.where(F.col("__segment") == i).drop("__segment")
-            part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{i:05d}")
-    finally:
-        tagged.unpersist()
-    return int(bounds["n"])
+        return Landed(0, files)
+    step = (bounds["hi"] - bounds["lo"]) / segments
+    for i in range(segments):
+        part = records.where(F.col("broker_time") >= F.lit(bounds["lo"] + i * step).cast("timestamp_ntz")) if i else records
+        if i < segments - 1:
+            part = part.where(F.col("broker_time") < F.lit(bounds["lo"] + (i + 1) * step).cast("timestamp_ntz"))
+        part.repartition(files).write.mode("overwrite").parquet(f"{folder}/{i:05d}")
+    return Landed(bounds["n"], files)
 
 
 def state_partitions(messages: int) -> int:
-    return max(4, min(2000, messages // MESSAGES_PER_STATE_PARTITION))
+    return max(4, messages // MESSAGES_PER_STATE_PARTITION)
 
 
-def _topic(spark: SparkSession, root: str, label: str) -> tuple[Workspace, str, int]:
+def _topic(spark: SparkSession, root: str, label: str) -> tuple[Workspace, str, Landed]:
     ws = Workspace.create(spark, label)
     folder = ws.path("topic")
-    messages = land_segments(TripSources.at(spark, root).ride_messages(), folder)
-    return ws, folder, messages
+    landed = land_segments(TripSources.at(spark, root).ride_messages(), folder)
+    return ws, folder, landed
 
 
 def _run(spark: SparkSession, ws: Workspace, folder: str, build, sink: BatchSink, mode: str,
-         name: str, messages: int) -> RunReport:
-    decoded = decode_messages(read_topic_files(spark, folder, max_files_per_trigger=1))
+         name: str, landed: Landed) -> RunReport:
+    decoded = decode_messages(read_topic_files(spark, folder, max_files_per_trigger=landed.files_per_segment))
     report = run_until_done(build(decoded), sink, ws.path("checkpoints", name), mode,
-                            state_partitions=state_partitions(messages))
+                            state_partitions=state_partitions(landed.messages))
     log.info("%s: %d batches, %d input rows, %d rows dropped by the watermark", name, report.batches,
              report.input_rows, report.dropped_by_watermark)
     return report
@@ -85,46 +90,46 @@ def _run(spark: SparkSession, ws: Workspace, folder: str, build, sink: BatchSink
 
 def stream_pass_through(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded delivery, eight fields, appended to a keyless table."""
-    ws, folder, messages = _topic(spark, root, "stream_pass_through")
+    ws, folder, landed = _topic(spark, root, "stream_pass_through")
     sink = BatchSink(ws.path("sinks", "pass_through"), "append")
-    _run(spark, ws, folder, jobs.pass_through, sink, "append", "pass_through", messages)
+    _run(spark, ws, folder, jobs.pass_through, sink, "append", "pass_through", landed)
     return sink.read(spark, PASS_THROUGH_SCHEMA)
 
 
 def stream_five_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips per 5-minute window and pickup location, every late message
     counted, upserted by window and location."""
-    ws, folder, messages = _topic(spark, root, "stream_five_minute")
+    ws, folder, landed = _topic(spark, root, "stream_five_minute")
     sink = BatchSink(ws.path("sinks", "five_minute"), "upsert", ("window_start", "PULocationID"))
-    _run(spark, ws, folder, jobs.five_minute_counts, sink, "update", "five_minute", messages)
+    _run(spark, ws, folder, jobs.five_minute_counts, sink, "update", "five_minute", landed)
     return sink.read(spark, COUNTS_SCHEMA)
 
 
 def stream_five_minute_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """The same counts behind a 5-second watermark: rows for closed windows
     are dropped and state is bounded."""
-    ws, folder, messages = _topic(spark, root, "stream_five_minute_wm")
+    ws, folder, landed = _topic(spark, root, "stream_five_minute_wm")
     sink = BatchSink(ws.path("sinks", "five_minute_wm"), "upsert", ("window_start", "PULocationID"))
     _run(spark, ws, folder, lambda d: jobs.five_minute_counts(d, delay="5 seconds"), sink, "update", "five_wm",
-         messages)
+         landed)
     return sink.read(spark, COUNTS_SCHEMA)
 
 
 def stream_hourly_tips(spark: SparkSession, root: str) -> DataFrame:
     """Tips per hour window, emitted when the window closes under a 5-second
     watermark, upserted by both window bounds."""
-    ws, folder, messages = _topic(spark, root, "stream_hourly_tips")
+    ws, folder, landed = _topic(spark, root, "stream_hourly_tips")
     sink = BatchSink(ws.path("sinks", "hourly_tips"), "upsert", ("window_start", "window_end"))
-    _run(spark, ws, folder, jobs.hourly_tips, sink, "append", "hourly_tips", messages)
+    _run(spark, ws, folder, jobs.hourly_tips, sink, "append", "hourly_tips", landed)
     return sink.read(spark, TIPS_SCHEMA)
 
 
 def stream_location_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Trips per session of activity (5-minute gap) at each pickup location,
     every message counted."""
-    ws, folder, messages = _topic(spark, root, "stream_sessions")
+    ws, folder, landed = _topic(spark, root, "stream_sessions")
     sink = BatchSink(ws.path("sinks", "sessions"), "replace")
-    _run(spark, ws, folder, jobs.location_sessions, sink, "complete", "sessions", messages)
+    _run(spark, ws, folder, jobs.location_sessions, sink, "complete", "sessions", landed)
     return sink.read(spark, COUNTS_SCHEMA)
 
 

@@ -159,32 +159,32 @@ TOPIC_RECORD = schema([
     ("payload", "string"),
 ])
 
-# Column descriptions of the master tables.
+# What the master tables' columns are for in this library.
 MASTER_COMMENTS = {
-    "unique_row_id": "MD5 of vendor, pickup and drop-off times and both locations",
-    "filename": "Monthly file the row was loaded from",
-    "VendorID": "Provider code: 1 and 2 are the two technology vendors",
-    "tpep_pickup_datetime": "Meter engaged",
-    "tpep_dropoff_datetime": "Meter disengaged",
-    "lpep_pickup_datetime": "Meter engaged",
-    "lpep_dropoff_datetime": "Meter disengaged",
-    "passenger_count": "Passengers, as entered by the driver",
-    "trip_distance": "Trip distance in miles reported by the taximeter",
-    "RatecodeID": "Final rate code in effect at the end of the trip",
-    "store_and_fwd_flag": "Y when the record was held in vehicle memory before sending",
-    "PULocationID": "Zone where the meter was engaged",
-    "DOLocationID": "Zone where the meter was disengaged",
-    "payment_type": "Numeric payment code",
-    "fare_amount": "Time-and-distance fare from the meter",
-    "extra": "Miscellaneous extras and surcharges",
-    "mta_tax": "Tax triggered by the metered rate",
-    "tip_amount": "Tip; card tips only",
-    "tolls_amount": "Tolls paid in trip",
-    "ehail_fee": "E-hail fee",
-    "improvement_surcharge": "Improvement surcharge assessed at flag drop",
-    "total_amount": "Total charged to passengers, cash tips excluded",
-    "trip_type": "1 street hail, 2 dispatch",
-    "congestion_surcharge": "Congestion surcharge",
+    "unique_row_id": "Row key; a merge inserts only keys that the table lacks",
+    "filename": "Source of the row; of several files with one key the earliest counts",
+    "VendorID": "In the row key; staging leaves out rows without it",
+    "tpep_pickup_datetime": "In the row key; its day is the partition of the yellow table",
+    "tpep_dropoff_datetime": "In the row key; ends the duration of a yellow trip",
+    "lpep_pickup_datetime": "In the row key; its day is the partition of the green table",
+    "lpep_dropoff_datetime": "In the row key; ends the duration of a green trip",
+    "passenger_count": "Passed on to staging as an integer",
+    "trip_distance": "Miles; compared in the questions about short and long trips",
+    "RatecodeID": "Text as delivered; staging turns what is no number into NULL",
+    "store_and_fwd_flag": "Passed on unchanged",
+    "PULocationID": "In the row key; joins the zone lookup as the start of a trip",
+    "DOLocationID": "In the row key; joins the zone lookup as the end of a trip",
+    "payment_type": "Joins the payment names; codes without a name are allowed",
+    "fare_amount": "Summed and averaged in the daily report; refunds are negative",
+    "extra": "Part of total_amount, not reported alone",
+    "mta_tax": "Part of total_amount, not reported alone",
+    "tip_amount": "Ranked in the question about the best tip",
+    "tolls_amount": "Part of total_amount, not reported alone",
+    "ehail_fee": "Green files only and nearly always NULL",
+    "improvement_surcharge": "Part of total_amount, not reported alone",
+    "total_amount": "Revenue in the monthly mart",
+    "trip_type": "Green files only; text as delivered",
+    "congestion_surcharge": "NULL where a file's line breaks off early",
 }
 
 

@@ -43,15 +43,14 @@ def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | No
             # not by the data volume.
             day_values = [r[0] for r in days.collect()]
             target = target.where(F.col(day_column).isin(day_values))
-    existing = target.select(key).dropDuplicates([key])
+    existing = target.select(key)
     if first_by:
         # Work on one row per (key, file) first: copies of a trip collapse
         # on the mappers, so a key carried by millions of rows costs one row
         # in the anti-join and in the choice of its earliest file.
         pairs = batch.groupBy(key, first_by).agg(F.count(F.lit(1)).alias("__rows"))
         first = (pairs.join(existing, key, "left_anti")
-                      .groupBy(key).agg(F.min(first_by).alias(first_by))
-                      .repartition(key))
+                      .groupBy(key).agg(F.min(first_by).alias(first_by)))
         # Both join inputs come from their own shuffle, so adaptive execution
         # can split a hot key's rows across tasks (skew join).
         fresh = batch.join(first, [key, first_by], "left_semi")
@@ -78,15 +77,14 @@ def _swap_days(ws: Workspace, table: str, rows: DataFrame, day_column: str, days
     """
     spark = ws.spark
     columns = spark.table(table).columns
-    written = Observation()
     if reads_target:
         staging = ws.scratch("swap")
-        (rows.select(*columns).observe(written, F.collect_set(day_column).alias("days"))
-             .hint("rebalance", day_column)
+        (rows.select(*columns).hint("rebalance", day_column)
              .write.mode("overwrite").partitionBy(day_column).parquet(staging))
         source = spark.read.schema(spark.table(table).schema).parquet(staging).select(*columns)
     else:
-        source = rows.select(*columns).observe(written, F.collect_set(day_column).alias("days"))
+        source = rows.select(*columns)
+    present = {r[0] for r in source.select(day_column).distinct().collect()}
     # Only the days present in the rows are replaced; the session setting
     # (not a writer option) is what ``insertInto`` honours.
     key = "spark.sql.sources.partitionOverwriteMode"
@@ -96,11 +94,6 @@ def _swap_days(ws: Workspace, table: str, rows: DataFrame, day_column: str, days
         source.hint("rebalance", day_column).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
-    try:
-        present = set(written.get.get("days") or [])
-    except Exception:
-        # An empty input is pruned together with its observation.
-        present = set()
     emptied = [d for d in days if d not in present]
     if emptied:
         specs = ", ".join(f"PARTITION (`{day_column}` = DATE'{d.isoformat()}')" for d in emptied)

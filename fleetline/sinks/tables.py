@@ -8,6 +8,7 @@ that rewrite a table from itself stage the rows elsewhere first (see
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,12 +17,14 @@ from pyspark.sql.types import StructType
 def observed(obs: Observation, name: str = "rows") -> int:
     """A count gathered by ``DataFrame.observe`` during a write.  When the
     optimizer proves the written rows empty it removes the observed subtree
-    and no metrics arrive; that case is zero rows."""
+    and an empty row comes back, which the JVM refuses to convert with an
+    assertion; that case is zero rows.  Any other error is raised."""
     try:
-        value = obs.get.get(name)
-    except Exception:
+        return int(obs.get.get(name) or 0)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
         return 0
-    return int(value or 0)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:

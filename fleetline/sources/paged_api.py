@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import sys
+import time
 import urllib.error
 import urllib.request
 
@@ -22,25 +23,34 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
-def fetch_page(url_template: str, page: int, timeout: float = 30.0) -> str | None:
-    """The page's body, or None when the page is missing."""
+def fetch_page(url_template: str, page: int, timeout: float = 30.0, attempts: int = 4, pause: float = 1.0) -> str | None:
+    """The page's body, or None when the server says there is no such page.
+
+    Any other failure is tried again after a growing pause and raised in the
+    end, so that a server error is never taken for the end of the data.
+    """
     url = url_template.replace("{page}", str(page))
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
-            return response.read().decode("utf-8")
-    except (FileNotFoundError, urllib.error.HTTPError, urllib.error.URLError):
-        return None
+    for attempt in range(1, attempts + 1):
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as response:
+                return response.read().decode("utf-8")
+        except OSError as error:
+            missing = getattr(error, "code", None) in (404, 410) or isinstance(getattr(error, "reason", None), FileNotFoundError)
+            if missing:
+                return None
+            if attempt == attempts:
+                raise IOError(f"page {page} could not be read from {url}: {error}") from error
+            time.sleep(pause * 2 ** (attempt - 1))
 
 
 def is_filled(body: str | None) -> bool:
-    """A page counts when it holds a non-empty JSON array."""
-    if not body or not body.strip():
-        return False
-    try:
-        value = json.loads(body)
-    except ValueError:
+    """Whether a page holds records; anything but a JSON array is an error."""
+    if body is None:
         return False
-    return isinstance(value, list) and len(value) > 0
+    value = json.loads(body)
+    if not isinstance(value, list):
+        raise ValueError("a page is not a JSON array")
+    return len(value) > 0
 
 
 def last_page(url_template: str, first: int = 1, timeout: float = 30.0) -> int:

@@ -52,13 +52,17 @@ def start(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str,
 def run_until_done(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str,
                    state_partitions: int | None = None) -> RunReport:
     """Process everything available, wait for the end and report progress.
-    The report sums the query's recent progress entries (the last 100 by
-    default), which covers a bounded run like this one."""
+    The query keeps only its latest progress entries, so they are gathered
+    while it runs and the report covers every batch."""
     query = start(result, sink, checkpoint, output_mode, available_now=True, state_partitions=state_partitions)
-    query.awaitTermination()
+    seen = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        seen.update({p["batchId"]: p for p in query.recentProgress})
     if query.exception():
         raise query.exception()
-    progress = query.recentProgress
+    progress = list(seen.values())
     dropped = 0
     for p in progress:
         for op in p.get("stateOperators", []) or []:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetline.functions.keys import row_key, row_key_hex
 from fleetline.functions.time import duration_hours, file_month, hour_start, month_start
 from fleetline.operators.dedupe import Order, first_per_key
-from fleetline.operators.lookups import is_small, join_payment, join_zone
+from fleetline.operators.lookups import join_payment, join_zone
 from fleetline.operators.ranking import bottom_k, top_k
 from fleetline.operators.reports import daily_report, share_pct
 from fleetline.operators.staging import conform, normalize_columns, stage_green, stage_yellow, union_services
@@ -110,7 +110,6 @@ def test_zone_join_inner_drops_unmatched_and_merges_names(spark):
     named = join_zone(trips, zones, F.col("loc"), "zone")
     counts = {r[0]: r[1] for r in named.groupBy("zone").count().collect()}
     assert counts == {"Same": 2, None: 1}
-    assert is_small(zones, 3) and not is_small(zones, 2)
 
 
 def test_top_and_bottom_break_ties_and_put_null_last(spark):

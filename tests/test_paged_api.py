@@ -1,8 +1,12 @@
 """The paged JSON data source, serving pages from files written here."""
 
+import io
 import json
 import os
 import tempfile
+import urllib.error
+
+import pytest
 
 from fleetline.plans import rides
 from fleetline.sources import paged_api
@@ -23,6 +27,50 @@ def test_last_page_by_doubling_and_bisection():
     assert paged_api.last_page(f"file://{folder}/none-{{page}}.json") == 0
 
 
+class Answer(io.BytesIO):
+    """A made-up server answer."""
+
+
+def serve(monkeypatch, fails):
+    """Forty filled pages; ``fails(page)`` gives the status code of a failure or None."""
+    def urlopen(url, timeout):
+        page = int(url.rsplit("/", 1)[1])
+        code = fails(page) or (None if page <= 40 else 404)
+        if code:
+            raise urllib.error.HTTPError(url, code, "made up", None, None)
+        return Answer(b'[{"n": 1}]')
+
+    monkeypatch.setattr(paged_api.urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(paged_api.time, "sleep", lambda seconds: None)
+
+
+def test_a_server_error_is_not_the_end_of_the_data(monkeypatch):
+    serve(monkeypatch, lambda page: 500 if page == 3 else None)
+    with pytest.raises(IOError, match="page 3"):
+        paged_api.last_page("http://api.example/{page}")
+
+
+def test_a_passing_server_error_is_tried_again(monkeypatch):
+    failures = [503, 503]
+    serve(monkeypatch, lambda page: failures.pop() if page == 3 and failures else None)
+    assert paged_api.last_page("http://api.example/{page}") == 40
+
+
+def test_broken_json_is_an_error():
+    with pytest.raises(ValueError):
+        paged_api.is_filled('[{"n": 1}')
+
+
+def test_ride_columns_do_not_depend_on_the_records(spark):
+    """Made-up records: a missing key, an impossible time, whole-number amounts."""
+    body = json.dumps([{"Trip_Pickup_DateTime": "soon", "Fare_Amt": 5, "Tolls_Amt": None}, {"vendor_name": "V", "Fare_Amt": 2.5}])
+    pages = spark.createDataFrame([(1, body)], "page_no long, body string")
+    got = rides.normalize_records(rides.page_records(pages), rides.RIDE_COLUMNS)
+    assert got.columns == [c.name for c in rides.RIDE_COLUMNS]
+    assert dict(got.dtypes)["trip_pickup_date_time"] == "timestamp_ntz" and dict(got.dtypes)["tolls_amt"] == "double"
+    assert sorted((r.vendor_name or "", r.fare_amt) for r in got.collect()) == [("", 5.0), ("V", 2.5)]
+
+
 def test_api_load_equals_table_load(spark, sf001):
     folder = tempfile.mkdtemp(prefix="ride-api-")
     for r in read_table(spark, sf001, "ride_pages").collect():

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from fleetline.llm.components import components
 from fleetline.llm.tables import computed_once, read_table, written
 
-SHINGLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D].{0,15}"
-#: Every word start is matched by itself, so that shingles overlap.
-SHINGLES = rf"(?=({SHINGLE}))"
+#: A character of a word, and white space.
+LETTER, SPACE = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]"
+#: The shingle is looked at ahead and only its first word consumed, so that shingles overlap.
+SHINGLES = rf"(?=({LETTER}.{{0,15}})){LETTER}++{SPACE}*+"
 SIGNATURE = 5
-SPACE = " \t\n\x0b\f\r"
 
 
 def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -68,7 +68,7 @@ def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     rows = computed_once(rows, numbers=F.array_except(F.sequence(F.lit(0), F.size("every") - 1), "lines"))
     rest = F.array_join(F.transform("numbers", lambda i: F.get("every", i)), "\n")
     rows = computed_once(rows, rest=F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(rest))
-    rows = rows.where(F.col("lines").isNull() | (F.translate("rest", SPACE, "") != ""))
+    rows = rows.where(F.col("lines").isNull() | (F.col("rest").rlike(LETTER)))
     return rows.select(*[F.col("rest").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
@@ -83,7 +83,7 @@ def _doc_key() -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", _doc_key().alias("doc_key"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return rows.where(F.translate("text", SPACE, "") != "").withColumn("node", F.xxhash64("text"))
+    return rows.where(F.col("text").rlike(LETTER)).withColumn("node", F.xxhash64("text"))
 
 
 def _shingles(text: Column) -> Column:

@@ -133,6 +133,16 @@ def stream_location_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark, COUNTS_SCHEMA)
 
 
+def stream_session_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per closed session behind a 5-second watermark, which bounds the
+    state; sessions still open give no row and late messages are dropped."""
+    ws, folder, landed = _topic(spark, root, "stream_sessions_wm")
+    sink = BatchSink(ws.path("sinks", "sessions_wm"), "upsert", ("window_start", "PULocationID"))
+    _run(spark, ws, folder, lambda d: jobs.location_sessions(d, delay="5 seconds"), sink, "append", "sessions_wm",
+         landed)
+    return sink.read(spark, COUNTS_SCHEMA)
+
+
 def stream_counts_after_restart(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute counts run over the first half of every partition, stopped,
     then restarted from the checkpoint over the rest."""

@@ -178,3 +178,29 @@ def test_restart_from_checkpoint_counts_every_message_once(spark, ws):
     batch = jobs.five_minute_counts(decode_messages(rm))
     assert sorted(map(tuple, sink.read(spark, counts_schema).collect()), key=repr) == \
         sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_closed_sessions_without_late_messages_are_exact(spark, sf001):
+    from fleetline.plans.messages import decoded_frame
+    from fleetline.plans.streams import stream_session_watermarked
+
+    sent = (decoded_frame(spark, sf001).where("lpep_pickup_datetime IS NOT NULL")
+            .selectExpr("broker_time", "topic_partition", "msg_offset", "PULocationID AS place",
+                        "unix_timestamp(lpep_pickup_datetime) AS t").collect())
+    latest, sessions, last = None, {}, {}
+    late = set()
+    for r in sorted(sent, key=lambda r: r[:3]):
+        if latest is not None and r.t <= latest - 5:
+            late.add((r.place, r.t))
+        latest = r.t if latest is None else max(latest, r.t)
+    for r in sorted(sent, key=lambda r: r.t):
+        start, end = last.get(r.place, (None, None))
+        start = r.t if start is None or r.t - end > 300 else start
+        last[r.place] = start, r.t
+        sessions.setdefault((start, r.place), []).append(r.t)
+    closed = {key: times for key, times in sessions.items() if max(times) + 300 <= latest - 5}
+    exact = {key: len(times) for key, times in closed.items() if not any((key[1], t) in late for t in times)}
+    found = {(r.t, r.place): r.num_trips for r in stream_session_watermarked(spark, sf001)
+             .selectExpr("unix_timestamp(window_start) AS t", "PULocationID AS place", "num_trips").collect()}
+    assert exact and {key: found.get(key) for key in exact} == exact
+    assert sum(found.values()) <= sum(map(len, closed.values()))

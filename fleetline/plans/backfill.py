@@ -103,14 +103,19 @@ def merge_month_into_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rows_by_file_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
-    """Master rows loaded from one year's files, per service."""
+    """Master rows loaded from one year's files, per service.
+
+    A key's rows all come from the earliest file that has it, so the masters
+    need not be built: the number of rows per key and file is enough.
+    """
     counts = []
     for service in ("yellow", "green"):
-        ws, _ = _backfill(spark, root, service)
-        counts.append(master_rows(ws, service)
-                      .where(F.col("filename").like(f"{service}_tripdata_{year}%"))
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(service).alias("service"), "rows"))
+        rows = keyed_rows(TripSources.at(spark, root).trips(service), service).where(F.col("filename").isNotNull())
+        first = (rows.groupBy("unique_row_id", "filename").agg(F.count(F.lit(1)).alias("rows"))
+                     .groupBy("unique_row_id").agg(F.min(F.struct("filename", "rows")).alias("first")))
+        counts.append(first.where(F.col("first.filename").like(f"{service}_tripdata_{year}%"))
+                           .agg(F.coalesce(F.sum("first.rows"), F.lit(0)).alias("rows"))
+                           .select(F.lit(service).alias("service"), "rows"))
     return counts[0].unionByName(counts[1])
 
 

@@ -128,10 +128,8 @@ def vendors_in_dropoff_range(spark: SparkSession, root: str) -> DataFrame:
         .select("VendorID").distinct()
     pruned = filter_closed(wh.build_partitioned(), "tpep_dropoff_datetime", RANGE_START, RANGE_END,
                            day_column="dropoff_date").select("VendorID").distinct()
-    a = sorted((r[0] is None, r[0] or "") for r in plain.collect())
-    b = sorted((r[0] is None, r[0] or "") for r in pruned.collect())
-    if a != b:
-        raise RuntimeError(f"plain and partitioned tables disagree: {a} != {b}")
+    if not plain.exceptAll(pruned).unionAll(pruned.exceptAll(plain)).isEmpty():
+        raise RuntimeError("plain and partitioned tables disagree")
     return pruned
 
 

@@ -7,7 +7,9 @@ are candidates.  No depth is fixed for the whole corpus.  Where a region of
 the order is crowded, the nearest neighbours share longer prefixes, so the
 depth follows the density, and the number of candidates stays proportional to
 the number of documents however large a group of copies is.  Candidates are
-confirmed on the full shingle sets before they link documents.
+confirmed on the full shingle sets before they link documents.  Where a crowded
+region still holds several groups after that, the documents outside its largest
+group are compared with all others of the region, block by block.
 
 Documents with equal sets are one node throughout, so exact copies are never
 compared with each other.
@@ -30,8 +32,10 @@ from fleetline.llm.words import mix, shingles, split_words
 #: Sorted orders, hash values in each and the prefix two candidates share at least.
 #: Sets of similarity 0.85 share it in no order with a chance of (1 - 0.85^4)^16, under 1 in 100,000.
 ORDERS, DEPTH, PREFIX = 16, 6, 4
-#: Neighbours on each side that are tried; a region of up to this many and one has all its pairs tried.
+#: Neighbours on each side that are tried first; a region of up to this many and one has all its pairs tried.
 REACH = 3
+#: Shingles in one block of a crowded region, about.
+BLOCK = 500_000
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -62,6 +66,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     roots = components(links)
     rest = _between_groups(candidates.select("a", "b"), roots)
     more = written(_confirmed(rest, sets, percent), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        roots = components(links)
+    more = written(_crowded(signed.where("doc_id IS NOT NULL"), roots, sets, percent), "links")
     if not more.isEmpty():
         roots = components(links.union(more))
 
@@ -132,12 +140,16 @@ def _signer(size: int):
     return sign
 
 
+def _trees(signed: DataFrame, depth: int) -> DataFrame:
+    """Every node's first ``depth`` hash values in each order."""
+    nodes = signed.where("node IS NOT NULL").select("node", "n_shingles", "label").dropDuplicates(["node"])
+    return (nodes.select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"), "node", "n_shingles", "label")
+            .selectExpr("tree", f"substring(label, tree * {4 * DEPTH} + 1, {4 * depth}) AS label", "node", "n_shingles"))
+
+
 def _candidates(signed: DataFrame) -> DataFrame:
     """Pairs of nodes (a < b) that are neighbours in some order, and in how many."""
-    width = 4 * DEPTH
-    nodes = signed.where("node IS NOT NULL").select("node", "label").dropDuplicates(["node"])
-    ordered = (nodes.select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"), "node", "label")
-               .selectExpr("tree", f"substring(label, tree * {width} + 1, {width}) AS label", "node")
+    ordered = (_trees(signed, DEPTH).drop("n_shingles")
                # Equal labels are ordered differently in each tree, so that large groups meet ever new neighbours.
                .withColumn("tie", F.xxhash64("tree", "node")))
     found = written(
@@ -221,3 +233,57 @@ def _between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     b = roots.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
     return (pairs.join(a, "a", "left").join(b, "b", "left")
             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+
+
+def _crowded(signed: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups in regions where neighbours did not meet all others.
+
+    Both sides of the comparison are dealt into blocks, so that no task gets a
+    whole region, and only links leave a task.
+    """
+    region = ["tree", "label"]
+    rows = (_trees(signed, PREFIX).join(roots, "node", "left")
+            .select(*region, "node", "n_shingles", F.coalesce("root", "node").alias("root")))
+    groups = rows.groupBy(*region, "root").agg(F.count(F.lit(1)).alias("nodes"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("shingles", "root"))
+    regions = (groups.groupBy(*region)
+               .agg(largest.alias("main"), F.sum("shingles").alias("all"), F.sum("nodes").alias("nodes"), F.count(F.lit(1)).alias("groups"))
+               .where((F.col("groups") > 1) & (F.col("nodes") > REACH + 1))
+               .select(*region, F.col("main.root").alias("main"), F.ceil(F.col("all") / BLOCK).alias("columns"),
+                       F.ceil((F.col("all") - F.col("main.shingles")) / BLOCK).alias("lines")))
+    # A node answers in one column of blocks; one outside the largest group also asks in one line of them.
+    answers = F.expr("transform(sequence(1, lines), i -> struct(i AS line, pmod(hash(node), columns) + 1 AS column, false AS asks))")
+    asks = F.expr("transform(sequence(1, columns), i -> struct(pmod(hash(node), lines) + 1 AS line, i AS column, true AS asks))")
+    cells = (rows.join(regions, region)
+             .select(*region, "node", "root", F.explode(F.when(F.col("root") == F.col("main"), answers).otherwise(F.concat(answers, asks))).alias("cell"))
+             .select(*region, "cell.*", "node", "root").join(sets, "node"))
+    return cells.groupBy(*region, "line", "column").applyInArrow(_comparer(percent), "a binary, b binary")
+
+
+def _comparer(percent: int):
+    def compare(block: pa.Table) -> pa.Table:
+        """For every asking node one link to each other group that has a similar enough node."""
+        block = block.combine_chunks()
+        asks = block["asks"].to_numpy()
+        nodes, roots = block["node"].to_pylist(), np.unique(block["root"].to_pylist(), return_inverse=True)[1]
+        sets = [x.values.to_numpy().view(np.uint64) for x in block["shingles"]]
+        answering, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
+        left, right = [], []
+        if len(answering) and len(asking):
+            sizes = np.array([len(sets[i]) for i in answering])
+            starts = np.cumsum(sizes) - sizes
+            known, places = np.unique(np.concatenate([sets[i] for i in answering]), return_inverse=True)
+            for i in asking:
+                marks = np.zeros(len(known) + 1, np.int32)
+                at = np.searchsorted(known, sets[i])
+                at = at[known[np.minimum(at, len(known) - 1)] == sets[i]]
+                marks[at] = 1
+                shared = np.add.reduceat(marks[places], starts)
+                alike = shared * 100 >= (sizes + len(sets[i]) - shared) * percent
+                found = answering[alike & (roots[answering] != roots[i])]
+                for j in found[np.unique(roots[found], return_index=True)[1]]:
+                    left.append(nodes[i])
+                    right.append(nodes[j])
+        return pa.table({"a": pa.array(left, pa.binary()), "b": pa.array(right, pa.binary())})
+
+    return compare

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,11 +74,10 @@ def shingle_set(text, size):
 
 def groups(nodes, linked):
     root = {n: n for n in nodes}
-    for _ in nodes:
-        for a in nodes:
-            for b in nodes:
-                if linked(a, b):
-                    root[a] = root[b] = min(root[a], root[b])
+    for a, b in combinations(nodes, 2):
+        if root[a] != root[b] and linked(a, b):
+            low, high = sorted((root[a], root[b]))
+            root = {n: low if r == high else r for n, r in root.items()}
     return root
 
 
@@ -103,6 +103,23 @@ def test_near_duplicates(docs, rows, empty):
     assert left.count() == sum(i is None or root[i] == i for i, _ in rows)
 
 
+def test_near_duplicates_in_a_crowded_region(spark):
+    """Copies with a few or many changed words, where some are close to one or two others only."""
+    pick, base = random.Random(5), words(150, 6)
+    copies = []
+    for i in range(400):
+        text = list(base if i < 200 else copies[pick.randrange(200)])
+        for place in pick.sample(range(150), pick.randrange(1, 9)):
+            text[place] = f"new{pick.randrange(10**6)}"
+        copies.append(text)
+    sets = {i: shingle_set(" ".join(t), 3) for i, t in enumerate(copies)}
+    root = groups(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
+    assert len({root[i] for i in sets}) > 20
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(copies)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 3, 85).collect()}
+    assert found == {i: root[i] for i in sets}
+
+
 def test_exact_duplicates(docs, rows, empty):
     plain = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
     same = defaultdict(list)

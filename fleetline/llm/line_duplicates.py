@@ -1,7 +1,10 @@
 """Near-equal lines across a corpus, of which one is kept.
 
 A line is the set of its character shingles: up to sixteen characters from the
-start of each word on, in lower case.  Its MinHash signature is the smallest
+start of each word on, in lower case.  Words of more than sixteen characters,
+such as URLs and text without spaces, have further shingles at their punctuation
+and letters outside a-z, or at every character where there are none, so that
+each character of a line counts.  The set's MinHash signature is the smallest
 few hashes of that set.  Lines that share one of these values are candidates:
 at a similarity of 0.8 all but one pair in 3,000 do.  Candidates are compared
 exactly, and linked lines are joined into components by distributed union-find.
@@ -21,8 +24,11 @@ from fleetline.llm.tables import computed_once, read_table, written
 
 #: A character of a word, and white space.
 LETTER, SPACE = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]"
-#: The shingle is looked at ahead and only its first word consumed, so that shingles overlap.
-SHINGLES = rf"(?=({LETTER}.{{0,15}})){LETTER}++{SPACE}*+"
+#: What lies between the starts of two shingles: the last sixteen or fewer characters of a word, or in a longer one
+#: the characters up to the next that is no a-z or digit, or a single character if that one is too far away.
+STEP = rf"(?:{LETTER}{{1,16}}+(?!{LETTER}){SPACE}*+|{LETTER}[a-z0-9]{{0,14}}+(?![a-z0-9])|{LETTER})"
+#: The shingle is looked at ahead and only the step consumed, so that shingles overlap.
+SHINGLES = rf"(?=({LETTER}[^\r]{{0,15}})){STEP}"
 SIGNATURE = 5
 
 

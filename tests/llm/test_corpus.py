@@ -200,6 +200,20 @@ def test_duplicate_lines(spark, empty):
     assert line_duplicates.drop_duplicate_lines(empty).count() == 0
 
 
+def test_lines_without_spaces_are_compared_whole(spark):
+    site = "https://www.example.com/"
+    han = "".join(chr(0x4E00 + i) for i in range(60))
+    code = "".join(random.Random(3).choices("0123456789abcdef", k=200))
+    rows = [site + "harbour/ferry-times-in-winter", site + "kitchen/bread-with-walnuts.html", han[:20] + han[20:40], han[:20] + han[40:],
+            code, code[:100] + "7" + code[100:], code[:16] + code[:15:-1]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.keep_id for r in line_duplicates.line_duplicates(docs).collect()}
+    assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6}
+    step, letters = line_duplicates.SHINGLES, "ab-" * 9 + "é" * 20 + "k" * 40 + "." + "q" * 17
+    covered = {i for m in re.finditer(step, letters) for i in range(*m.span(1))}
+    assert covered == set(range(len(letters)))
+
+
 def test_mixture_reaches_its_weights(spark, empty):
     rows = [(i, " ".join(words(40, i)), "big" if i % 10 else None) for i in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

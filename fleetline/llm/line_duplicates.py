@@ -10,8 +10,10 @@ at a similarity of 0.8 all but one pair in 3,000 do.  Candidates are compared
 exactly, and linked lines are joined into components by distributed union-find.
 
 Equal lines are one node from the start, so a line that is repeated a million
-times is compared once.  In each bucket every line is compared with the two
-lines at its ends, never with all others.
+times is compared once.  In each bucket every line is first compared with the
+two lines at its ends.  Where a bucket of more than three lines still holds
+several components after that, as with lines around a frequent passage, its
+lines are compared by their rarest shingles, which finds every pair that is left.
 """
 
 from __future__ import annotations
@@ -49,6 +51,9 @@ def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                              F.min("signature").alias("signature")),
         "distinct-lines")
     roots = components(_links(docs, distinct, percent))
+    more = written(_crowded(docs, distinct, roots, percent), "line-links")
+    if not more.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     best = (distinct.select("node", "first").join(roots, "node", "left")
             .select("node", F.coalesce("root", "node").alias("root"), "first"))
     changed = best.groupBy("root").agg(F.min("first").alias("keep"))
@@ -112,7 +117,7 @@ def _links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
              .where(F.least("line.size", "end.size") * 100 >= F.greatest("line.size", "end.size") * percent)
              .select(F.least("line.node", "end.node").alias("a"), F.greatest("line.node", "end.node").alias("b")).distinct())
     pairs = written(pairs, "line-pairs")
-    texts = written(_texts(docs, distinct, pairs), "line-texts")
+    texts = written(_texts(docs, distinct, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "line-texts")
     both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
             .select("a", "b", "left", "right"))
@@ -122,9 +127,46 @@ def _links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
-def _texts(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The text of every line that is in a pair, read from the document where it comes first."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _crowded(docs: DataFrame, distinct: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of similar lines of different components, among the lines of buckets whose pairs were not all tried.
+
+    Similar sets share at least ``percent`` hundredths of the larger one.  If
+    each set's shingles that other components have too are put in one order,
+    such sets have one in common before either has too few left.  With the
+    rarest first, a frequent passage brings no lines together.
+    """
+    grouped = distinct.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "signature")
+    values = grouped.select("node", "root", F.explode("signature").alias("value"))
+    several = F.min("root") < F.max("root")
+    crowded = values.groupBy("value").agg(F.count(F.lit(1)).alias("lines"), several.alias("several")).where("several AND lines > 3")
+    nodes = written(values.join(crowded, "value", "left_semi").select("node", "root").distinct(), "crowded-lines")
+    sets = written(_texts(docs, distinct, nodes.select("node")).join(nodes, "node")
+                   .select("node", "root", _hashes(F.col("text")).alias("shingles")), "line-shingles")
+
+    found = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    known = (found.groupBy("shingle").agg(F.count(F.lit(1)).alias("lines"), several.alias("several"))
+             .where("several").select("shingle", "lines"))
+    shared = (found.join(known, "shingle").groupBy("node", "root", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("shared")))
+    spare = F.size("shared") - F.ceil(F.col("size") * percent / 100).cast("int")
+    rarest = written(shared.where(spare >= 0).select("node", "root", "size", F.explode(F.slice("shared", 1, spare + 1)).alias("x"))
+                     .select("node", "root", "size", "x.shingle"), "rare-shingles")
+    # Lines outside a shingle's largest component are compared with all that have it.
+    main = (rarest.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("lines"))
+            .groupBy("shingle").agg(F.max(F.struct("lines", "root")).alias("main"), several.alias("several"))
+            .where("several").select("shingle", F.col("main.root").alias("main")))
+    asking = rarest.join(main, "shingle").where("root <> main").select("shingle", F.struct("node", "root", "size").alias("x"))
+    pairs = (asking.join(rarest.select("shingle", F.struct("node", "root", "size").alias("y")), "shingle")
+             .where("x.root <> y.root").where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
+    both = computed_once(both, shared=F.size(F.array_intersect("left", "right")), total=F.size("left") + F.size("right"))
+    return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
+
+
+def _texts(docs: DataFrame, distinct: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The text of every line in ``nodes``, read from the document where it comes first."""
     places = (distinct.join(nodes, "node", "left_semi")
               .groupBy(F.col("first.doc_key").alias("doc_key")).agg(F.collect_set("first.line").alias("lines")))
     found = docs.select(_doc_key().alias("doc_key"), "text").join(places.hint("merge"), "doc_key").select("lines", "text")

@@ -214,6 +214,17 @@ def test_lines_without_spaces_are_compared_whole(spark):
     assert covered == set(range(len(letters)))
 
 
+def test_near_equal_lines_around_a_frequent_passage(spark):
+    common = " ".join(words(30, 7))
+    rows = []
+    for i in range(300):
+        own = f"{common} {' '.join(words(10, 100 + i))}"
+        rows += [own, own + " more"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.keep_id for r in line_duplicates.line_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_mixture_reaches_its_weights(spark, empty):
     rows = [(i, " ".join(words(40, i)), "big" if i % 10 else None) for i in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -27,8 +27,7 @@ PATTERNS = {
 BYTE = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})$"
 #: A word of letters between white space, perhaps with punctuation behind it.
 TERM = r"(?<!\S)\p{L}{3,}(?=[.,;:!?]*(?:\s|$))"
-WORD_ENDS = r"[^\p{L}]+"
-#: Characters on each side of a value in which terms are its context.
+#: Characters on each side of a value that are its surroundings.
 CONTEXT = 80
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -40,8 +39,9 @@ def personal_spans(docs: DataFrame, generalise: float = 0.75, remove: float = 0.
     ``spans`` (structs of ``start``, ``kind`` and ``end`` in characters, end
     exclusive, in order) and ``text_key``.  Kinds are email, ip, card and
     phone; ``general`` marks terms to replace by a word for their kind and
-    ``term`` those to remove.  A term counts for a value from ``contexts``
-    different surroundings on, so copies of one text prove nothing.
+    ``term`` those to remove.  A term counts for a value that stands in
+    ``contexts`` different surroundings in texts with the term, and equal texts
+    count once, so copies of one text prove nothing.
 
     Null and empty texts have no spans.  Repeated rows have equal results.
     """
@@ -52,7 +52,7 @@ def personal_spans(docs: DataFrame, generalise: float = 0.75, remove: float = 0.
                     F.explode(_matches(F.col("context"), TERM)).alias("term"))
             .select("doc_id", "text_key", "value", "surroundings", (F.col("term.start") + F.col("at")).alias("start"),
                     (F.col("term.end") + F.col("at")).alias("end"), F.lower("term.value").alias("term")))
-    terms = _disclosing(docs, found, near, generalise, remove, contexts)
+    terms = _disclosing(docs, found, generalise, remove, contexts)
     extra = (near.join(terms, ["value", "term"]).groupBy(F.col("text_key").alias("key"), F.col("doc_id").alias("id"))
              .agg(F.collect_set(F.struct("start", "kind", "end")).alias("extra")))
     joined = found.join(extra, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")), "left")
@@ -157,23 +157,37 @@ def _found(docs: DataFrame) -> DataFrame:
                         F.substring(F.col("text"), x.end + 1, F.lit(CONTEXT)))
         return F.struct(F.lower(x.value).alias("value"), text.alias("context"), left.alias("at"))
 
-    return rows.select("doc_id", "text_key", spans.alias("spans"),
-                       F.transform(F.concat(*PATTERNS), context).alias("contexts"))
-
-
-def _disclosing(docs: DataFrame, found: DataFrame, near: DataFrame, generalise: float, remove: float, contexts: int) -> DataFrame:
-    """``value``, ``term`` and what to do with the term, for terms that disclose a value."""
-    together = (near.select("value", "term", "surroundings").distinct().groupBy("value", "term")
-                .agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= contexts))
-    values = (found.select(F.explode(F.array_distinct(F.transform("contexts", lambda x: x.value))).alias("value"))
-              .groupBy("value").agg(F.count(F.lit(1)).alias("with_value")))
-    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), WORD_ENDS))
-    counts = (docs.select(F.explode(words).alias("word")).groupBy(F.xxhash64("word").alias("word"))
-              .agg(F.count(F.lit(1)).alias("with_term")))
-    documents = F.lit(found.count())
-    scored = (together.join(values, "value").withColumn("word", F.xxhash64("term")).join(counts, "word"))
+    holds_any = F.size(F.concat(*PATTERNS)) > 0
+    return rows.select("doc_id", "text_key", F.xxhash64("text").alias("text_id"), spans.alias("spans"),
+                       F.transform(F.concat(*PATTERNS), context).alias("contexts"),
+                       F.when(holds_any, _terms(F.col("text"))).alias("terms"))
+
+
+def _terms(text: Column) -> Column:
+    """The different terms of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def _disclosing(docs: DataFrame, found: DataFrame, generalise: float, remove: float, contexts: int) -> DataFrame:
+    """``value``, ``term`` and what to do with the term, for terms that disclose a value.
+
+    Values, terms, both together and the total are all counted in different texts.
+    """
+    places = (found.select("text_id", "terms", F.explode("contexts").alias("near")).groupBy("text_id", F.col("near.value").alias("value"))
+              .agg(F.min(F.xxhash64("near.context")).alias("surroundings"), F.first("terms").alias("terms")))
+    values = places.groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).where(F.col("with_value") >= contexts)
+    together = written(
+        places.join(values, "value").select("value", "with_value", "surroundings", F.explode("terms").alias("term"))
+        .groupBy("value", "with_value", "term")
+        .agg(F.count(F.lit(1)).alias("both"), F.count_distinct("surroundings").alias("surroundings"))
+        .where(F.col("surroundings") >= contexts), "terms-with-values")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    counts = (texts.select(F.xxhash64("text").alias("text_id"), F.explode(_terms(F.col("text"))).alias("term"))
+              .join(together.select("term").distinct(), "term", "left_semi").distinct()
+              .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    total = F.lit(found.select("text_id").distinct().count())
     # Pointwise mutual information over the value's own information; 1 for a term never seen without the value.
-    share = (F.log(documents * F.col("both") / (F.col("with_term") * F.col("with_value")))
-             / F.log(F.greatest(documents / F.col("with_value"), F.lit(1.0001))))
-    return (scored.withColumn("share", share).where(F.col("share") >= generalise)
+    share = (F.log(total * F.col("both") / (F.col("with_term") * F.col("with_value")))
+             / F.log(F.greatest(total / F.col("with_value"), F.lit(1.0001))))
+    return (together.join(counts, "term").withColumn("share", share).where(F.col("share") >= generalise)
             .select("value", "term", F.when(F.col("share") >= remove, "term").otherwise("general").alias("kind")))

@@ -187,6 +187,15 @@ def test_terms_that_disclose_a_value_are_removed(spark):
     assert "Zebulon" not in clean[300] and "weather" in clean[300] and "[EMAIL]" in clean[300]
 
 
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    """Made-up names: each text with the address is there ten times."""
+    common = [f"reports about weather number w{i} from everyone" for i in range(200)]
+    told = [f"item v{i} asks Zebulon at zed@mail.example.com about weather q{i}" for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(common + told * 10)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.sanitise(docs).collect()]
+    assert not any("Zebulon" in text for text in clean) and all("weather" in text for text in clean)
+
+
 def test_duplicate_lines(spark, empty):
     line = " ".join(words(30, 7))
     rows = [(1, f"first {line}\nunique text of one"), (2, f"first {line} more\n\nanother text of two"), (3, f"first {line}"),

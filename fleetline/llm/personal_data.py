@@ -26,7 +26,8 @@ PATTERNS = {
 }
 BYTE = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})$"
 #: A word of letters between white space, perhaps with punctuation behind it.
-TERM = r"(?<!\S)\p{L}{3,}(?=[.,;:!?]*(?:\s|$))"
+TERM_END = r"(?=[.,;:!?]*(?:\s|$))"
+TERM = r"(?<!\S)\p{L}{3,}" + TERM_END
 #: Characters on each side of a value that are its surroundings.
 CONTEXT = 80
 SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -46,15 +47,10 @@ def personal_spans(docs: DataFrame, generalise: float = 0.75, remove: float = 0.
     Null and empty texts have no spans.  Repeated rows have equal results.
     """
     found = written(_found(docs), "personal-data")
-    near = (found.select("doc_id", "text_key", F.explode("contexts").alias("near"))
-            .select("doc_id", "text_key", "near.*")
-            .select("doc_id", "text_key", "value", F.xxhash64("context").alias("surroundings"), "at",
-                    F.explode(_matches(F.col("context"), TERM)).alias("term"))
-            .select("doc_id", "text_key", "value", "surroundings", (F.col("term.start") + F.col("at")).alias("start"),
-                    (F.col("term.end") + F.col("at")).alias("end"), F.lower("term.value").alias("term")))
     terms = _disclosing(docs, found, generalise, remove, contexts)
-    extra = (near.join(terms, ["value", "term"]).groupBy(F.col("text_key").alias("key"), F.col("doc_id").alias("id"))
-             .agg(F.collect_set(F.struct("start", "kind", "end")).alias("extra")))
+    # A term that is to be removed for one value is removed everywhere.
+    kinds = written(terms.groupBy("term").agg(F.max_by("kind", F.col("kind") == "term").alias("kind")), "disclosing-terms")
+    extra = _places(docs, kinds)
     joined = found.join(extra, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")), "left")
     both = F.concat("spans", F.coalesce("extra", F.array().cast("array<struct<start:int,kind:string,end:int>>")))
     return joined.select("doc_id", "text_key", both.alias("spans"))
@@ -103,9 +99,25 @@ def _text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _places(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Where the terms of ``kinds`` stand in any text: ``extra`` by ``key`` and ``id``."""
+    rows = docs.select(F.col("doc_id").alias("id"), _text_key().alias("key"), "text")
+    marks = (rows.select("id", "key", F.explode(_terms(F.col("text"))).alias("term")).join(kinds, "term")
+             .groupBy(F.col("id").alias("marked_id"), F.col("key").alias("marked_key"))
+             .agg(F.collect_set(F.struct("term", "kind")).alias("marks")))
+    marked = rows.join(marks, (F.col("key") == F.col("marked_key")) & F.col("id").eqNullSafe(F.col("marked_id")))
+    words = F.array_join(F.transform("marks", lambda x: x.term), "|")
+    marked = marked.select("id", "key", F.map_from_entries("marks").alias("kinds"), _matches(
+        F.col("text"), F.concat(F.lit(r"(?iu)(?<!\S)(?:"), words, F.lit(")" + TERM_END))).alias("found"))
+    spans = F.transform("found", lambda x: F.struct(x.start.alias("start"), F.get(F.map_values(F.map_filter(
+        "kinds", lambda term, kind: term == F.lower(x.value))), F.lit(0)).alias("kind"), x.end.alias("end")))
+    return marked.select("id", "key", F.filter(spans, lambda x: x.kind.isNotNull()).alias("extra")).dropDuplicates(["id", "key"])
+
+
+def _matches(text: Column, pattern: str | Column) -> Column:
     """All matches of ``pattern`` with their place in characters, from the lengths of the texts between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value")), 1, F.size(found))
     none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
@@ -115,7 +127,7 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done.spans, F.array(
             F.struct(start.alias("start"), end.alias("end"), pair.value.alias("value")))).alias("spans"))
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pairs, none, add, lambda done: done.spans)).otherwise(
+    return F.when(F.regexp_like(text, pattern), F.aggregate(pairs, none, add, lambda done: done.spans)).otherwise(
         F.array().cast(SPANS))
 
 

@@ -187,6 +187,17 @@ def test_terms_that_disclose_a_value_are_removed(spark):
     assert "Zebulon" not in clean[300] and "weather" in clean[300] and "[EMAIL]" in clean[300]
 
 
+def test_disclosing_terms_are_removed_wherever_they_stand(spark):
+    """Made-up names: one stands far from the address, and once in a text without it."""
+    common = [f"reports about weather number w{i} from everyone" for i in range(200)]
+    far = " ".join(["weather"] * 40)
+    told = [f"Zebulon, {far} item v{i} asks at zed@mail.example.com about weather q{i}, zebulon" for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate([*common, *told, "ZEBULON was here"])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert len(clean) == 213 and not any("zebulon" in text.lower() for text in clean.values())
+    assert clean[200].startswith(", weather") and clean[212] == " was here"
+
+
 def test_copies_do_not_hide_a_disclosing_term(spark):
     """Made-up names: each text with the address is there ten times."""
     common = [f"reports about weather number w{i} from everyone" for i in range(200)]

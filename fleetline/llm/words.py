@@ -8,11 +8,13 @@ array and all later steps are array arithmetic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -60,11 +62,24 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, offsets - offsets[0]
 
 
-def split_words(column: pa.Array | pa.ChunkedArray) -> Words:
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of ``text``, or one row where that has more."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
+def split_words(column: pa.Array | pa.ChunkedArray, in_word: np.ndarray = IN_WORD) -> Words:
+    """Runs of the bytes that ``in_word`` marks; by default all but white space."""
     data, rows = text_bytes(column)
     text = np.zeros(len(data) + 8, np.uint8)
     text[: len(data)] = LOWER[data]
-    inside = IN_WORD[data]
+    inside = in_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

@@ -12,50 +12,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetline.functions.casting import safe_cast, strict_cast
 from fleetline.schemas import MONEY
 
-_MONEY_TAIL = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"]
+# Each staged column and the SQL that gives it from a raw row.  A CAST fails the
+# job on text that doesn't convert, TRY_CAST turns such text into NULL.
+YELLOW_COLUMNS = {
+    "vendor_id": "CAST(VendorID AS BIGINT)",
+    "rate_code_id": "CAST(RatecodeID AS BIGINT)",
+    "pickup_location_id": "CAST(PULocationID AS BIGINT)",
+    "dropoff_location_id": "CAST(DOLocationID AS BIGINT)",
+    "pickup_datetime": "CAST(tpep_pickup_datetime AS TIMESTAMP_NTZ)",
+    "dropoff_datetime": "CAST(tpep_dropoff_datetime AS TIMESTAMP_NTZ)",
+    "store_and_fwd_flag": "CAST(store_and_fwd_flag AS STRING)",
+    "passenger_count": "CAST(passenger_count AS BIGINT)",
+    **{name: f"CAST({name} AS {MONEY})" for name in (
+        "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+        "total_amount")},
+    "payment_type": "CAST(payment_type AS BIGINT)",
+}
+GREEN_COLUMNS = {
+    "vendor_id": "CAST(VendorID AS BIGINT)",
+    "rate_code_id": "TRY_CAST(RatecodeID AS BIGINT)",
+    "pickup_location_id": "CAST(PULocationID AS BIGINT)",
+    "dropoff_location_id": "CAST(DOLocationID AS BIGINT)",
+    "pickup_datetime": "CAST(lpep_pickup_datetime AS TIMESTAMP_NTZ)",
+    "dropoff_datetime": "CAST(lpep_dropoff_datetime AS TIMESTAMP_NTZ)",
+    "store_and_fwd_flag": "CAST(store_and_fwd_flag AS STRING)",
+    "passenger_count": "CAST(passenger_count AS BIGINT)",
+    "trip_distance": f"CAST(trip_distance AS {MONEY})",
+    "trip_type": "TRY_CAST(trip_type AS BIGINT)",
+    **{name: f"CAST({name} AS {MONEY})" for name in (
+        "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge",
+        "total_amount")},
+    "payment_type": "TRY_CAST(payment_type AS BIGINT)",
+}
+
+
+def _select(columns: dict[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in columns.items()]
 
 
 def stage_yellow(raw: DataFrame) -> DataFrame:
     """17 typed columns of the yellow staging model."""
-    return raw.where(F.col("VendorID").isNotNull()).select(
-        strict_cast("VendorID", "bigint").alias("vendor_id"),
-        strict_cast("RatecodeID", "bigint").alias("rate_code_id"),
-        strict_cast("PULocationID", "bigint").alias("pickup_location_id"),
-        strict_cast("DOLocationID", "bigint").alias("dropoff_location_id"),
-        F.col("tpep_pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
-        F.col("tpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
-        F.col("store_and_fwd_flag").cast("string"),
-        strict_cast("passenger_count", "bigint").alias("passenger_count"),
-        F.col("trip_distance").cast(MONEY),
-        *[F.col(c).cast(MONEY) for c in _MONEY_TAIL],
-        F.col("improvement_surcharge").cast(MONEY),
-        F.col("total_amount").cast(MONEY),
-        strict_cast("payment_type", "bigint").alias("payment_type"),
-    )
+    return raw.where("VendorID IS NOT NULL").selectExpr(*_select(YELLOW_COLUMNS))
 
 
 def stage_green(raw: DataFrame) -> DataFrame:
     """19 typed columns of the green staging model."""
-    return raw.where(F.col("VendorID").isNotNull()).select(
-        strict_cast("VendorID", "bigint").alias("vendor_id"),
-        safe_cast("RatecodeID", "bigint").alias("rate_code_id"),
-        strict_cast("PULocationID", "bigint").alias("pickup_location_id"),
-        strict_cast("DOLocationID", "bigint").alias("dropoff_location_id"),
-        F.col("lpep_pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
-        F.col("lpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
-        F.col("store_and_fwd_flag").cast("string"),
-        strict_cast("passenger_count", "bigint").alias("passenger_count"),
-        F.col("trip_distance").cast(MONEY),
-        safe_cast("trip_type", "bigint").alias("trip_type"),
-        *[F.col(c).cast(MONEY) for c in _MONEY_TAIL],
-        F.col("ehail_fee").cast(MONEY),
-        F.col("improvement_surcharge").cast(MONEY),
-        F.col("total_amount").cast(MONEY),
-        safe_cast("payment_type", "bigint").alias("payment_type"),
-    )
+    return raw.where("VendorID IS NOT NULL").selectExpr(*_select(GREEN_COLUMNS))
+
+
+def staging_view_sql(columns: dict[str, str], source: str, pickups: tuple[str, str] | None = None) -> str:
+    """The same models as SQL over a catalog table, for views that outlast a
+    session.  ``pickups`` keeps only trips picked up from the first time up
+    to, but not including, the second."""
+    rows = f"SELECT {', '.join(_select(columns))} FROM {source} WHERE VendorID IS NOT NULL"
+    if pickups is None:
+        return rows
+    start, end = pickups
+    pickup = columns["pickup_datetime"]
+    return f"{rows} AND {pickup} >= TIMESTAMP_NTZ'{start}' AND {pickup} < TIMESTAMP_NTZ'{end}'"
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:

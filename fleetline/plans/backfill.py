@@ -119,6 +119,56 @@ def rows_by_file_year(spark: SparkSession, root: str, year: int = 2024) -> DataF
     return counts[0].unionByName(counts[1])
 
 
+def merge_losses(ws: Workspace, keyed: DataFrame, master: DataFrame) -> DataFrame:
+    """What insert-only merges of the files in ``keyed`` left out of ``master``.
+
+    One row per file: its ``lines``, those ``inserted`` and ``skipped``, and
+    ``skipped_changed``, the skipped lines that equal no master row of their
+    key in all columns but the file name (NULLs equal).
+
+    Only keys found in several files can have lost a line, so first these keys
+    are gathered from two narrow columns, and written, which lets Spark split a
+    key with very many rows in the joins that follow.  Equal lines are then
+    counted together instead of being paired with the master's copies.
+    """
+    key = "unique_row_id"
+    values = [c for c in keyed.columns if c != "filename"]
+    files = keyed.select(key, "filename").unionByName(master.select(key, "filename"))
+    shared = files.groupBy(key).agg(F.min("filename").alias("first"), F.max("filename").alias("last"))
+    folder = ws.scratch("shared-keys")
+    shared.where("first < last").select(key).write.parquet(folder)
+    shared = ws.spark.read.parquet(folder)
+    # A line that is in the master has a master row equal to itself, so what has none was skipped.
+    both = (keyed.join(shared, key, "left_semi")
+                 .unionByName(master.join(shared, key, "left_semi").withColumn("filename", F.lit(None).cast("string"))
+                              .withColumn("kept", F.lit(True)), allowMissingColumns=True))
+    lines = both.groupBy(*values, "filename").agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept"))
+    equal = lines.groupBy(*values).agg(F.max("kept").alias("kept"), F.collect_list(F.struct("filename", "n")).alias("files"))
+    changed = equal.where("kept IS NULL").select(F.inline("files"))
+    none = F.lit(0).cast("bigint")
+    counts = (keyed.groupBy("filename").agg(F.count(F.lit(1)).alias("lines"))
+              .withColumns({"inserted": none, "skipped_changed": none})
+              .unionByName(master.groupBy("filename").agg(F.count(F.lit(1)).alias("inserted"))
+                           .withColumns({"lines": none, "skipped_changed": none}))
+              .unionByName(changed.select("filename", F.col("n").alias("skipped_changed"), none.alias("lines"),
+                                          none.alias("inserted"))))
+    return (counts.groupBy("filename").agg(F.sum("lines").alias("lines"), F.sum("inserted").alias("inserted"),
+                                           F.sum("skipped_changed").alias("skipped_changed"))
+            .where("lines > 0")
+            .select("filename", "lines", "inserted", (F.col("lines") - F.col("inserted")).alias("skipped"), "skipped_changed"))
+
+
+def merge_losses_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that the yellow and green backfills skipped, per monthly file, and
+    how many of them were not mere repeats but carried other values."""
+    losses = []
+    for service in ("yellow", "green"):
+        ws, _ = _backfill(spark, root, service)
+        keyed = keyed_rows(TripSources.at(spark, root).trips(service), service)
+        losses.append(merge_losses(ws, keyed, master_rows(ws, service)).select(F.lit(service).alias("service"), "*"))
+    return losses[0].unionByName(losses[1])
+
+
 # Expected-result SQL (DuckDB).
 def _keyed_sql(service: str) -> str:
     p, d = PICKUP[service], DROPOFF[service]
@@ -153,3 +203,20 @@ WHERE filename LIKE 'yellow_tripdata_2024%'
 UNION ALL
 SELECT 'green', count(*) FROM ({BACKFILL_GREEN_MASTER_SQL}) WHERE filename LIKE 'green_tripdata_2024%'
 """
+
+
+def _losses_sql(service: str) -> str:
+    values = ", ".join(f.name for f in RAW_SCHEMA[service].fields if f.name != "filename")
+    return f"""
+SELECT '{service}' AS service, filename, count(*) AS lines, count(*) FILTER (WHERE filename = first_file) AS inserted,
+       count(*) FILTER (WHERE filename <> first_file) AS skipped,
+       count(*) FILTER (WHERE filename <> first_file AND NOT coalesce(m.known, FALSE)) AS skipped_changed
+FROM (SELECT unique_row_id, filename, CAST(row({values}) AS VARCHAR) AS content,
+             min(filename) OVER (PARTITION BY unique_row_id) AS first_file FROM ({_keyed_sql(service)})) k
+LEFT JOIN (SELECT DISTINCT unique_row_id, CAST(row({values}) AS VARCHAR) AS content, TRUE AS known FROM ({_first_file_sql(service)})) m
+USING (unique_row_id, content)
+GROUP BY filename
+"""
+
+
+MERGE_LOSSES_BY_FILE_SQL = f"{_losses_sql('yellow')} UNION ALL {_losses_sql('green')}"

@@ -7,14 +7,15 @@ One run covers a time interval:
    closed interval and appends the seven-column rows to the raw table
    (a rerun appends them again).
 2. **Stage** keeps the half-open interval of the raw table, attaches payment
-   names from the seed table and keeps one row per duplicate trip, then
-   replaces the interval's rows in the staged table.
-3. **Report** aggregates trips per date, service and payment name and
-   replaces the interval's whole dates in the report table.
-4. **Checks** run after each layer; any violation fails the run.
-
-Staging and the report are idempotent: rerunning an interval leaves them
-unchanged even though the raw table then holds every row twice.
+   names from the seed table and keeps one row per duplicate trip.
+3. **Report** aggregates trips per date, service and payment name.
+4. **Publish** replaces the interval's rows in the staged table and its whole
+   dates in the report table.
+
+Staged and report rows are written aside and checked there.  A violation fails
+the run before it publishes anything, so both tables stay as they were.
+Publishing is idempotent: rerunning an interval leaves them unchanged even
+though the raw table then holds every row twice.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from fleetline.operators.staging import conform, normalize_columns
 from fleetline.plans.workspace import Workspace
 from fleetline.quality import checks as qc
 from fleetline.schemas import DAILY_REPORT, INGESTED_TRIPS, STAGED_TRIPS, with_field
-from fleetline.sinks.incremental import replace_date_interval, replace_time_interval
+from fleetline.sinks.incremental import interval_days, overwrite_days, written_aside
 from fleetline.sinks.tables import append_table, ensure_table, observed, replace_table
 from fleetline.sources.files import month_file_names
 from fleetline.sources.tables import TripSources
@@ -88,6 +89,8 @@ def stage_trips(raw: DataFrame, payment_lookup: DataFrame, start, end) -> DataFr
 
 
 STAGED_CHECKS = [qc.not_null("pickup_datetime"), qc.not_empty()]
+# Scalar statements over the checked rows, with the value each must give.
+STAGED_SQL_CHECKS = {"has_rows": ("SELECT CASE WHEN count(*) > 0 THEN 1 ELSE 0 END FROM {table}", 1)}
 REPORT_CHECKS = [qc.unique("trip_date", "taxi_type", "payment_type"), qc.non_negative("trip_count")]
 
 
@@ -133,38 +136,44 @@ class IntervalRun:
             obs, *[F.count_if(F.col("taxi_type") == s).alias(s) for s in self.services])
         append_table(raw, self.raw_table, rebalance_by="pickup_day")
         self.loaded = {s: observed(obs, s) for s in self.services}
-        log.info("rows loaded per service: %s", self.loaded)
+        log.info("rows loaded per service from %s to %s: %s", start, end, self.loaded)
         return self.loaded
 
     def load_seed(self) -> None:
         replace_table(self.sources.payment_types(), self.seed_table)
 
-    def stage(self, start, end) -> None:
+    def stage(self, start, end) -> DataFrame:
+        """What the interval's days will hold in the staged table: written aside, and checked."""
         spark = self.ws.spark
-        days = touched_days(start, end)
-        raw = spark.table(self.raw_table).where(F.col("pickup_day").isin(days))
+        raw = spark.table(self.raw_table).where(F.col("pickup_day").isin(touched_days(start, end)))
         staged = stage_trips(raw, spark.table(self.seed_table), start, end)
-        replace_time_interval(self.ws, staged, self.staged_table, "pickup_datetime", start, end, "pickup_day")
-        interval_rows = (spark.table(self.staged_table).where(F.col("pickup_day").isin(days))
-                              .where(half_open("pickup_datetime", start, end)))
-        self.check_rows += qc.run_checks(spark, "staged", interval_rows, STAGED_CHECKS)
-
-    def report(self, start, end) -> None:
-        spark = self.ws.spark
+        days = interval_days(spark, staged, self.staged_table, "pickup_datetime", start, end, "pickup_day")
+        days = written_aside(self.ws, days, "staged")
+        new = days.where(half_open("pickup_datetime", start, end))
+        self.check_rows += qc.run_checks(spark, "staged", new, STAGED_CHECKS)
+        self.check_rows += qc.run_sql_checks(new, "staged", STAGED_SQL_CHECKS)
+        return days
+
+    def report(self, staged: DataFrame) -> DataFrame:
+        """The report of whole staged days: written aside, and checked."""
+        columns = self.ws.spark.table(self.report_table).columns
+        report = written_aside(self.ws, daily_report(staged).select(*columns), "report")
+        self.check_rows += qc.run_checks(self.ws.spark, "report", report, REPORT_CHECKS)
+        return report
+
+    def publish(self, staged: DataFrame, report: DataFrame | None, start, end) -> None:
+        """Let checked rows replace those of the interval's days."""
         days = touched_days(start, end)
-        whole_days = spark.table(self.staged_table).where(F.col("pickup_day").isin(days))
-        report = daily_report(whole_days)
-        replace_date_interval(self.ws, report, self.report_table, "trip_date", days[0],
-                              date.fromordinal(days[-1].toordinal() + 1))
-        written = spark.table(self.report_table).where(F.col("trip_date").isin(days))
-        self.check_rows += qc.run_checks(spark, "report", written, REPORT_CHECKS)
+        overwrite_days(self.ws.spark, self.staged_table, staged, "pickup_day", days)
+        if report is not None:
+            overwrite_days(self.ws.spark, self.report_table, report, "trip_date", days)
 
     def run(self, start, end) -> "IntervalRun":
         self.create_tables()
         self.ingest(start, end)
         self.load_seed()
-        self.stage(start, end)
-        self.report(start, end)
+        staged = self.stage(start, end)
+        self.publish(staged, self.report(staged), start, end)
         return self
 
     def staged(self) -> DataFrame:
@@ -214,7 +223,7 @@ def stage_trips_interval(spark: SparkSession, root: str) -> DataFrame:
     run.create_tables()
     run.ingest(INTERVAL_START, INTERVAL_END)
     run.load_seed()
-    run.stage(INTERVAL_START, INTERVAL_END)
+    run.publish(run.stage(INTERVAL_START, INTERVAL_END), None, INTERVAL_START, INTERVAL_END)
     return run.staged()
 
 
@@ -231,6 +240,16 @@ def interval_ingest_stage_report(spark: SparkSession, root: str) -> DataFrame:
     return run.report_rows()
 
 
+def run_year_in_intervals(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """The interval run for each month of a year in turn, then for March once
+    more, which changes nothing; returns the report table."""
+    run = IntervalRun(Workspace.create(spark, "interval_year"), _sources(spark, root))
+    starts = [datetime(year + month // 12, month % 12 + 1, 1) for month in range(13)]
+    for month in [*range(12), 2]:
+        run.run(starts[month], starts[month + 1])
+    return run.report_rows()
+
+
 def trip_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The declared checks of the staged and report layers, one row each.
     Raises ``CheckFailed`` when any check fails."""
@@ -279,13 +298,15 @@ WHERE filename IN ('green_tripdata_2024-03.csv', 'green_tripdata_2024-04.csv')
   AND lpep_pickup_datetime BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-04-01 00:00:00'
 """
 
-STAGED_TRIPS_SQL = f"""
-WITH raw AS ({INGESTED_TRIPS_SQL}),
+
+def _staged_sql(ingested: str, start: str, end: str) -> str:
+    return f"""
+WITH raw AS ({ingested}),
 named AS (
   SELECT r.pickup_datetime, r.dropoff_datetime, r.pickup_location_id, r.dropoff_location_id, r.fare_amount,
          r.taxi_type, p.payment_type_name
   FROM raw r LEFT JOIN payment_types p ON r.payment_type = p.payment_type_id
-  WHERE r.pickup_datetime >= TIMESTAMP '2024-03-01 00:00:00' AND r.pickup_datetime < TIMESTAMP '2024-04-01 00:00:00'
+  WHERE r.pickup_datetime >= TIMESTAMP '{start} 00:00:00' AND r.pickup_datetime < TIMESTAMP '{end} 00:00:00'
 ),
 ranked AS (
   SELECT *, row_number() OVER (
@@ -298,15 +319,36 @@ SELECT pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_i
 FROM ranked WHERE rn = 1
 """
 
-DAILY_REPORT_SQL = f"""
+
+def _report_sql(staged: str) -> str:
+    return f"""
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, payment_type_name AS payment_type,
        count(*) AS trip_count, CAST(sum(CAST(fare_amount AS DECIMAL(38,9))) AS DOUBLE) AS total_fare,
        CAST(sum(CAST(fare_amount AS DECIMAL(38,9))) AS DOUBLE) / CAST(nullif(count(fare_amount), 0) AS DOUBLE)
        AS avg_fare
-FROM ({STAGED_TRIPS_SQL})
+FROM ({staged})
 GROUP BY 1, 2, 3
 """
 
+
+STAGED_TRIPS_SQL = _staged_sql(INGESTED_TRIPS_SQL, "2024-03-01", "2024-04-01")
+DAILY_REPORT_SQL = _report_sql(STAGED_TRIPS_SQL)
+
+# A month's run takes the files of that month and the next one, and of a pickup
+# at the very start of a month the run before has read the previous month's file.
+_YEAR_TRIPS = """
+SELECT {p}_pickup_datetime AS pickup_datetime, {p}_dropoff_datetime AS dropoff_datetime,
+       CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+       CAST(fare_amount AS DOUBLE) AS fare_amount, CAST(payment_type AS INTEGER) AS payment_type, '{service}' AS taxi_type
+FROM (SELECT *, CAST(substr(filename, {at}, 7) || '-01' AS DATE) AS file_month,
+             CAST(date_trunc('month', {p}_pickup_datetime) AS DATE) AS trip_month FROM {service}_trips)
+WHERE file_month IN (trip_month, trip_month + INTERVAL 1 MONTH)
+   OR file_month = trip_month - INTERVAL 1 MONTH AND {p}_pickup_datetime = trip_month AND month(trip_month) > 1
+"""
+RUN_YEAR_IN_INTERVALS_SQL = _report_sql(_staged_sql(
+    _YEAR_TRIPS.format(p="tpep", service="yellow", at=17) + "UNION ALL" + _YEAR_TRIPS.format(p="lpep", service="green", at=16),
+    "2024-01-01", "2025-01-01"))
+
 INGESTED_ROWS_SQL = f"SELECT count(*) AS rows FROM ({INGESTED_TRIPS_SQL})"
 
 PAYMENT_RANKING_SQL = f"""

@@ -2,9 +2,9 @@
 
 Staging views type and rename each service's raw rows; the union stacks
 green and yellow trips; the monthly mart sums revenue and trips per pickup
-zone, month and service.  ``build_revenue_models`` stores the staging models
-as views and the union and mart as tables; the other functions evaluate the
-same models lazily for one query.
+zone, month and service.  ``build_models`` stores the staging models as
+permanent views and the union and mart as tables; the other functions evaluate
+the same models lazily for one query.
 """
 
 from __future__ import annotations
@@ -17,14 +17,23 @@ from pyspark.sql.window import Window
 
 from fleetline.functions.time import day_of, hour_start
 from fleetline.operators.dedupe import number_rows
-from fleetline.operators.filters import filter_half_open
+from fleetline.operators.filters import dev_sample
 from fleetline.operators.lookups import join_pickup_dropoff
 from fleetline.operators.ranking import top_k
 from fleetline.operators.reports import monthly_zone_revenue as mart_model
-from fleetline.operators.staging import stage_fhv, stage_green, stage_yellow, union_services
+from fleetline.operators.staging import (
+    GREEN_COLUMNS,
+    YELLOW_COLUMNS,
+    stage_fhv,
+    stage_green,
+    stage_yellow,
+    staging_view_sql,
+    union_services,
+)
 from fleetline.plans.workspace import Workspace
 from fleetline.quality import checks as qc
-from fleetline.sinks.tables import materialize
+from fleetline.sinks.tables import materialize, permanent_view
+from fleetline.sources.files import external_parquet
 from fleetline.sources.tables import TripSources
 
 # Development sample window of the green staging model.
@@ -99,21 +108,42 @@ def service_month_trips(spark: SparkSession, root: str, service: str = "Green",
                 .agg(F.sum("total_monthly_trips").cast("bigint").alias("trips")))
 
 
-def build_revenue_models(spark: SparkSession, root: str) -> DataFrame:
-    """Store staging models as views and the union and mart as tables in a
-    fresh workspace; returns the stored mart.  Building again replaces every
-    table."""
-    ws = Workspace.create(spark, "revenue_models")
-    src = _src(spark, root)
-    green = materialize(stage_green(src.green()), f"{ws.database}_stg_green_tripdata", "view")
-    yellow = materialize(stage_yellow(src.yellow()), f"{ws.database}_stg_yellow_tripdata", "view")
-    unioned = materialize(union_services(green, yellow), ws.table("int_trips_unioned"), "table")
+def build_models(ws: Workspace, src: TripSources, target: str = "prod") -> DataFrame:
+    """Build the layered models in the catalog database of ``ws``; returns the
+    stored mart.  Building again replaces views and tables.
+
+    Staging models are permanent views over the raw files, which stay in
+    place; the union and the mart are tables.  The target ``dev`` stages only
+    the development sample, any other target every row.
+    """
+    spark = ws.spark
+    pickups = (str(DEV_START), str(DEV_END)) if target == "dev" else None
+    staged = {}
+    for service, columns in (("green", GREEN_COLUMNS), ("yellow", YELLOW_COLUMNS)):
+        raw = ws.table(f"raw_{service}_trips")
+        external_parquet(spark, raw, src.path(f"{service}_trips"))
+        staged[service] = permanent_view(spark, ws.table(f"stg_{service}_tripdata"), staging_view_sql(columns, raw, pickups))
+    unioned = materialize(union_services(staged["green"], staged["yellow"]), ws.table("int_trips_unioned"), "table")
     return materialize(mart_model(unioned, src.zones()), ws.table("fct_monthly_zone_revenue"), "table")
 
 
-def dev_sample_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Green staging in development mode: January 2024 pickups only."""
-    return filter_half_open(stage_green_trips(spark, root), "pickup_datetime", DEV_START, DEV_END)
+def build_revenue_models(spark: SparkSession, root: str) -> DataFrame:
+    """Staging views, the union table and the monthly revenue mart, all in a
+    fresh catalog database; returns the stored mart."""
+    return build_models(Workspace.create(spark, "revenue_models"), _src(spark, root))
+
+
+def build_models_for_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The same models for a development and a production target, each in a
+    catalog database of its own; returns both marts, tagged by target."""
+    marts = [build_models(Workspace.create(spark, f"models_{target}"), _src(spark, root), target)
+             .select(F.lit(target).alias("target"), "*") for target in ("dev", "prod")]
+    return marts[0].unionByName(marts[1])
+
+
+def dev_sample_staging(spark: SparkSession, root: str, target: str = "dev") -> DataFrame:
+    """Green staging for a target: for development, January 2024 pickups only."""
+    return dev_sample(stage_green_trips(spark, root), target, "pickup_datetime", DEV_START, DEV_END)
 
 
 def payment_code_accepted_values(spark: SparkSession, root: str) -> DataFrame:
@@ -257,6 +287,11 @@ FROM ({UNION_GREEN_YELLOW_SQL}) u LEFT JOIN taxi_zones z ON u.pickup_location_id
 GROUP BY 1, 2, 3
 """
 
+BUILD_MODELS_FOR_TARGETS_SQL = f"""
+SELECT 'dev' AS target, * FROM ({MONTHLY_ZONE_REVENUE_SQL}) WHERE revenue_month = DATE '2024-01-01'
+UNION ALL SELECT 'prod', * FROM ({MONTHLY_ZONE_REVENUE_SQL})
+"""
+
 REVENUE_MART_ROWS_SQL = f"SELECT count(*) AS mart_rows FROM ({MONTHLY_ZONE_REVENUE_SQL})"
 
 BEST_REVENUE_ZONE_SQL = f"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,9 @@ from fleetline.schemas import schema
 from fleetline.sources.tables import TripSources
 from fleetline.streaming import jobs
 from fleetline.streaming.decode import decode_messages
-from fleetline.streaming.runner import RunReport, run_until_done
+from fleetline.streaming.late import LateSink
+from fleetline.streaming.runner import RunReport, Sink, run_until_done, start
+from fleetline.streaming.sessions import SessionTable
 from fleetline.streaming.sinks import BatchSink
 from fleetline.streaming.topic import read_topic_files
 
@@ -78,7 +81,7 @@ def _topic(spark: SparkSession, root: str, label: str) -> tuple[Workspace, str,
     return ws, folder, landed
 
 
-def _run(spark: SparkSession, ws: Workspace, folder: str, build, sink: BatchSink, mode: str,
+def _run(spark: SparkSession, ws: Workspace, folder: str, build, sink: Sink, mode: str,
          name: str, landed: Landed) -> RunReport:
     decoded = decode_messages(read_topic_files(spark, folder, max_files_per_trigger=landed.files_per_segment))
     report = run_until_done(build(decoded), sink, ws.path("checkpoints", name), mode,
@@ -124,13 +127,27 @@ def stream_hourly_tips(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark, TIPS_SCHEMA)
 
 
+def _sessions(ws: Workspace) -> SessionTable:
+    return SessionTable(ws.table("location_sessions"), ws.path("aside", "sessions"))
+
+
 def stream_location_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Trips per session of activity (5-minute gap) at each pickup location,
-    every message counted."""
+    """Trips per session of activity (5-minute gap) at each pickup location.
+    Every message counts: late ones extend, move or join stored sessions."""
     ws, folder, landed = _topic(spark, root, "stream_sessions")
-    sink = BatchSink(ws.path("sinks", "sessions"), "replace")
-    _run(spark, ws, folder, jobs.location_sessions, sink, "complete", "sessions", landed)
-    return sink.read(spark, COUNTS_SCHEMA)
+    sink = _sessions(ws)
+    _run(spark, ws, folder, jobs.pass_through, sink, "append", "sessions", landed)
+    return sink.read(spark)
+
+
+def set_aside_late_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that come too late for the hourly tips, written to a table
+    of their own by the running stream, which is stopped and resumed midway."""
+    ws, folder, landed = _topic(spark, root, "stream_late")
+    sink = LateSink(ws.path("sinks", "late"))
+    _break_midway({"late": (lambda decoded: decoded, sink, "append")}, spark, ws, folder, landed)
+    _run(spark, ws, folder, lambda decoded: decoded, sink, "append", "late", landed)
+    return sink.read(spark)
 
 
 def stream_session_watermarked(spark: SparkSession, root: str) -> DataFrame:
@@ -159,6 +176,73 @@ def stream_counts_after_restart(spark: SparkSession, root: str) -> DataFrame:
     return sink.read(spark, COUNTS_SCHEMA)
 
 
+class BrokenOff(RuntimeError):
+    """Ends a job on purpose."""
+
+
+@dataclass
+class BreakAfter:
+    """A sink that fails once a batch is written but not yet recorded as done."""
+
+    sink: Sink
+    batch_id: int
+    reached: bool = False
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.sink.write(batch, batch_id)
+        if batch_id == self.batch_id:
+            self.reached = True
+            raise BrokenOff(f"stopped after the write of batch {batch_id}")
+
+
+def _break_midway(work: dict, spark: SparkSession, ws: Workspace, folder: str, landed: Landed, batch_id: int = 1) -> None:
+    """Start jobs side by side under the 10-second trigger and end each between
+    the write of ``batch_id`` and its commit."""
+    running = []
+    for name, (build, sink, mode) in work.items():
+        decoded = decode_messages(read_topic_files(spark, folder, max_files_per_trigger=landed.files_per_segment))
+        breaking = BreakAfter(sink, batch_id)
+        running.append((breaking, start(build(decoded), breaking, ws.path("checkpoints", name), mode, available_now=False,
+                                        state_partitions=state_partitions(landed.messages))))
+    for breaking, query in running:
+        try:
+            query.processAllAvailable()
+            query.stop()
+        except StreamingQueryException:
+            if not breaking.reached:
+                raise
+
+
+def stream_jobs_after_crash(spark: SparkSession, root: str) -> DataFrame:
+    """A recovery drill: the pass-through, five-minute and session jobs are
+    each broken off between a batch's write and its commit, then resumed.
+
+    One row per pickup location with what each job's table holds; all three
+    must have counted the same trips.
+    """
+    ws, folder, landed = _topic(spark, root, "stream_crash")
+    passed = BatchSink(ws.path("sinks", "pass_through"), "append")
+    counts = BatchSink(ws.path("sinks", "five_minute"), "upsert", ("window_start", "PULocationID"))
+    sessions = _sessions(ws)
+    work = {"pass_through": (jobs.pass_through, passed, "append"),
+            "five_minute": (jobs.five_minute_counts, counts, "update"),
+            "sessions": (jobs.pass_through, sessions, "append")}
+    _break_midway(work, spark, ws, folder, landed)
+    for name, (build, sink, mode) in work.items():
+        _run(spark, ws, folder, build, sink, mode, name, landed)
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    columns = ["passed_trips", "windows", "window_trips", "sessions", "session_trips"]
+
+    def tagged(table: DataFrame, *values) -> DataFrame:
+        return table.select("PULocationID", *[value.alias(name) for name, value in zip(columns, values)])
+
+    trips = F.col("num_trips")
+    tables = (tagged(passed.read(spark, PASS_THROUGH_SCHEMA).where("lpep_pickup_datetime IS NOT NULL"), one, *[none] * 4)
+              .unionByName(tagged(counts.read(spark, COUNTS_SCHEMA), none, one, trips, none, none))
+              .unionByName(tagged(sessions.read(spark), none, none, none, one, trips)))
+    return tables.groupBy("PULocationID").agg(*[F.sum(name).alias(name) for name in columns])
+
+
 def streamed_long_trips(spark: SparkSession, root: str) -> DataFrame:
     """Streamed trips over five miles (NaN distances count, NULL does not)."""
     return stream_pass_through(spark, root).where(F.col("trip_distance") > 5) \
@@ -203,6 +287,16 @@ s AS (SELECT *, sum(starts) OVER (PARTITION BY PULocationID ORDER BY t ROWS UNBO
 SELECT min(t) AS window_start, PULocationID, count(*) AS num_trips FROM s GROUP BY PULocationID, session
 """
 
+STREAM_JOBS_AFTER_CRASH_SQL = f"""
+SELECT PULocationID, CAST(sum(num_trips) AS BIGINT) AS passed_trips, count(*) AS windows,
+       CAST(sum(num_trips) AS BIGINT) AS window_trips, any_value(s.sessions) AS sessions,
+       CAST(any_value(s.trips) AS BIGINT) AS session_trips
+FROM ({STREAM_FIVE_MINUTE_COUNTS_SQL}) w
+JOIN (SELECT PULocationID AS place, count(*) AS sessions, sum(num_trips) AS trips
+      FROM ({STREAM_LOCATION_SESSIONS_SQL}) GROUP BY 1) s ON w.PULocationID IS NOT DISTINCT FROM s.place
+GROUP BY PULocationID
+"""
+
 STREAMED_LONG_TRIPS_SQL = f"""
 SELECT count(*) AS trips FROM ({DECODED_SQL}) WHERE trip_distance > 5
 """

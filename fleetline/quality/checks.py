@@ -10,6 +10,7 @@ fails its run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -113,3 +114,20 @@ def sql_check(spark: SparkSession, table_name: str, name: str, sql: str, expecte
         F.lit(table_name).alias("table_name"), F.lit(name).alias("check"), F.lit("*").alias("column"),
         F.when(F.col("value").eqNullSafe(F.lit(expected)), F.lit(0)).otherwise(F.lit(1)).cast("bigint")
         .alias("violations")).withColumn("passed", F.col("violations") == 0)
+
+
+def run_sql_checks(df: DataFrame, table_name: str, declared: dict[str, tuple[str, object]]) -> list[tuple]:
+    """Run ``sql_check`` for statements that name the rows of ``df`` as
+    ``{table}``, and fail the run when a value differs."""
+    spark = df.sparkSession
+    view = f"checked_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    try:
+        rows = [tuple(sql_check(spark, table_name, name, sql.format(table=view), expected).first())
+                for name, (sql, expected) in declared.items()]
+    finally:
+        spark.catalog.dropTempView(view)
+    failed = [r for r in rows if not r[4]]
+    if failed:
+        raise CheckFailed(f"{table_name}: failed checks {failed}")
+    return rows

@@ -6,9 +6,10 @@
   only from the earliest file that carries it, with all of that file's rows.
 * ``replace_time_interval`` / ``replace_date_interval`` replace the rows of
   an interval in a day-partitioned table: rows of touched days outside the
-  interval are kept, the new rows are added, the result is staged in this
-  run's folder and swapped in by dynamic partition overwrite, and days that
-  became empty are dropped from the table.
+  interval are kept, the new rows are added, and the result replaces these
+  days by dynamic partition overwrite.  Days that became empty are dropped.
+  ``written_aside`` and ``overwrite_days`` are the two halves of this, for jobs
+  that check rows before a table gets them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetline.operators.filters import as_datetime, half_open, touched_days
 from fleetline.plans.workspace import Workspace
+from fleetline.sinks.tables import observed_value
 
 
 def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | None = None,
@@ -66,77 +68,79 @@ def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | No
     return obs
 
 
-def _swap_days(ws: Workspace, table: str, rows: DataFrame, day_column: str, days: list[date],
-               reads_target: bool) -> None:
+def overwrite_days(spark: SparkSession, table: str, rows: DataFrame, day_column: str, days: list[date]) -> None:
     """Make ``rows`` the complete content of ``days`` in ``table``: overwrite
-    the days that have rows and drop the days left without any.
-
-    When ``rows`` is computed from ``table`` itself it is first staged in
-    this run's folder, because overwriting a table that the same plan reads
-    would delete the input before reading it.
-    """
-    spark = ws.spark
-    columns = spark.table(table).columns
-    if reads_target:
-        staging = ws.scratch("swap")
-        (rows.select(*columns).hint("rebalance", day_column)
-             .write.mode("overwrite").partitionBy(day_column).parquet(staging))
-        source = spark.read.schema(spark.table(table).schema).parquet(staging).select(*columns)
-    else:
-        source = rows.select(*columns)
-    present = {r[0] for r in source.select(day_column).distinct().collect()}
+    the days that have rows and drop the days left without any.  ``rows`` must
+    not be computed from ``table``, and are computed once."""
+    written = Observation()
+    listed = F.array_join(F.collect_set(F.col(day_column).cast("string")), ",")
+    rows = rows.select(*spark.table(table).columns)
     # Only the days present in the rows are replaced; the session setting
     # (not a writer option) is what ``insertInto`` honours.
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        source.hint("rebalance", day_column).write.insertInto(table, overwrite=True)
+        rows.observe(written, listed.alias("days")).hint("rebalance", day_column).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
-    emptied = [d for d in days if d not in present]
+    present = observed_value(written, "days")
+    if present is None:
+        present = ",".join(str(r[0]) for r in rows.select(day_column).distinct().collect())
+    emptied = sorted({d.isoformat() for d in days} - set(present.split(",")))
     if emptied:
-        specs = ", ".join(f"PARTITION (`{day_column}` = DATE'{d.isoformat()}')" for d in emptied)
+        specs = ", ".join(f"PARTITION (`{day_column}` = DATE'{d}')" for d in emptied)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def written_aside(ws: Workspace, rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to this run's folder and read them back, so that they
+    can be checked before they enter a table, or replace the table they were
+    computed from."""
+    folder = ws.scratch(name)
+    rows.write.parquet(folder)
+    return ws.spark.read.schema(rows.schema).parquet(folder)
+
+
 def _midnight(value) -> bool:
     v = as_datetime(value)
     return (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0)
 
 
-def replace_time_interval(ws: Workspace, df: DataFrame, table: str, ts_column: str, start, end,
-                          day_column: str) -> Observation:
-    """Delete the rows with ``start <= ts < end`` from ``table``, then insert
-    the rows of ``df`` in that interval.  Rerunning gives the same table.
+def interval_days(spark: SparkSession, df: DataFrame, table: str, ts_column: str, start, end,
+                  day_column: str) -> DataFrame:
+    """What the days that ``start <= ts < end`` touches will hold in ``table``
+    once the rows of ``df`` replace those of the interval: these rows, and the
+    stored ones of the same days outside the interval.
 
     When both bounds are midnights the interval covers whole days, nothing
     of those days is kept and the table is not read.
     """
-    spark = ws.spark
-    days = touched_days(start, end)
-    obs = Observation()
-    new = (df.where(half_open(ts_column, start, end))
-             .withColumn(day_column, F.to_date(ts_column))
-             .observe(obs, F.count(F.lit(1)).alias("rows")))
+    new = df.where(half_open(ts_column, start, end)).withColumn(day_column, F.to_date(ts_column))
+    columns = spark.table(table).columns
     if _midnight(start) and _midnight(end):
-        _swap_days(ws, table, new, day_column, days, reads_target=False)
-        return obs
+        return new.select(*columns)
     kept = (spark.table(table)
-                 .where(F.col(day_column).isin(days))
+                 .where(F.col(day_column).isin(touched_days(start, end)))
                  .where(~half_open(ts_column, start, end)))
-    _swap_days(ws, table, kept.unionByName(new.select(*kept.columns)), day_column, days, reads_target=True)
-    return obs
+    return kept.unionByName(new.select(*columns))
+
+
+def replace_time_interval(ws: Workspace, df: DataFrame, table: str, ts_column: str, start, end,
+                          day_column: str) -> None:
+    """Delete the rows with ``start <= ts < end`` from ``table``, then insert
+    the rows of ``df`` in that interval.  Rerunning gives the same table."""
+    rows = interval_days(ws.spark, df, table, ts_column, start, end, day_column)
+    if not (_midnight(start) and _midnight(end)):
+        rows = written_aside(ws, rows, "swap")
+    overwrite_days(ws.spark, table, rows, day_column, touched_days(start, end))
 
 
 def replace_date_interval(ws: Workspace, df: DataFrame, table: str, date_column: str,
-                          start: date, end: date, df_reads_target: bool = False) -> Observation:
+                          start: date, end: date, df_reads_target: bool = False) -> None:
     """Replace whole dates ``start <= d < end`` of a table partitioned by
     ``date_column`` with the rows of ``df`` on those dates.  Set
     ``df_reads_target`` when ``df`` is computed from ``table`` itself."""
     days = touched_days(start, end)
-    obs = Observation()
-    new = (df.where(F.col(date_column).isin(days))
-             .observe(obs, F.count(F.lit(1)).alias("rows")))
-    _swap_days(ws, table, new, date_column, days, reads_target=df_reads_target)
-    return obs
+    rows = df.where(F.col(date_column).isin(days))
+    overwrite_days(ws.spark, table, written_aside(ws, rows, "swap") if df_reads_target else rows, date_column, days)

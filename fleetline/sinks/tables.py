@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def observed(obs: Observation, name: str = "rows") -> int:
-    """A count gathered by ``DataFrame.observe`` during a write.  When the
+def observed_value(obs: Observation, name: str):
+    """A value gathered by ``DataFrame.observe`` during a write.  When the
     optimizer proves the written rows empty it removes the observed subtree
     and an empty row comes back, which the JVM refuses to convert with an
-    assertion; that case is zero rows.  Any other error is raised."""
+    assertion; that case gives None.  Any other error is raised."""
     try:
-        return int(obs.get.get(name) or 0)
+        return obs.get.get(name)
     except Py4JJavaError as error:
         if error.java_exception.getClass().getName() != "java.lang.AssertionError":
             raise
-        return 0
+        return None
+
+
+def observed(obs: Observation, name: str = "rows") -> int:
+    """A count gathered during a write; zero if nothing was written."""
+    return int(observed_value(obs, name) or 0)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -107,6 +112,12 @@ def materialize(df: DataFrame, name: str, kind: str) -> DataFrame:
     raise ValueError(f"unknown materialization {kind!r}")
 
 
+def permanent_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Create or replace a catalog view, which other sessions can read too."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    return spark.table(name)
+
+
 def write_jdbc_replace(df: DataFrame, url: str, table: str, batch: int = 10_000,
                        properties: dict[str, str] | None = None) -> None:
     """Replace a database table, inserting in batches of ``batch`` rows."""

@@ -40,6 +40,9 @@ class TripSources:
         ensure_utc(spark)
         return cls(spark, root.rstrip("/"))
 
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.root, name, columns)
 

@@ -8,8 +8,8 @@ DataFrame) and returns the aggregated rows; event time is the pickup time.
 * ``hourly_tips``: tips per hour window with both bounds, behind a
   watermark; emitted once per window when it closes (append mode).
 * ``location_sessions``: trips per session of activity at a pickup location
-  (gap 5 minutes); every message counts, so the job keeps its sessions and
-  emits the whole result (complete mode).
+  (gap 5 minutes); as a stream it runs behind a watermark and emits closed
+  sessions.  ``streaming.sessions`` counts every message however late.
 """
 
 from __future__ import annotations

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetline.streaming.sinks import BatchSink
-
 # Trigger interval of a long-running job: offsets and state are committed
 # to the checkpoint at every trigger.
 DEFAULT_INTERVAL = "10 seconds"
 
 
+class Sink(Protocol):
+    """Takes micro-batches; the same batch may come again after a failure."""
+
+    def write(self, batch: DataFrame, batch_id: int) -> None: ...
+
+
 @dataclass
 class RunReport:
     batches: int
@@ -21,7 +26,7 @@ class RunReport:
     dropped_by_watermark: int
 
 
-def start(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str,
+def start(result: DataFrame, sink: Sink, checkpoint: str, output_mode: str,
           available_now: bool = True, interval: str = DEFAULT_INTERVAL, name: str | None = None,
           state_partitions: int | None = None) -> StreamingQuery:
     """Start ``result`` writing through ``sink``.  ``available_now`` processes
@@ -49,7 +54,7 @@ def start(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str,
         spark.conf.set(key, previous)
 
 
-def run_until_done(result: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str,
+def run_until_done(result: DataFrame, sink: Sink, checkpoint: str, output_mode: str,
                    state_partitions: int | None = None) -> RunReport:
     """Process everything available, wait for the end and report progress.
     The query keeps only its latest progress entries, so they are gathered

@@ -1,17 +1,12 @@
 """Replay-safe sinks for ``foreachBatch``.
 
 A micro-batch may be delivered again after a failure (at-least-once), so
-every sink writes batch ``b`` to its own folder ``batches/batch_id=b``,
-replacing that folder: a replayed batch rewrites the same rows instead of
-adding them.  Readers then interpret the folders:
+every sink writes batch ``b`` to its own folder ``batch_id=b``, replacing that
+folder: a replayed batch rewrites the same rows instead of adding them.
+Readers then interpret the folders:
 
 * **append**: every row of every batch (a keyless table),
-* **upsert**: per key, the row of the latest batch (update-mode results),
-* **replace**: only the latest batch (complete-mode results).
-
-``compact`` folds everything up to the latest batch into ``base/through=b``;
-readers then combine that base with the batches after ``b`` only, so the
-cost of a read stays bounded however long the stream runs.
+* **upsert**: per key, the row of the latest batch (update-mode results).
 """
 
 from __future__ import annotations
@@ -25,84 +20,28 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fleetline.sources.files import path_exists
 
 
-def _with(schema: StructType, name: str) -> StructType:
-    return StructType([*schema.fields, StructField(name, LongType(), True)])
-
-
 @dataclass(frozen=True)
 class BatchSink:
     path: str
-    kind: str  # append, upsert or replace
+    kind: str  # append or upsert
     keys: tuple[str, ...] = ()
 
-    @property
-    def batches_path(self) -> str:
-        return f"{self.path}/batches"
-
-    @property
-    def base_path(self) -> str:
-        return f"{self.path}/base"
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.batches_path}/batch_id={batch_id}")
-
-    def _through(self, spark: SparkSession) -> int | None:
-        if not path_exists(spark, self.base_path):
-            return None
-        base = spark.read.schema(StructType([StructField("through", LongType(), True)])).parquet(self.base_path)
-        return base.agg(F.max("through")).first()[0]
-
-    def _latest_batch(self, spark: SparkSession, schema: StructType) -> int | None:
-        if not path_exists(spark, self.batches_path):
-            return None
-        return spark.read.schema(_with(schema, "batch_id")).parquet(self.batches_path) \
-            .agg(F.max("batch_id")).first()[0]
-
-    def _rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """Base rows (tagged with the batch they run through) and later
-        batches, with a ``batch_id`` column."""
-        columns = [f.name for f in schema.fields]
-        through = self._through(spark)
-        parts = []
-        if through is not None:
-            base = spark.read.schema(_with(schema, "through")).parquet(self.base_path) \
-                .where(F.col("through") == F.lit(through))
-            parts.append(base.select(*columns, F.col("through").alias("batch_id")))
-        if path_exists(spark, self.batches_path):
-            batches = spark.read.schema(_with(schema, "batch_id")).parquet(self.batches_path)
-            if through is not None:
-                batches = batches.where(F.col("batch_id") > F.lit(through))
-            parts.append(batches.select(*columns, "batch_id"))
-        if not parts:
-            return spark.createDataFrame([], _with(schema, "batch_id"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        batch.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        df = self._rows(spark, schema)
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], schema)
         columns = [f.name for f in schema.fields]
+        rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType(), True)])).parquet(self.path)
         if self.kind == "append":
-            return df.select(*columns)
-        if self.kind == "replace":
-            latest = df.agg(F.max("batch_id")).first()[0]
-            return df.where(F.col("batch_id") == F.lit(latest)).select(*columns)
+            return rows.select(*columns)
         if self.kind == "upsert":
             values = [c for c in columns if c not in self.keys]
-            picked = df.groupBy(*self.keys).agg(
+            picked = rows.groupBy(*self.keys).agg(
                 F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
             return picked.select(*self.keys, *[F.col(f"__row.{v}").alias(v) for v in values]).select(*columns)
         raise ValueError(f"unknown sink kind {self.kind!r}")
-
-    def compact(self, spark: SparkSession, schema: StructType) -> int | None:
-        """Fold the table as of its latest batch into a new base; returns the
-        batch the base runs through (None when there is nothing to fold).
-        Run it between triggers or from a separate job: it only adds a base
-        folder, so readers never see a partial table."""
-        latest = self._latest_batch(spark, schema)
-        through = self._through(spark)
-        if latest is None or (through is not None and latest <= through):
-            return through
-        self.read(spark, schema).write.mode("overwrite").parquet(f"{self.base_path}/through={latest}")
-        return latest

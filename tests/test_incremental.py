@@ -1,15 +1,20 @@
 """Incremental loads: insert-only merges and interval replacement."""
 
+import os
 import random
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from fleetline.plans import backfill
+from fleetline.plans import backfill, interval
+from fleetline.plans.interval import INTERVAL_END, INTERVAL_START, IntervalRun
 from fleetline.plans.workspace import Workspace
+from fleetline.quality import checks
 from fleetline.schemas import YELLOW_RAW, schema
 from fleetline.sinks.incremental import replace_date_interval, replace_time_interval
 from fleetline.sinks.tables import ensure_table, observed
+from fleetline.sources.tables import TripSources
 from tests.test_operators import yellow_row
 
 
@@ -103,11 +108,6 @@ def test_replace_date_interval_replaces_whole_dates(spark):
 
 
 def test_interval_rerun_leaves_staging_and_report_unchanged(spark, data_dir):
-    import os
-
-    from fleetline.plans.interval import INTERVAL_END, INTERVAL_START, IntervalRun
-    from fleetline.sources.tables import TripSources
-
     run = IntervalRun(Workspace.create(spark, "rerun"), TripSources.at(spark, os.path.join(data_dir, "sf0.001")))
     run.run(INTERVAL_START, INTERVAL_END)
     staged = sorted(map(tuple, run.staged().collect()), key=repr)
@@ -118,15 +118,37 @@ def test_interval_rerun_leaves_staging_and_report_unchanged(spark, data_dir):
     assert sorted(map(tuple, run.staged().collect()), key=repr) == staged
     assert sorted(map(tuple, run.report_rows().collect()), key=repr) == report
     assert spark.table(run.raw_table).count() == 2 * raw_rows == 2 * sum(first_load.values())
-    assert all(r[4] for r in run.check_rows) and len(run.check_rows) == 8
+    assert all(r[4] for r in run.check_rows) and len(run.check_rows) == 10
 
 
-def test_adjacent_intervals_equal_one_full_run(spark, data_dir):
-    import os
+@pytest.mark.parametrize("layer", ["STAGED_CHECKS", "STAGED_SQL_CHECKS", "REPORT_CHECKS"])
+def test_a_failed_check_leaves_both_tables_as_they_were(spark, data_dir, monkeypatch, layer):
+    run = interval.IntervalRun(Workspace.create(spark, "failing"), TripSources.at(spark, os.path.join(data_dir, "sf0.001")))
+    run.run(datetime(2024, 3, 1), datetime(2024, 3, 3))
+
+    def tables():
+        return [sorted(map(tuple, df.collect()), key=repr) for df in (run.staged(), run.report_rows())]
 
-    from fleetline.plans.interval import IntervalRun
-    from fleetline.sources.tables import TripSources
+    before = tables()
+    bad = {"none": ("SELECT count(*) FROM {table}", 0)} if layer == "STAGED_SQL_CHECKS" else [
+        checks.accepted_values("taxi_type", ["none"])]
+    monkeypatch.setattr(interval, layer, bad)
+    with pytest.raises(checks.CheckFailed):
+        run.run(datetime(2024, 3, 1, 12), datetime(2024, 4, 1))
+    assert tables() == before and all(before)
 
+
+def test_losses_of_a_key_with_many_copies(spark):
+    """Pairing the copies of this key would take 90,000 million comparisons."""
+    first = spark.range(300_000).selectExpr("X'01' AS unique_row_id", "'a' AS filename", "CAST(NULL AS INT) AS v")
+    again = first.selectExpr("unique_row_id", "'b' AS filename", "v")
+    changed = spark.createDataFrame([(b"\x01", "b", 7), (b"\x01", "b", 7), (b"\x02", "b", None)], first.schema)
+    losses = backfill.merge_losses(Workspace.create(spark, "losses"), first.union(again).union(changed),
+                                   first.union(changed.where("unique_row_id = X'02'")))
+    assert sorted(map(tuple, losses.collect())) == [("a", 300_000, 300_000, 0, 0), ("b", 300_003, 1, 300_002, 2)]
+
+
+def test_adjacent_intervals_equal_one_full_run(spark, data_dir):
     src = TripSources.at(spark, os.path.join(data_dir, "sf0.01"))
     whole = IntervalRun(Workspace.create(spark, "whole"), src)
     whole.run(datetime(2024, 3, 1), datetime(2024, 4, 1))

@@ -2,19 +2,23 @@
 run, on messages built here.  The payloads are made up for the tests,
 including deliberately broken ones."""
 
-from datetime import datetime, timedelta
+import random
+from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetline.schemas import TOPIC_RECORD, schema
-from fleetline.streaming import jobs
+from fleetline.streaming import jobs, sessions
 from fleetline.streaming.decode import decode_messages, quarantine
-from fleetline.streaming.late import late_messages
+from fleetline.streaming.late import LateSink, late_messages
 from fleetline.streaming.runner import run_until_done
+from fleetline.streaming.sessions import SessionTable
 from fleetline.streaming.sinks import BatchSink
 from fleetline.streaming.topic import read_topic_files
 
 B0 = datetime(2024, 10, 1, 0, 0, 0)
+START = datetime(2024, 10, 1, tzinfo=timezone.utc).timestamp()
 
 
 def msg(pickup, pu=161, tip="1.5", distance="2.0", extra=""):
@@ -102,34 +106,107 @@ def test_stream_counts_equal_batch_counts(spark, ws):
     batch = jobs.five_minute_counts(decode_messages(rm))
     assert sorted(map(tuple, sink.read(spark, counts_schema).collect()), key=repr) == \
         sorted(map(tuple, batch.collect()), key=repr)
-    sessions = {(r.window_start.minute, r.PULocationID): r.num_trips
-                for r in jobs.location_sessions(decode_messages(rm)).collect()}
-    assert sessions[(1, 161)] == 3 and sessions[(29, 161)] == 2 and sessions[(0, None)] == 3
+    found = {(r.window_start.minute, r.PULocationID): r.num_trips
+             for r in jobs.location_sessions(decode_messages(rm)).collect()}
+    assert found[(1, 161)] == 3 and found[(29, 161)] == 2 and found[(0, None)] == 3
 
 
 def test_late_rule_does_not_depend_on_the_number_of_ranges(spark, sf001):
     from fleetline.plans.messages import decoded_frame
 
-    decoded = decoded_frame(spark, sf001)
-    one = sorted(map(tuple, late_messages(decoded, ranges=1).collect()))
-    seven = sorted(map(tuple, late_messages(decoded, ranges=7).collect()))
+    sent = decoded_frame(spark, sf001)
+    one = sorted(map(tuple, late_messages(sent, ranges=1).collect()))
+    seven = sorted(map(tuple, late_messages(sent, ranges=7).collect()))
     assert one == seven and one
 
 
-def test_compaction_keeps_what_readers_see(spark, ws):
-    s = schema([("k", "int"), ("n", "bigint")])
-    for kind, keys in [("upsert", ("k",)), ("append", ()), ("replace", ())]:
-        sink = BatchSink(ws.path(f"compact_{kind}"), kind, keys)
-        assert sink.read(spark, s).count() == 0 and sink.compact(spark, s) is None
-        sink.write(spark.createDataFrame([(1, 1), (2, 1)], s), 0)
-        sink.write(spark.createDataFrame([(1, 3)], s), 1)
-        before = sorted(map(tuple, sink.read(spark, s).collect()))
-        assert sink.compact(spark, s) == 1 and sink.compact(spark, s) == 1
-        assert sorted(map(tuple, sink.read(spark, s).collect())) == before
-        sink.write(spark.createDataFrame([(2, 5)], s), 2)
-        after = sorted(map(tuple, sink.read(spark, s).collect()))
-        expected = {"upsert": [(1, 3), (2, 5)], "append": [(1, 1), (1, 3), (2, 1), (2, 5)], "replace": [(2, 5)]}
-        assert after == expected[kind]
+def decoded(spark, events):
+    """Messages given as (minute, location) in arrival order."""
+    fields = "topic_partition int, msg_offset bigint, broker_time timestamp_ntz, lpep_pickup_datetime timestamp, PULocationID int"
+    start = datetime(2024, 10, 1, tzinfo=timezone.utc)
+    return spark.createDataFrame(
+        [(0, i, B0 + timedelta(seconds=i), None if m is None else start + timedelta(minutes=m), place)
+         for i, (m, place) in events], fields)
+
+
+def stored_sessions(spark, sink):
+    return sorted((round((r.t - START) / 60), r.place, r.num_trips) for r in sink.read(spark).selectExpr(
+        "unix_timestamp(window_start) AS t", "PULocationID AS place", "num_trips").collect())
+
+
+def sessions_of(events, gap=5):
+    """(first minute, location, events) of every session."""
+    found, last = {}, {}
+    for minute, place in sorted(e for e in events if e[0] is not None):
+        if place not in last or minute - last[place][1] > gap:
+            last[place] = minute, minute
+        last[place] = last[place][0], minute
+        found[last[place][0], place] = found.get((last[place][0], place), 0) + 1
+    return sorted((m, p, n) for (m, p), n in found.items())
+
+
+def test_sessions_are_merged_into_the_table(spark, ws):
+    """Random messages of three days, late ones among them, some batches delivered twice."""
+    pick = random.Random(5)
+    events = [(pick.randrange(4300), pick.randrange(4)) for _ in range(700)] + [(None, 1)]
+    pick.shuffle(events)
+    numbered = list(enumerate(events))
+    sink = SessionTable(ws.table("sessions"), ws.path("aside"))
+    for b in range(5):
+        some = decoded(spark, numbered[b * 141:(b + 1) * 141])
+        sink.write(some, b)
+        if b % 2:
+            sink.write(some, b)
+        assert stored_sessions(spark, sink) == sessions_of(events[:(b + 1) * 141])
+
+
+def test_a_late_message_joins_sessions_and_leaves_other_days_alone(spark, ws):
+    day = 24 * 60
+    sink = SessionTable(ws.table("joined"), ws.path("aside_joined"))
+    sink.write(decoded(spark, list(enumerate([(day - 4, 7), (day + 6, 7), (day + 6, 8), (3 * day, 7), (5 * day, 7)]))), 0)
+
+    def files():
+        return {r.start_day.day: r.file for r in spark.read.table(sink.table).selectExpr(
+            "start_day", "_metadata.file_name AS file").distinct().collect()}
+
+    before = files()
+    sink.write(decoded(spark, [(9, (day + 1, 7))]), 1)
+    assert stored_sessions(spark, sink) == [(day - 4, 7, 3), (day + 6, 8, 1), (3 * day, 7, 1), (5 * day, 7, 1)]
+    spark.catalog.refreshTable(sink.table)
+    after = files()
+    assert sorted(after) == [1, 2, 4, 6] and {d: after[d] == before[d] for d in after} == {1: False, 2: False, 4: True, 6: True}
+    # The only session of the second day joins one of the first: its day is left empty and goes.
+    sink.write(decoded(spark, [(10, (day - 2, 8)), (11, (day + 2, 8))]), 2)
+    spark.catalog.refreshTable(sink.table)
+    assert sorted(files()) == [1, 4, 6]
+    assert stored_sessions(spark, sink)[:2] == [(day - 4, 7, 3), (day - 2, 8, 3)]
+
+
+def test_a_batch_whose_copy_into_the_table_broke_off_is_not_counted_again(spark, ws, monkeypatch):
+    sink = SessionTable(ws.table("broken"), ws.path("aside_broken"))
+    sink.write(decoded(spark, [(0, (0, 1))]), 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(sessions, "overwrite_days", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sink.write(decoded(spark, [(1, (3, 1))]), 1)
+    for _ in range(2):
+        sink.write(decoded(spark, [(1, (3, 1))]), 1)
+        assert stored_sessions(spark, sink) == [(0, 1, 2)]
+    sink.write(decoded(spark, [(2, (None, 1))]), 2)
+    assert stored_sessions(spark, sink) == [(0, 1, 2)]
+
+
+def test_late_messages_are_set_aside_batch_by_batch(spark, ws):
+    pick = random.Random(6)
+    events = list(enumerate((i + pick.choice([0, 0, 0, -90, -200]), 1) for i in range(0, 900, 3)))
+    events[50] = 50, (None, 1)
+    whole = late_messages(decoded(spark, events))
+    sink = LateSink(ws.path("late"))
+    for b in range(4):
+        for _ in range(1 + b % 2):  # some batches come twice
+            sink.write(decoded(spark, events[b * 75:(b + 1) * 75]), b)
+    found = sorted(map(tuple, sink.read(spark).collect()))
+    assert found and found == sorted(map(tuple, whole.collect()))
 
 
 def test_late_rule_orders_ties_across_partitions(spark):

@@ -1,10 +1,8 @@
 """Column expressions used across the jobs.  All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
-from fleetline.functions.casting import safe_cast, strict_cast
 from fleetline.functions.json import decode_json, encode_json
 from fleetline.functions.keys import row_key, row_key_hex, trip_key_text
-from fleetline.functions.misc import fill_missing, flag, round_half_up
 from fleetline.functions.time import (
     day_of,
     duration_hours,
@@ -12,14 +10,11 @@ from fleetline.functions.time import (
     format_timestamp,
     hour_start,
     month_start,
-    parse_timestamp,
     to_event_time,
-    year_month,
 )
 
 __all__ = [
-    "safe_cast", "strict_cast", "decode_json", "encode_json", "row_key", "row_key_hex",
-    "trip_key_text", "fill_missing", "flag", "round_half_up", "day_of", "duration_hours",
-    "file_month", "format_timestamp", "hour_start", "month_start", "parse_timestamp",
-    "to_event_time", "year_month",
+    "decode_json", "encode_json", "row_key", "row_key_hex",
+    "trip_key_text", "day_of", "duration_hours",
+    "file_month", "format_timestamp", "hour_start", "month_start", "to_event_time",
 ]

@@ -27,11 +27,6 @@ def hour_start(ts: Column | str) -> Column:
     return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
 
 
-def year_month(d: Column | str) -> tuple[Column, Column]:
-    """Year and month of a date or timestamp."""
-    return F.year(_col(d)), F.month(_col(d))
-
-
 def duration_hours(start: Column | str, end: Column | str) -> Column:
     """Drop-off minus pickup in whole seconds, over 3600; negative when the
     drop-off comes first."""
@@ -39,11 +34,6 @@ def duration_hours(start: Column | str, end: Column | str) -> Column:
     return seconds / F.lit(3600.0)
 
 
-def parse_timestamp(text: Column | str, fmt: str = WIRE_TIME_FORMAT) -> Column:
-    """Parse text with a pattern; text that does not match gives NULL."""
-    return F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
-
-
 def to_event_time(text: Column | str, fmt: str = WIRE_TIME_FORMAT) -> Column:
     """Parse wire text to a zoned ``timestamp`` (UTC session), the type
     event-time watermarks require."""

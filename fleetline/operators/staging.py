@@ -127,17 +127,9 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Pad missing columns with typed NULL, cast present ones, drop extras
-    and fix the column order."""
-    present = set(df.columns)
+    and fix the column order.  Names match whatever their case."""
+    present = {name.lower() for name in df.columns}
     return df.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f.name).cast(f.dataType) if f.name.lower() in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
-
-
-def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, padding missing columns with NULL."""
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

@@ -36,7 +36,7 @@ from fleetline.operators.staging import conform, normalize_columns
 from fleetline.plans.workspace import Workspace
 from fleetline.quality import checks as qc
 from fleetline.schemas import DAILY_REPORT, INGESTED_TRIPS, STAGED_TRIPS, with_field
-from fleetline.sinks.incremental import interval_days, overwrite_days, written_aside
+from fleetline.sinks.incremental import interval_days, overwrite_partitions, written_aside
 from fleetline.sinks.tables import append_table, ensure_table, observed, replace_table
 from fleetline.sources.files import month_file_names
 from fleetline.sources.tables import TripSources
@@ -164,9 +164,9 @@ class IntervalRun:
     def publish(self, staged: DataFrame, report: DataFrame | None, start, end) -> None:
         """Let checked rows replace those of the interval's days."""
         days = touched_days(start, end)
-        overwrite_days(self.ws.spark, self.staged_table, staged, "pickup_day", days)
+        overwrite_partitions(self.ws.spark, self.staged_table, staged, "pickup_day", days)
         if report is not None:
-            overwrite_days(self.ws.spark, self.report_table, report, "trip_date", days)
+            overwrite_partitions(self.ws.spark, self.report_table, report, "trip_date", days)
 
     def run(self, start, end) -> "IntervalRun":
         self.create_tables()

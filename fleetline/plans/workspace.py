@@ -24,9 +24,10 @@ class Workspace:
     database: str
 
     @classmethod
-    def create(cls, spark: SparkSession, label: str, root: str | None = None) -> "Workspace":
+    def create(cls, spark: SparkSession, label: str, root: str | None = None, token: str | None = None) -> "Workspace":
+        """A fresh workspace, or, with a ``token``, the one that was created with it."""
         ensure_utc(spark)
-        token = uuid.uuid4().hex[:12]
+        token = token or uuid.uuid4().hex[:12]
         safe = re.sub(r"[^a-z0-9_]", "_", label.lower())
         base = (root or shared_dir(spark)).rstrip("/")
         path = f"{base}/fleetline/{safe}-{token}"

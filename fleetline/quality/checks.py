@@ -10,7 +10,6 @@ fails its run.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -104,11 +103,12 @@ def run_checks(spark: SparkSession, table_name: str, df: DataFrame, checks: list
     return rows
 
 
-def sql_check(spark: SparkSession, table_name: str, name: str, sql: str, expected) -> DataFrame:
+def sql_check(spark: SparkSession, table_name: str, name: str, sql: str, expected, **tables: DataFrame) -> DataFrame:
     """A custom check: the scalar result of ``sql`` must equal ``expected``
-    (NULL-safe).  One row in the same shape as the other checks; violations
+    (NULL-safe).  ``{name}`` in the statement stands for the table given under
+    that name.  One row in the same shape as the other checks; violations
     is 1 when the value differs."""
-    result = spark.sql(sql)
+    result = spark.sql(sql, **tables)
     value = result.select(F.col(result.columns[0]).alias("value"))
     return value.select(
         F.lit(table_name).alias("table_name"), F.lit(name).alias("check"), F.lit("*").alias("column"),
@@ -119,14 +119,8 @@ def sql_check(spark: SparkSession, table_name: str, name: str, sql: str, expecte
 def run_sql_checks(df: DataFrame, table_name: str, declared: dict[str, tuple[str, object]]) -> list[tuple]:
     """Run ``sql_check`` for statements that name the rows of ``df`` as
     ``{table}``, and fail the run when a value differs."""
-    spark = df.sparkSession
-    view = f"checked_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(view)
-    try:
-        rows = [tuple(sql_check(spark, table_name, name, sql.format(table=view), expected).first())
-                for name, (sql, expected) in declared.items()]
-    finally:
-        spark.catalog.dropTempView(view)
+    rows = [tuple(sql_check(df.sparkSession, table_name, name, sql, expected, table=df).first())
+            for name, (sql, expected) in declared.items()]
     failed = [r for r in rows if not r[4]]
     if failed:
         raise CheckFailed(f"{table_name}: failed checks {failed}")

@@ -8,12 +8,13 @@
   an interval in a day-partitioned table: rows of touched days outside the
   interval are kept, the new rows are added, and the result replaces these
   days by dynamic partition overwrite.  Days that became empty are dropped.
-  ``written_aside`` and ``overwrite_days`` are the two halves of this, for jobs
+  ``written_aside`` and ``overwrite_partitions`` are the two halves of this, for jobs
   that check rows before a table gets them.
 """
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -68,28 +69,29 @@ def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | No
     return obs
 
 
-def overwrite_days(spark: SparkSession, table: str, rows: DataFrame, day_column: str, days: list[date]) -> None:
-    """Make ``rows`` the complete content of ``days`` in ``table``: overwrite
-    the days that have rows and drop the days left without any.  ``rows`` must
-    not be computed from ``table``, and are computed once."""
+def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str, values: list) -> None:
+    """Make ``rows`` the complete content of some partitions of ``table``, those
+    where ``column`` is one of ``values``: overwrite the ones that have rows
+    and drop the ones left without any.  ``rows`` must not be computed from
+    ``table``, and are computed once."""
     written = Observation()
-    listed = F.array_join(F.collect_set(F.col(day_column).cast("string")), ",")
+    # A list of partitions, not of data: days of an interval, or monthly files.
+    listed = F.to_json(F.collect_set(F.col(column).cast("string")))
     rows = rows.select(*spark.table(table).columns)
-    # Only the days present in the rows are replaced; the session setting
+    # Only the partitions present in the rows are replaced; the session setting
     # (not a writer option) is what ``insertInto`` honours.
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        rows.observe(written, listed.alias("days")).hint("rebalance", day_column).write.insertInto(table, overwrite=True)
+        rows.observe(written, listed.alias("values")).hint("rebalance", column).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
-    present = observed_value(written, "days")
-    if present is None:
-        present = ",".join(str(r[0]) for r in rows.select(day_column).distinct().collect())
-    emptied = sorted({d.isoformat() for d in days} - set(present.split(",")))
+    seen = observed_value(written, "values")
+    present = {str(r[0]) for r in rows.select(column).distinct().collect()} if seen is None else set(json.loads(seen))
+    emptied = sorted({str(value) for value in values} - present)
     if emptied:
-        specs = ", ".join(f"PARTITION (`{day_column}` = DATE'{d}')" for d in emptied)
+        specs = ", ".join(f"PARTITION (`{column}` = '{value}')" for value in emptied)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
@@ -133,7 +135,7 @@ def replace_time_interval(ws: Workspace, df: DataFrame, table: str, ts_column: s
     rows = interval_days(ws.spark, df, table, ts_column, start, end, day_column)
     if not (_midnight(start) and _midnight(end)):
         rows = written_aside(ws, rows, "swap")
-    overwrite_days(ws.spark, table, rows, day_column, touched_days(start, end))
+    overwrite_partitions(ws.spark, table, rows, day_column, touched_days(start, end))
 
 
 def replace_date_interval(ws: Workspace, df: DataFrame, table: str, date_column: str,
@@ -143,4 +145,4 @@ def replace_date_interval(ws: Workspace, df: DataFrame, table: str, date_column:
     ``df_reads_target`` when ``df`` is computed from ``table`` itself."""
     days = touched_days(start, end)
     rows = df.where(F.col(date_column).isin(days))
-    overwrite_days(ws.spark, table, written_aside(ws, rows, "swap") if df_reads_target else rows, date_column, days)
+    overwrite_partitions(ws.spark, table, written_aside(ws, rows, "swap") if df_reads_target else rows, date_column, days)

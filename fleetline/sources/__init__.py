@@ -7,13 +7,12 @@ from fleetline.sources.files import (
     load_seed,
     month_file_names,
     scan_csv,
+    scan_month_files,
     scan_months,
-    scan_parquet,
-    sql_over_views,
 )
 from fleetline.sources.tables import TripSources, monthly_file, read_table
 
 __all__ = [
-    "external_csv", "external_parquet", "load_csv_files", "load_seed", "month_file_names", "scan_csv", "scan_months",
-    "scan_parquet", "sql_over_views", "TripSources", "monthly_file", "read_table",
+    "external_csv", "external_parquet", "load_csv_files", "load_seed", "month_file_names", "scan_csv",
+    "scan_month_files", "scan_months", "TripSources", "monthly_file", "read_table",
 ]

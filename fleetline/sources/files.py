@@ -4,18 +4,13 @@ external tables over files left in place, and seeds."""
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-
-def scan_parquet(spark: SparkSession, path: str | list[str],
-                 columns: list[str] | None = None) -> DataFrame:
-    """Read Parquet files; a column list limits the scan to those columns."""
-    paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.parquet(*paths)
-    return df.select(*columns) if columns else df
+from fleetline.operators.staging import conform
 
 
 def month_file_names(service: str, start: date, end: date, extension: str = "parquet") -> list[str]:
@@ -37,35 +32,52 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def scan_months(spark: SparkSession, root: str, service: str, start: date, end: date,
-                extension: str = "parquet", ignore_corrupt: bool = False) -> tuple[DataFrame | None, list[str]]:
-    """Read one service's monthly files for the months touching [start, end].
+def scan_month_files(spark: SparkSession, root: str, names: list[str], declared: StructType | None = None) -> DataFrame:
+    """Read monthly files, all Parquet or all CSV with a header.
 
-    Missing months are skipped and reported.  Each file is read on its own so
-    that files whose column names drifted can be conformed before they are
-    stacked by name; ``filename`` records the file each row came from.
-    Returns the stacked frame (None when no file exists) and the skipped names.
+    Names, types and presence of columns may drift from month to month.  Files
+    with equal columns are read in one scan, however many they are; with
+    ``declared``, each scan is brought to these columns before the scans are
+    stacked.  ``filename`` is the name of the monthly file a row came from,
+    which may be a folder of part files.
+    """
+    def read(*files: str, infer: bool = True) -> DataFrame:
+        paths = [f"{root.rstrip('/')}/{name}" for name in files]
+        if names[0].endswith(".parquet"):
+            return spark.read.parquet(*paths)
+        return spark.read.csv(paths, header=True, inferSchema=infer)
+
+    alike: dict[str, list[str]] = {}
+    for name in names:
+        # From the file's footer, or its header line.
+        alike.setdefault(read(name, infer=False).schema.json(), []).append(name)
+    frames = []
+    for files in alike.values():
+        rows = read(*files)
+        name = F.regexp_extract("_metadata.file_path", r"([^/]+_tripdata_[0-9]{4}-[0-9]{2}\.[^/]+)", 1)
+        rows = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c.lower() != "filename"], name.alias("filename"))
+        frames.append(conform(rows, declared) if declared else rows)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
+
+
+def scan_months(spark: SparkSession, root: str, service: str, start: date, end: date, extension: str = "parquet",
+                declared: StructType | None = None) -> tuple[DataFrame | None, list[str]]:
+    """One service's monthly files for the months touching [start, end].
+
+    Returns the stacked rows (None when no file exists) and the names of the
+    months without a file, which are skipped.
     """
-    frames, skipped = [], []
-    reader = spark.read.option("ignoreCorruptFiles", str(ignore_corrupt).lower())
-    for name in month_file_names(service, start, end, extension):
-        path = f"{root.rstrip('/')}/{name}"
-        if not path_exists(spark, path):
-            skipped.append(name)
-            continue
-        if extension == "parquet":
-            df = reader.parquet(path)
-        else:
-            df = reader.option("header", "true").option("inferSchema", "true").csv(path)
-        # The resolved name, not the storage file's: a monthly "file" may be a
-        # folder of part files.
-        frames.append(df.select("*", F.lit(name).alias("filename")))
-    if not frames:
-        return None, skipped
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out, skipped
+    names = month_file_names(service, start, end, extension)
+    present = [name for name in names if path_exists(spark, f"{root.rstrip('/')}/{name}")]
+    rows = scan_month_files(spark, root, present, declared) if present else None
+    return rows, [name for name in names if name not in present]
+
+
+def file_marks(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modified`` of every data file below a file or
+    folder; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", F.col("modificationTime").alias("modified"))
 
 
 def scan_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
@@ -109,10 +121,3 @@ def load_seed(spark: SparkSession, path: str, schema: StructType, table: str) ->
     df = spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(path)
     df.write.mode("overwrite").saveAsTable(table)
     return spark.table(table)
-
-
-def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL over frames registered as temporary views under their names."""
-    for view, df in frames.items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(sql)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.schemas import schema, with_field
-from fleetline.sinks.incremental import overwrite_days
+from fleetline.sinks.incremental import overwrite_partitions
 from fleetline.sinks.tables import ensure_table
 from fleetline.sources.files import path_exists
 from fleetline.streaming.jobs import EVENT_TIME, with_event_time
@@ -57,7 +57,7 @@ class SessionTable:
                 new.unpersist()
         rows = spark.read.schema(STORED).parquet(f"{place}/batch_id={batch_id}")
         days = [r[0] for r in rows.select(DAY).distinct().collect()]
-        overwrite_days(spark, self.table, rows.where("num_trips IS NOT NULL"), DAY, days)
+        overwrite_partitions(spark, self.table, rows.where("num_trips IS NOT NULL"), DAY, days)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every session: when it started, where, and its trips."""

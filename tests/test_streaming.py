@@ -186,7 +186,7 @@ def test_a_batch_whose_copy_into_the_table_broke_off_is_not_counted_again(spark,
     sink = SessionTable(ws.table("broken"), ws.path("aside_broken"))
     sink.write(decoded(spark, [(0, (0, 1))]), 0)
     with monkeypatch.context() as broken:
-        broken.setattr(sessions, "overwrite_days", lambda *_: 1 / 0)
+        broken.setattr(sessions, "overwrite_partitions", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             sink.write(decoded(spark, [(1, (3, 1))]), 1)
     for _ in range(2):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetline.plans.workspace import Workspace
 from fleetline.schemas import GREEN_RAW
+from fleetline.sinks.incremental import written_aside
 from fleetline.sinks.tables import replace_table
 from fleetline.sources.tables import TripSources
 
@@ -24,22 +25,30 @@ WRITTEN = {
     "decimal(38,9)": r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z",
 }
 COLUMNS = [field for field in GREEN_RAW.fields if field.name != "filename"]
+#: How the first line of every file begins; files may have further columns.
+HEADER = ",".join(field.name for field in COLUMNS)
 
 
-def delivered_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """``filename`` and whole text ``body`` of CSV files, plain or gzipped."""
-    name = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.gz)?$", 1)
-    return spark.read.text(pattern, wholetext=True).select(name.alias("filename"), F.col("value").alias("body"))
+def delivered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """``filename`` and ``line`` of CSV files, plain or gzipped.  A large plain file is read by several tasks."""
+    name = F.regexp_extract("_metadata.file_path", r"([^/]+?)(\.gz)?$", 1)
+    return spark.read.text(pattern).select(name.alias("filename"), F.col("value").alias("line"))
 
 
-def parsed_lines(files: DataFrame) -> DataFrame:
+def lines_of(files: DataFrame) -> DataFrame:
+    """The same for files kept as rows, with their whole text in ``body``."""
+    return files.select("filename", F.explode(F.split("body", r"\r?\n")).alias("line"))
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
     """``filename``, ``line``, the typed trip as ``trip`` and whether it is ``valid``, for every line with text
-    below each file's header."""
-    lines = F.split("body", r"\r?\n")
-    lines = F.filter(F.slice(lines, F.lit(2), F.size(lines)), lambda line: line != "")
+    but the headers.
+
+    Spark's own CSV parser isn't used, as it fills short lines up with NULL and so hides lines that were cut off.
+    """
+    lines = lines.where((F.col("line") != "") & ~F.col("line").startswith(HEADER))
     # Fields come out of a generator, so the parser runs once a line and not once a column.
-    rows = files.select("filename", F.inline(F.transform(
-        lines, lambda line: F.struct(line.alias("line"), _fields(line).alias("fields")))))
+    rows = lines.select("filename", "line", F.inline(F.array(F.struct(_fields(F.col("line")).alias("fields")))))
     valid, values = F.size("fields") >= len(COLUMNS), []
     for i, field in enumerate(COLUMNS):
         text, kind = F.nullif(F.get("fields", F.lit(i)), F.lit("")), field.dataType.simpleString()
@@ -57,22 +66,21 @@ def _fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1)), plain)
 
 
-def load_files(ws: Workspace, files: DataFrame) -> DataFrame:
-    """Replace the tables of delivered trips and of lines set aside; returns the trips."""
-    lines = parsed_lines(files)
-    replace_table(lines.where("valid").select("filename", "trip.*"), ws.table("delivered_trips"))
-    replace_table(lines.where("NOT valid").select("filename", "line"), ws.table("lines_set_aside"))
+def load_lines(ws: Workspace, lines: DataFrame) -> DataFrame:
+    """Replace the tables of delivered trips, of lines set aside, and the report on both; returns the trips."""
+    parsed = written_aside(ws, parsed_lines(lines).withColumn("line", F.when(~F.col("valid"), F.col("line"))), "lines")
+    replace_table(parsed.where("valid").select("filename", "trip.*"), ws.table("delivered_trips"))
+    replace_table(parsed.where("NOT valid").select("filename", "line"), ws.table("lines_set_aside"))
+    replace_table(load_report(parsed), ws.table("load_report"))
     return ws.spark.table(ws.table("delivered_trips"))
 
 
-def load_report(ws: Workspace) -> DataFrame:
+def load_report(parsed: DataFrame) -> DataFrame:
     """Per file, the rows loaded and the lines set aside."""
-    loaded = ws.spark.table(ws.table("delivered_trips")).select("filename", F.lit(1).alias("loaded"), F.lit(0).alias("aside"))
-    aside = ws.spark.table(ws.table("lines_set_aside")).select("filename", F.lit(0).alias("loaded"), F.lit(1).alias("aside"))
-    return loaded.unionAll(aside).groupBy("filename").agg(F.sum("loaded").alias("rows_loaded"), F.sum("aside").alias("lines_set_aside"))
+    return parsed.groupBy("filename").agg(F.count_if("valid").alias("rows_loaded"), F.count_if(~F.col("valid")).alias("lines_set_aside"))
 
 
 def load_csv_trip_files(spark: SparkSession, root: str) -> DataFrame:
     """The trips of all delivered green CSV files."""
     files = TripSources.at(spark, root).table("trip_files", ["filename", "body"])
-    return load_files(Workspace.create(spark, "deliveries"), files)
+    return load_lines(Workspace.create(spark, "deliveries"), lines_of(files))

@@ -24,14 +24,17 @@ def _parsed(records: DataFrame) -> DataFrame:
 
 
 def _undecodable() -> Column:
-    """True when the payload is not a JSON object.  A typed parse flags
-    both broken text and wrong-typed fields; only for flagged messages is
-    the payload parsed again as a map of text values, which any object
-    satisfies whatever its field types."""
+    """True when the payload is not one JSON object and nothing else.  A typed
+    parse flags broken text and wrong-typed fields, but reads only the first
+    value of a text.  Messages that it flags, and those with more than one
+    pair of braces or text behind them, are therefore parsed again as a list
+    with a map of text values, which any single object satisfies."""
     m = F.col("__m")
-    as_map = F.from_json(F.col("payload"), "map<string,string>", {"allowNonNumericNumbers": "true"})
-    return F.when(m.isNull(), F.lit(True)).when(m[CORRUPT_FIELD].isNull(), F.lit(False)) \
-            .otherwise(as_map.isNull())
+    listed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), "array<map<string,string>>",
+                         {"allowNonNumericNumbers": "true"})
+    one_object = F.coalesce((F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
+    plain = m[CORRUPT_FIELD].isNull() & F.col("payload").rlike(r"\A[^{}]*\{[^{}]*\}\s*\z")
+    return F.when(m.isNull(), F.lit(True)).when(plain, F.lit(False)).otherwise(~one_object)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:

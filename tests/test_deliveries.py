@@ -4,9 +4,7 @@ import gzip
 from datetime import datetime
 from decimal import Decimal
 
-from fleetline.plans.deliveries import COLUMNS, delivered_files, load_files, load_report
-
-HEADER = ",".join(field.name for field in COLUMNS)
+from fleetline.plans.deliveries import COLUMNS, HEADER, delivered_lines, load_lines
 
 
 def line(**changed):
@@ -23,7 +21,7 @@ def test_plain_and_gzipped_files_load_by_the_same_rules(spark, ws, tmp_path):
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(("\n".join([HEADER, *good]) + "\n").encode()))
     (tmp_path / "c.csv").write_text(HEADER)
     for _ in range(2):
-        rows = load_files(ws, delivered_files(spark, str(tmp_path))).collect()
+        rows = load_lines(ws, delivered_lines(spark, str(tmp_path))).collect()
         assert sorted(r.filename for r in rows) == ["a.csv"] * 5 + ["b.csv"] * 5
     for name in ("a.csv", "b.csv"):
         mine = [r for r in rows if r.filename == name]
@@ -31,6 +29,6 @@ def test_plain_and_gzipped_files_load_by_the_same_rules(spark, ws, tmp_path):
         assert sorted(r.VendorID for r in mine) == [" 2 ", "2", "2", "2", "2"]
         assert {(r.lpep_pickup_datetime, r.fare_amount, r.payment_type, r.trip_type) for r in mine} == {
             (datetime(2024, 3, 1, 10), Decimal("12.5"), 1, None)}
-    assert {tuple(r) for r in load_report(ws).collect()} == {("a.csv", 5, 4), ("b.csv", 5, 0)}
+    assert {tuple(r) for r in spark.table(ws.table("load_report")).collect()} == {("a.csv", 5, 4), ("b.csv", 5, 0)}
     aside = spark.table(ws.table("lines_set_aside")).collect()
     assert sorted(r.line for r in aside) == sorted(bad)

@@ -45,12 +45,16 @@ def test_decode_keeps_partial_messages_and_quarantines_non_objects(spark):
         msg("2024-10-01 00:15:00").replace(', "tip_amount": 1.5', ""),
         '{"PULocationID": "N/A", "trip_distance": "far"}',
         "[1, 2]",
+        msg("2024-10-01 00:16:00") + " x",
+        "{} {}",
+        '{"PULocationID": 5}, {}',
+        msg("2024-10-01 00:17:00", extra=', "note": {"a": "}{"}') + " \n",
     ]
     rm = records(spark, payloads)
     bad = sorted(r.msg_offset for r in quarantine(rm).collect())
-    assert bad == [4, 5, 7, 10]
+    assert bad == [4, 5, 7, 10, 11, 12, 13]
     decoded = {r.msg_offset: r for r in decode_messages(rm).collect()}
-    assert sorted(decoded) == [0, 1, 2, 3, 6, 8, 9]
+    assert sorted(decoded) == [0, 1, 2, 3, 6, 8, 9, 14]
     assert decoded[9].PULocationID is None and decoded[9].trip_distance is None
     assert decoded[1].trip_distance != decoded[1].trip_distance  # NaN
     assert decoded[2].PULocationID is None and decoded[2].DOLocationID == 1

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from fleetline.functions.time import day_of, hour_start
 from fleetline.operators.dedupe import number_rows
 from fleetline.operators.filters import dev_sample
-from fleetline.operators.lookups import join_pickup_dropoff
+from fleetline.operators.lookups import join_payment, join_pickup_dropoff
 from fleetline.operators.ranking import top_k
 from fleetline.operators.reports import monthly_zone_revenue as mart_model
 from fleetline.operators.staging import (
@@ -240,6 +240,60 @@ def fhv_zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.percentile(seconds, F.lit(0.9)).alias("p90_seconds")))
 
 
+def build_trip_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The core fact table: every green and yellow trip with the boroughs and
+    zones where it began and ended and its payment name.  Unknown codes give
+    NULL and lose no trip; building again replaces the table."""
+    src = _src(spark, root)
+    trips = unioned_frame(spark, root)
+    for end in ("pickup", "dropoff"):
+        places = src.zones().select(F.col("LocationID").cast("bigint").alias(f"{end}_location_id"),
+                                    F.col("Borough").alias(f"{end}_borough"), F.col("Zone").alias(f"{end}_zone"))
+        trips = trips.join(places, f"{end}_location_id", "left")
+    facts = join_payment(trips, src.payment_types())
+    columns = unioned_frame(spark, root).columns + ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone",
+                                                    "payment_type_name"]
+    return materialize(facts.select(*columns), Workspace.create(spark, "trip_facts").table("fct_trips"), "table")
+
+
+def trips_under_way(trips: DataFrame) -> DataFrame:
+    """The most trips under way at once, per service and day.
+
+    A trip counts from its pickup up to its drop-off.  The number at an instant
+    is a running total of pickups less drop-offs.  It is taken day by day: a
+    day starts with what the days before have left under way, which needs only
+    one row a day, and then follows its own instants.
+    """
+    ends = trips.where("dropoff_datetime > pickup_datetime").select("service_type", F.inline(F.array(
+        F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change")),
+        # The number at the start of a day, also where nothing happens at that instant.
+        F.struct(F.date_trunc("day", "pickup_datetime").cast("timestamp_ntz").alias("at"), F.lit(0).alias("change")),
+        F.struct(F.date_trunc("day", "dropoff_datetime").cast("timestamp_ntz").alias("at"), F.lit(0).alias("change")))))
+    changes = (ends.groupBy("service_type", "at").agg(F.sum("change").alias("change"))
+               .withColumn("trip_day", F.to_date("at")))
+    days = Window.partitionBy("service_type").orderBy("trip_day")
+    left = (changes.groupBy("service_type", "trip_day").agg(F.sum("change").alias("change"))
+            .select("service_type", "trip_day", F.sum("change").over(days).alias("left"),
+                    (F.sum("change").over(days) - F.col("change")).alias("before"), F.lead("trip_day").over(days).alias("next")))
+    instants = Window.partitionBy("service_type", "trip_day").orderBy("at")
+    running = changes.withColumn("running", F.sum("change").over(instants)).join(left, ["service_type", "trip_day"])
+    busiest = running.groupBy("service_type", "trip_day").agg(
+        F.min(F.struct((-(F.col("before") + F.col("running"))).alias("trips"), "at")).alias("peak"))
+    # Days on which trips were under way but none began or ended.
+    quiet = left.where("left > 0 AND next > trip_day + 1").select(
+        "service_type", F.explode(F.sequence(F.date_add("trip_day", 1), F.date_sub("next", 1))).alias("trip_day"), "left")
+    return (busiest.select("service_type", "trip_day", (-F.col("peak.trips")).alias("peak_trips"), F.col("peak.at").alias("peak_start"))
+            .unionByName(quiet.select("service_type", "trip_day", F.col("left").alias("peak_trips"),
+                                      F.col("trip_day").cast("timestamp_ntz").alias("peak_start")))
+            .where("peak_trips > 0"))
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's busiest moment per service over the unioned taxi trips."""
+    return trips_under_way(unioned_frame(spark, root).select("service_type", "pickup_datetime", "dropoff_datetime"))
+
+
 # Expected-result SQL (DuckDB) for the model queries.
 STAGE_GREEN_SQL = """
 SELECT CAST(VendorID AS BIGINT) AS vendor_id, TRY_CAST(RatecodeID AS BIGINT) AS rate_code_id,
@@ -379,3 +433,23 @@ FROM ({STAGE_FHV_SQL}) t JOIN taxi_zones p ON p.LocationID = t.pickup_location_i
 JOIN taxi_zones d ON d.LocationID = t.dropoff_location_id
 WHERE t.dropoff_datetime IS NOT NULL GROUP BY ALL
 """
+
+BUILD_TRIP_FACTS_SQL = f"""
+SELECT t.*, p.Borough AS pickup_borough, p.Zone AS pickup_zone, d.Borough AS dropoff_borough, d.Zone AS dropoff_zone,
+       payment_type_name
+FROM ({UNION_GREEN_YELLOW_SQL}) t LEFT JOIN taxi_zones p ON t.pickup_location_id = p.LocationID
+LEFT JOIN taxi_zones d ON t.dropoff_location_id = d.LocationID LEFT JOIN payment_types y ON t.payment_type = y.payment_type_id
+"""
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH c AS (SELECT service_type, t, sum(d) AS d FROM (
+             SELECT service_type, unnest([pickup_datetime, dropoff_datetime]) AS t, unnest([1, -1]) AS d
+             FROM ({UNION_GREEN_YELLOW_SQL}) WHERE dropoff_datetime > pickup_datetime) GROUP BY ALL),
+n AS (SELECT service_type, t, sum(d) OVER w AS trips, lead(t) OVER w AS until FROM c
+      WINDOW w AS (PARTITION BY service_type ORDER BY t)),
+s AS (SELECT service_type, trips, t, unnest(generate_series(date_trunc('day', t), until - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+      FROM n WHERE trips > 0)
+SELECT service_type, CAST(day AS DATE) AS trip_day, CAST(max(trips) AS BIGINT) AS peak_trips,
+       min((-trips, greatest(t, day)))[2] AS peak_start
+FROM s GROUP BY service_type, day
+"""

@@ -18,6 +18,8 @@ lines are compared by their rarest shingles, which finds every pair that is left
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ STEP = rf"(?:{LETTER}{{1,16}}+(?!{LETTER}){SPACE}*+|{LETTER}[a-z0-9]{{0,14}}+(?!
 #: The shingle is looked at ahead and only the step consumed, so that shingles overlap.
 SHINGLES = rf"(?=({LETTER}[^\r]{{0,15}})){STEP}"
 SIGNATURE = 5
+#: In how many groups shingles are counted.
+GROUPS = 1 << 16
 
 
 def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -131,9 +135,9 @@ def _crowded(docs: DataFrame, distinct: DataFrame, roots: DataFrame, percent: in
     """Pairs (a, b) of similar lines of different components, among the lines of buckets whose pairs were not all tried.
 
     Similar sets share at least ``percent`` hundredths of the larger one.  If
-    each set's shingles that other components have too are put in one order,
-    such sets have one in common before either has too few left.  With the
-    rarest first, a frequent passage brings no lines together.
+    all sets are put in one order, such sets have a shingle in common before
+    either has too few left.  With the rarest first, a frequent passage brings
+    no lines together.
     """
     grouped = distinct.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "signature")
     values = grouped.select("node", "root", F.explode("signature").alias("value"))
@@ -143,14 +147,9 @@ def _crowded(docs: DataFrame, distinct: DataFrame, roots: DataFrame, percent: in
     sets = written(_texts(docs, distinct, nodes.select("node")).join(nodes, "node")
                    .select("node", "root", _hashes(F.col("text")).alias("shingles")), "line-shingles")
 
-    found = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    known = (found.groupBy("shingle").agg(F.count(F.lit(1)).alias("lines"), several.alias("several"))
-             .where("several").select("shingle", "lines"))
-    shared = (found.join(known, "shingle").groupBy("node", "root", "size")
-              .agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("shared")))
-    spare = F.size("shared") - F.ceil(F.col("size") * percent / 100).cast("int")
-    rarest = written(shared.where(spare >= 0).select("node", "root", "size", F.explode(F.slice("shared", 1, spare + 1)).alias("x"))
-                     .select("node", "root", "size", "x.shingle"), "rare-shingles")
+    size = F.size("shingles")
+    first = F.slice(F.sort_array(F.transform("shingles", _by_rarity(sets))), 1, size - F.ceil(size * percent / 100).cast("int") + 1)
+    rarest = written(sets.select("node", "root", size.alias("size"), F.explode(first).alias("shingle")), "rare-shingles")
     # Lines outside a shingle's largest component are compared with all that have it.
     main = (rarest.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("lines"))
             .groupBy("shingle").agg(F.max(F.struct("lines", "root")).alias("main"), several.alias("several"))
@@ -165,6 +164,21 @@ def _crowded(docs: DataFrame, distinct: DataFrame, roots: DataFrame, percent: in
     return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
+def _by_rarity(sets: DataFrame):
+    """A function that turns shingles into numbers, of which rare shingles have the smallest.
+
+    Any order would do, so a rough count is enough: shingles are counted in a
+    fixed number of groups, and every task gets one small number for each group.
+    """
+    group = lambda shingle: F.pmod(shingle, F.lit(GROUPS)).cast("int")
+    counts = sets.select(F.explode(F.transform("shingles", group)).alias("group")).groupBy("group").count().collect()
+    classes = ["0"] * GROUPS
+    for row in counts:
+        classes[row["group"]] = str(int(4 * log2(row["count"])))
+    classes = F.split(F.lit(",".join(classes)), ",").cast("array<bigint>")
+    return lambda shingle: F.shiftleft(F.get(classes, group(shingle)), 55).bitwiseOR(F.shiftrightunsigned(shingle, 9))
+
+
 def _texts(docs: DataFrame, distinct: DataFrame, nodes: DataFrame) -> DataFrame:
     """The text of every line in ``nodes``, read from the document where it comes first."""
     places = (distinct.join(nodes, "node", "left_semi")

@@ -30,6 +30,8 @@ TERM_END = r"(?=[.,;:!?]*(?:\s|$))"
 TERM = r"(?<!\S)\p{L}{3,}" + TERM_END
 #: Characters on each side of a value that are its surroundings.
 CONTEXT = 80
+#: The most candidate terms that every task gets; more are joined by a shuffle.
+SENT = 500_000
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -102,7 +104,8 @@ def _text_key() -> Column:
 def _places(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     """Where the terms of ``kinds`` stand in any text: ``extra`` by ``key`` and ``id``."""
     rows = docs.select(F.col("doc_id").alias("id"), _text_key().alias("key"), "text")
-    marks = (rows.select("id", "key", F.explode(_terms(F.col("text"))).alias("term")).join(kinds, "term")
+    few = F.broadcast(kinds) if kinds.count() <= SENT else kinds
+    marks = (rows.select("id", "key", F.explode(_terms(F.col("text"))).alias("term")).join(few, "term")
              .groupBy(F.col("id").alias("marked_id"), F.col("key").alias("marked_key"))
              .agg(F.collect_set(F.struct("term", "kind")).alias("marks")))
     marked = rows.join(marks, (F.col("key") == F.col("marked_key")) & F.col("id").eqNullSafe(F.col("marked_id")))
@@ -194,8 +197,12 @@ def _disclosing(docs: DataFrame, found: DataFrame, generalise: float, remove: fl
         .agg(F.count(F.lit(1)).alias("both"), F.count_distinct("surroundings").alias("surroundings"))
         .where(F.col("surroundings") >= contexts), "terms-with-values")
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    candidates = written(together.select("term").distinct(), "candidate-terms")
+    if candidates.count() <= SENT:
+        # All words of all texts are looked up, so they should stay where they are.
+        candidates = F.broadcast(candidates)
     counts = (texts.select(F.xxhash64("text").alias("text_id"), F.explode(_terms(F.col("text"))).alias("term"))
-              .join(together.select("term").distinct(), "term", "left_semi").distinct()
+              .join(candidates, "term", "left_semi").distinct()
               .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
     total = F.lit(found.select("text_id").distinct().count())
     # Pointwise mutual information over the value's own information; 1 for a term never seen without the value.

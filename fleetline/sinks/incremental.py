@@ -37,28 +37,10 @@ def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | No
     backfill covering every day gains nothing from it).  Returns an
     observation of the rows inserted.
     """
-    spark = batch.sparkSession
-    target = spark.table(table)
+    target = batch.sparkSession.table(table)
     if prune_target and day_column and day_of_batch:
-        days = batch.select(F.to_date(day_of_batch).alias("d")).distinct()
-        if days.where(F.col("d").isNull()).limit(1).count() == 0:
-            # One value per calendar day of the batch: bounded by the calendar,
-            # not by the data volume.
-            day_values = [r[0] for r in days.collect()]
-            target = target.where(F.col(day_column).isin(day_values))
-    existing = target.select(key)
-    if first_by:
-        # Work on one row per (key, file) first: copies of a trip collapse
-        # on the mappers, so a key carried by millions of rows costs one row
-        # in the anti-join and in the choice of its earliest file.
-        pairs = batch.groupBy(key, first_by).agg(F.count(F.lit(1)).alias("__rows"))
-        first = (pairs.join(existing, key, "left_anti")
-                      .groupBy(key).agg(F.min(first_by).alias(first_by)))
-        # Both join inputs come from their own shuffle, so adaptive execution
-        # can split a hot key's rows across tasks (skew join).
-        fresh = batch.join(first, [key, first_by], "left_semi")
-    else:
-        fresh = batch.join(existing, key, "left_anti")
+        target = same_days(target, day_column, batch, day_of_batch)
+    fresh = rows_without_key(batch, target.select(key), key, first_by)
     obs = Observation()
     if day_column and day_column not in fresh.columns and day_of_batch:
         fresh = fresh.withColumn(day_column, F.to_date(day_of_batch))
@@ -69,6 +51,26 @@ def merge_insert_only(batch: DataFrame, table: str, key: str, first_by: str | No
     return obs
 
 
+def same_days(target: DataFrame, day_column: str, batch: DataFrame, day_of_batch: str) -> DataFrame:
+    """``target`` on the days of ``batch``, or all of it if the batch has a NULL day."""
+    # One value per calendar day of the batch: bounded by the calendar, not by the data volume.
+    days = [r[0] for r in batch.select(F.to_date(day_of_batch)).distinct().collect()]
+    return target if None in days else target.where(F.col(day_column).isin(days))
+
+
+def rows_without_key(batch: DataFrame, existing: DataFrame, key: str, first_by: str | None = None) -> DataFrame:
+    """Rows of ``batch`` whose key isn't among ``existing``; with ``first_by``, only those of the key's first file."""
+    if not first_by:
+        return batch.join(existing, key, "left_anti")
+    # Work on one row per (key, file) first: copies of a trip collapse
+    # on the mappers, so a key carried by millions of rows costs one row
+    # in the anti-join and in the choice of its earliest file.
+    pairs = batch.groupBy(key, first_by).agg(F.count(F.lit(1)).alias("__rows"))
+    first = (pairs.join(existing, key, "left_anti")
+                  .groupBy(key).agg(F.min(first_by).alias(first_by)))
+    return batch.join(first, [key, first_by], "left_semi")
+
+
 def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str, values: list) -> None:
     """Make ``rows`` the complete content of some partitions of ``table``, those
     where ``column`` is one of ``values``: overwrite the ones that have rows

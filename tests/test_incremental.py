@@ -12,7 +12,7 @@ from fleetline.plans.interval import INTERVAL_END, INTERVAL_START, IntervalRun
 from fleetline.plans.workspace import Workspace
 from fleetline.quality import checks
 from fleetline.schemas import YELLOW_RAW, schema
-from fleetline.sinks.incremental import replace_date_interval, replace_time_interval
+from fleetline.sinks.incremental import replace_date_interval, replace_time_interval, same_days
 from fleetline.sinks.tables import ensure_table, observed
 from fleetline.sources.tables import TripSources
 from tests.test_operators import yellow_row
@@ -67,9 +67,11 @@ def test_month_merge_prunes_the_target_to_batch_days(spark, capsys):
     ws = Workspace.create(spark, "prune")
     raw = spark.createDataFrame(_random_month_rows(random.Random(3), 10), YELLOW_RAW)
     backfill.merge_files(ws, raw, "yellow")
-    target = spark.table(ws.table("yellow_tripdata")).where(F.col("pickup_day").isin([date(2024, 1, 1)]))
-    target.explain("formatted")
+    target = spark.table(ws.table("yellow_tripdata"))
+    days = same_days(target, "pickup_day", raw.where("day(tpep_pickup_datetime) = 1"), "tpep_pickup_datetime")
+    days.explain("formatted")
     assert "PartitionFilters: [isnotnull(pickup_day" in capsys.readouterr().out
+    assert {r.pickup_day for r in days.collect()} == {date(2024, 1, 1)}
 
 
 STAGED = schema([("ts", "timestamp_ntz"), ("v", "int"), ("day", "date")])

@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from fleetline.plans import interval, models, monthly, profiling
-from fleetline.plans.warehouse import RANGE_END, RANGE_START, open_warehouse
+from fleetline.plans import interval, models, monthly, profiling, warehouse
+from fleetline.plans.warehouse import RANGE_END, RANGE_START
 from fleetline.operators.filters import filter_closed
 
 
@@ -23,14 +23,15 @@ def test_day_question_pushes_filters_and_prunes_columns(spark, sf001, capsys):
 
 
 def test_projection_reads_two_columns(spark, sf001, capsys):
-    wh = open_warehouse(spark, sf001, "plan_projection")
-    text = plan(wh.build_native().select("PULocationID", "DOLocationID"), capsys)
+    text = plan(warehouse.pickup_dropoff_projection(spark, sf001), capsys)
     assert "ReadSchema: struct<PULocationID:string,DOLocationID:string>" in text
+    text = plan(warehouse.pickup_dropoff_projection(spark, sf001, ("PULocationID",)), capsys)
+    assert "ReadSchema: struct<PULocationID:string>" in text
 
 
 def test_partitioned_range_reads_only_its_days(spark, sf001, capsys):
-    wh = open_warehouse(spark, sf001, "plan_pruning")
-    pruned = filter_closed(wh.build_partitioned(), "tpep_dropoff_datetime", RANGE_START, RANGE_END,
+    wh = warehouse.open_warehouse(spark, sf001)
+    pruned = filter_closed(wh.partitioned(), "tpep_dropoff_datetime", RANGE_START, RANGE_END,
                            day_column="dropoff_date").select("VendorID").distinct()
     text = plan(pruned, capsys)
     assert "PartitionFilters: [isnotnull(dropoff_date" in text
@@ -55,20 +56,17 @@ def test_dedupe_combines_before_the_shuffle(spark, sf001, capsys):
 
 
 def test_backfill_combines_copies_before_joining(spark, sf001, capsys, ws):
-    from pyspark.sql import functions as F
-
     from fleetline.plans import backfill
+    from fleetline.sinks.incremental import rows_without_key
     from fleetline.sources.tables import TripSources
 
-    table = backfill.ensure_master(ws, "yellow")
+    existing = spark.table(backfill.ensure_master(ws, "yellow")).select("unique_row_id")
     keyed = backfill.keyed_rows(TripSources.at(spark, sf001).yellow(), "yellow")
-    existing = spark.table(table).select("unique_row_id").dropDuplicates(["unique_row_id"])
-    pairs = keyed.groupBy("unique_row_id", "filename").agg(F.count(F.lit(1)).alias("n"))
-    first = pairs.join(existing, "unique_row_id", "left_anti").groupBy("unique_row_id") \
-        .agg(F.min("filename").alias("filename"))
-    text = plan(keyed.join(first, ["unique_row_id", "filename"], "left_semi"), capsys)
+    text = plan(rows_without_key(keyed, existing, "unique_row_id", "filename"), capsys)
     assert "Window" not in text and "LeftAnti" in text and "LeftSemi" in text
-    assert text.count("HashAggregate") >= 2
+    # In the printed tree, what runs first stands further down.
+    tree = text.split("\n\n")[0]
+    assert tree.index("LeftAnti") < tree.rindex("HashAggregate")
 
 
 def test_late_rule_scans_ranges_without_a_global_sort(spark, sf001, capsys):

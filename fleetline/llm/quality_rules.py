@@ -56,31 +56,34 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 #: Smallest spread that counts for each measure, so that a group of all but equal texts doesn't reject every exception.
-LEAST_SPREAD = {"symbol_share": 0.01, "dup_line_share": 0.08, "repeat_share": 0.1, "mean_word": 0.15}
-#: A measure fails beyond so many spreads from its group's middle half; the mean word of a short text varies more.
+LEAST_SPREAD = {"symbol_share": 0.01, "dup_line_share": 0.08, "mean_word": 0.15}
+#: A measure fails beyond so many spreads from its group's middle; the mean word of a short text varies more.
 FENCE, SHORT_TEXT = 6.0, 128.0
+#: The middle and the spread are taken between these quantiles, so junk decides them only where it fills two fifths.
+LOW, HIGH = 0.2, 0.6
 
 
-def judge(measures: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
+def judge(measures: DataFrame, lang: str = "lang", source: str = "source", text: str = "text_key") -> DataFrame:
     """``measures`` with ``base_failed`` and ``kept``.
 
     ``base_failed`` holds for texts of under ten words and for those of which
     over a fifth lies in repeated passages.  ``kept`` holds for the others
-    whose shares of symbols, repeated lines and repeated words and whose mean
-    word length lie within the limits of their language and source.  A null
-    language or source is a group of its own.
+    whose shares of symbols and of repeated lines are not above the limits of
+    their source, their language and the corpus, and whose mean word length is
+    usual in their language.  A source can thus be judged more strictly than
+    its language, but one full of junk can't excuse it, nor reject clean texts.
+
+    Equal texts, known by the column ``text`` or a hash of it, count once in a
+    limit.  A null language or source is a group of its own.
     """
     keys = {"group_lang": F.col(lang), "group_source": F.col(source)}
-    limits = written(_limits(measures.select(*[c.alias(k) for k, c in keys.items()], "n_words",
-                                      *[share.alias(name) for name, share in _shares().items()])), "limits")
+    limits = _limits(measures.select(*[c.alias(k) for k, c in keys.items()], F.xxhash64(text).alias("group_text"), "n_words",
+                                     *[share.alias(name) for name, share in _shares().items()]))
     found = measures.join(limits, [c.eqNullSafe(limits[k]) for k, c in keys.items()], "left")
-    fences = dict.fromkeys(LEAST_SPREAD, F.lit(FENCE))
-    fences["mean_word"] *= 1 + F.sqrt(SHORT_TEXT / F.greatest("n_words", F.lit(1)))
-    within = F.lit(True)
-    for name, share in _shares().items():
-        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
-        margin = fences[name] * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))
-        within &= share.between(low - margin, high + margin)
+    shares = _shares()
+    slack = F.col("mean_word_slack") * (1 + F.sqrt(SHORT_TEXT / F.greatest("n_words", F.lit(1))))
+    within = (shares["mean_word"].between(F.col("mean_word_low") - slack, F.col("mean_word_high") + slack)
+              & (shares["symbol_share"] <= F.col("symbol_share_most")) & (shares["dup_line_share"] <= F.col("dup_line_share_most")))
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     return found.select(*[measures[name] for name in measures.columns], failed.alias("base_failed"),
                         (~failed & F.coalesce(within, F.lit(True))).alias("kept"))
@@ -88,13 +91,14 @@ def judge(measures: DataFrame, lang: str = "lang", source: str = "source") -> Da
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass; see ``judge``.  Nothing but ``text``, ``lang`` and ``source`` is looked at."""
-    return judge(text_measures(docs), "doc.lang", "doc.source").where("kept").select("doc.*")
+    return judge(text_measures(docs), "doc.lang", "doc.source", "doc.text").where("kept").select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, data_folder: str) -> DataFrame:
     """Measures and verdict of each of the ``documents``."""
     docs = read_table(spark, data_folder, "documents").select("doc_id", "text", "lang", "source")
-    measures = written(text_measures(docs).select("doc.doc_id", "doc.lang", "doc.source", *MEASURES), "measures")
+    measures = written(text_measures(docs).select("doc.doc_id", "doc.lang", "doc.source", F.xxhash64("doc.text").alias("text_key"),
+                                                *MEASURES), "measures")
     return judge(measures).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                   "base_failed", "kept")
 
@@ -102,13 +106,24 @@ def quality_verdicts(spark: SparkSession, data_folder: str) -> DataFrame:
 def _shares() -> dict[str, Column]:
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     return {"symbol_share": share("n_symbols", "word_chars"), "dup_line_share": share("n_dup_lines", "n_lines"),
-            "repeat_share": share("n_repeat_words", "n_words"), "mean_word": share("word_chars", "n_words")}
-
-
-def _limits(measures: DataFrame) -> DataFrame:
-    """Lower and upper quartile of each share by group, from sketches that merge across tasks."""
-    groups = (measures.where("n_words > 0").groupBy("group_lang", "group_source")
-              .agg(*[F.kll_sketch_agg_double(name).alias(name) for name in LEAST_SPREAD]))
-    quartile = lambda name, at: F.kll_sketch_get_quantile_double(name, F.lit(at))
-    return groups.select("group_lang", "group_source", *[
-        quartile(name, at).alias(f"{name}_{side}") for name in LEAST_SPREAD for side, at in (("low", 0.25), ("high", 0.75))])
+            "mean_word": share("word_chars", "n_words")}
+
+
+def _limits(shares: DataFrame) -> DataFrame:
+    """What is usual in each language and source, from sketches that merge across tasks."""
+    texts = shares.where("n_words > 0").dropDuplicates(["group_lang", "group_source", "group_text"])
+    level = F.grouping_id().alias("level")
+    sketches = written(texts.rollup("group_lang", "group_source").agg(
+        level, *[F.kll_sketch_agg_double(name).alias(name) for name in LEAST_SPREAD]), "sketches")
+    quantile = lambda name, at: F.kll_sketch_get_quantile_double(name, F.lit(at))
+    spread = lambda name, low: F.greatest(quantile(name, HIGH) - quantile(name, low), F.lit(LEAST_SPREAD[name])) * FENCE
+    most = {f"{name}_most": quantile(name, HIGH) + spread(name, LOW) for name in ("symbol_share", "dup_line_share")}
+    corpus = sketches.where("level = 3").select(*[c.alias(k) for k, c in most.items()]).first()
+    languages = sketches.where("level = 1").select(
+        F.col("group_lang").alias("language"), *[c.alias(f"language_{k}") for k, c in most.items()],
+        quantile("mean_word", 1 - HIGH).alias("mean_word_low"), quantile("mean_word", HIGH).alias("mean_word_high"),
+        spread("mean_word", 1 - HIGH).alias("mean_word_slack"))
+    groups = sketches.where("level = 0").select("group_lang", "group_source", *[c.alias(k) for k, c in most.items()])
+    return groups.join(languages, F.col("group_lang").eqNullSafe(F.col("language"))).select(
+        "group_lang", "group_source", "mean_word_low", "mean_word_high", "mean_word_slack",
+        *[F.least(k, f"language_{k}", F.lit(corpus[k] if corpus else None)).alias(k) for k in most])

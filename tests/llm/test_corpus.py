@@ -166,6 +166,28 @@ def test_limits_follow_the_group(spark):
     assert kept == {*range(40), *range(100, 140)}
 
 
+@pytest.mark.parametrize("junk", [30, 80])
+def test_junk_does_not_set_the_limits_of_its_source(spark, junk):
+    """Made-up junk with many symbols, in different texts and in copies, fills part of one source."""
+    bad = lambda i: " ".join(w + "#|" for w in words(80, i))
+    rows = [(i, bad(i if i % 2 else 0) if i < junk else " ".join(words(80, i)), "en", "bad") for i in range(100)]
+    rows += [(100 + i, " ".join(words(80, 100 + i)), "en", f"s{i % 3}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.apply_quality_rules(docs).collect()} == {*range(junk, 300)}
+
+
+def test_quality_verdicts_of_the_fixed_rules(spark, tmp_path):
+    """``base_failed`` as stated, and never ``kept`` with it."""
+    rows = [(i, t, "en", "s") for i, t in enumerate([*texts(), " ".join(words(9, 1)), " ".join(words(10, 1)), " ".join(words(40, 1) + words(5, 1))])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = quality_rules.quality_verdicts(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words)
+        assert not (r.base_failed and r.kept)
+    assert [r.base_failed for r in sorted(found)[-3:]] == [True, False, True]
+
+
 def test_personal_data(docs, rows, empty):
     found = {r.doc_id: [(x.start, x.kind, x.end) for x in r.spans] for r in personal_data.personal_spans(docs).collect()}
     cut = lambda i, kind: [rows[i][1][a:b] for a, k, b in sorted(found[i]) if k == kind]

@@ -27,7 +27,7 @@ from fleetline.llm.components import components
 from fleetline.llm.tables import computed_once, read_table, written
 
 #: A character of a word, and white space.
-LETTER, SPACE = r"[^\x20\x09-\x0D]", r"[\x20\x09-\x0D]"
+LETTER, SPACE = r"\S", r"\s"
 #: What lies between the starts of two shingles: the last sixteen or fewer characters of a word, or in a longer one
 #: the characters up to the next that is no a-z or digit, or a single character if that one is too far away.
 STEP = rf"(?:{LETTER}{{1,16}}+(?!{LETTER}){SPACE}*+|{LETTER}[a-z0-9]{{0,14}}+(?![a-z0-9])|{LETTER})"
@@ -54,8 +54,11 @@ def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .groupBy("node").agg(F.min(F.struct("doc_id", "doc_key", "line")).alias("first"), F.min("size").alias("size"),
                              F.min("signature").alias("signature")),
         "distinct-lines")
-    roots = components(_links(docs, distinct, percent))
-    more = written(_crowded(docs, distinct, roots, percent), "line-links")
+    pairs = written(_pairs(distinct, percent), "line-pairs")
+    sets = written(_texts(docs, distinct, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+                   .select("node", _hashes(F.col("text")).alias("shingles")), "line-shingles")
+    roots = components(_similar(pairs.where("alike").select("a", "b"), sets, percent))
+    more = written(_crowded(distinct, sets, roots, percent), "line-links")
     if not more.isEmpty():
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     best = (distinct.select("node", "first").join(roots, "node", "left")
@@ -101,37 +104,34 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("text").rlike(LETTER)).withColumn("node", F.xxhash64("text"))
 
 
-def _shingles(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(SHINGLES), F.lit(1)))
-
-
 def _hashes(text: Column) -> Column:
     """The shingles' hashes, smallest first; the first few are the signature."""
     hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(SHINGLES), F.lit(1)), lambda x: F.xxhash64(x))
     return F.sort_array(F.array_distinct(hashes))
 
 
-def _links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different lines that are similar enough."""
+def _pairs(distinct: DataFrame, percent: int) -> DataFrame:
+    """Each line that shares a signature value, with the lines at the ends of that bucket.
+
+    ``alike`` tells whether the sets' sizes allow the pair to be similar enough.
+    """
     values = distinct.select(F.struct("node", "size").alias("line"), F.explode("signature").alias("value"))
     ends = values.groupBy("value").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low.node < high.node")
     pairs = values.join(ends.hint("merge"), "value").select("line", F.explode(F.array("low", "high")).alias("end"))
-    # Sets of too different sizes can't be similar enough.
-    pairs = (pairs.where("line.node <> end.node")
-             .where(F.least("line.size", "end.size") * 100 >= F.greatest("line.size", "end.size") * percent)
-             .select(F.least("line.node", "end.node").alias("a"), F.greatest("line.node", "end.node").alias("b")).distinct())
-    pairs = written(pairs, "line-pairs")
-    texts = written(_texts(docs, distinct, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "line-texts")
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-            .select("a", "b", "left", "right"))
-    both = computed_once(both, left_set=_shingles(F.col("left")), right_set=_shingles(F.col("right")))
-    both = computed_once(both, shared=F.size(F.array_intersect("left_set", "right_set")),
-                         total=F.size("left_set") + F.size("right_set"))
+    return pairs.where("line.node <> end.node").select(
+        F.least("line.node", "end.node").alias("a"), F.greatest("line.node", "end.node").alias("b"),
+        (F.least("line.size", "end.size") * 100 >= F.greatest("line.size", "end.size") * percent).alias("alike")).distinct()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole shingle sets are similar enough."""
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
+    both = computed_once(both, shared=F.size(F.array_intersect("left", "right")), total=F.size("left") + F.size("right"))
     return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
-def _crowded(docs: DataFrame, distinct: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _crowded(distinct: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of similar lines of different components, among the lines of buckets whose pairs were not all tried.
 
     Similar sets share at least ``percent`` hundredths of the larger one.  If
@@ -144,12 +144,9 @@ def _crowded(docs: DataFrame, distinct: DataFrame, roots: DataFrame, percent: in
     several = F.min("root") < F.max("root")
     crowded = values.groupBy("value").agg(F.count(F.lit(1)).alias("lines"), several.alias("several")).where("several AND lines > 3")
     nodes = written(values.join(crowded, "value", "left_semi").select("node", "root").distinct(), "crowded-lines")
-    sets = written(_texts(docs, distinct, nodes.select("node")).join(nodes, "node")
-                   .select("node", "root", _hashes(F.col("text")).alias("shingles")), "line-shingles")
-
     size = F.size("shingles")
     first = F.slice(F.sort_array(F.transform("shingles", _by_rarity(sets))), 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    rarest = written(sets.select("node", "root", size.alias("size"), F.explode(first).alias("shingle")), "rare-shingles")
+    rarest = written(sets.join(nodes, "node").select("node", "root", size.alias("size"), F.explode(first).alias("shingle")), "rare-shingles")
     # Lines outside a shingle's largest component are compared with all that have it.
     main = (rarest.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("lines"))
             .groupBy("shingle").agg(F.max(F.struct("lines", "root")).alias("main"), several.alias("several"))
@@ -158,10 +155,7 @@ def _crowded(docs: DataFrame, distinct: DataFrame, roots: DataFrame, percent: in
     pairs = (asking.join(rarest.select("shingle", F.struct("node", "root", "size").alias("y")), "shingle")
              .where("x.root <> y.root").where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
-    both = computed_once(both, shared=F.size(F.array_intersect("left", "right")), total=F.size("left") + F.size("right"))
-    return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
+    return _similar(pairs, sets, percent)
 
 
 def _by_rarity(sets: DataFrame):

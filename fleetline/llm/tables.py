@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from fleetline.session import shared_dir
 
 
+#: Makes Spark delete a statement's shuffle files when the statement has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_folder.rstrip('/')}/{name}.parquet")
 
@@ -24,11 +28,17 @@ def written(rows: DataFrame, label: str) -> DataFrame:
 
     Later steps then start from files that every executor can read, so a lost
     executor costs no recomputation of earlier steps, and the planner knows
-    the table's real size.
+    the table's real size.  As nothing reads the shuffle files of the write
+    again, they are deleted at once and don't pile up over many steps.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path, before = new_folder(spark, label), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -155,7 +155,7 @@ def _crowded(distinct: DataFrame, sets: DataFrame, roots: DataFrame, percent: in
     pairs = (asking.join(rarest.select("shingle", F.struct("node", "root", "size").alias("y")), "shingle")
              .where("x.root <> y.root").where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    return _similar(pairs, sets, percent)
+    return _similar(written(pairs, "rare-pairs"), sets, percent)
 
 
 def _by_rarity(sets: DataFrame):

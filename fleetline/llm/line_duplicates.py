@@ -5,21 +5,20 @@ start of each word on, in lower case.  Words of more than sixteen characters,
 such as URLs and text without spaces, have further shingles at their punctuation
 and letters outside a-z, or at every character where there are none, so that
 each character of a line counts.  The set's MinHash signature is the smallest
-few hashes of that set.  Lines that share one of these values are candidates:
-at a similarity of 0.8 all but one pair in 3,000 do.  Candidates are compared
-exactly, and linked lines are joined into components by distributed union-find.
+few hashes of that set.  Lines that share one of these values lie in one bucket.
+Pairs of a bucket that share a second value are compared exactly, and linked
+lines are joined into components by distributed union-find.
 
 Equal lines are one node from the start, so a line that is repeated a million
-times is compared once.  In each bucket every line is first compared with the
-two lines at its ends.  Where a bucket of more than three lines still holds
-several components after that, as with lines around a frequent passage, its
-lines are compared by their rarest shingles, which finds every pair that is left.
+times is compared once.  A frequent passage crowds the buckets of its shingles,
+and these do not try all pairs.  Most lines have enough other buckets to meet
+every similar line there.  The few that don't are first compared with the lines
+at the ends of their buckets, then by their rarest shingles, which finds every
+pair that is left.
 """
 
 from __future__ import annotations
 
-from math import log2
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +32,10 @@ LETTER, SPACE = r"\S", r"\s"
 STEP = rf"(?:{LETTER}{{1,16}}+(?!{LETTER}){SPACE}*+|{LETTER}[a-z0-9]{{0,14}}+(?![a-z0-9])|{LETTER})"
 #: The shingle is looked at ahead and only the step consumed, so that shingles overlap.
 SHINGLES = rf"(?=({LETTER}[^\r]{{0,15}})){STEP}"
-SIGNATURE = 5
-#: In how many groups shingles are counted.
-GROUPS = 1 << 16
+#: Hash values in a signature, and how many of them must lie in buckets that are not crowded.
+SIGNATURE, ENOUGH = 8, 5
+#: A bucket of up to this many lines has all its pairs tried.
+CROWD = 8
 
 
 def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -51,16 +51,24 @@ def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = written(
         computed_once(lines, hashes=_hashes(F.col("text")))
         .select("doc_id", "doc_key", "line", "node", F.size("hashes").alias("size"), F.slice("hashes", 1, SIGNATURE).alias("signature"))
-        .groupBy("node").agg(F.min(F.struct("doc_id", "doc_key", "line")).alias("first"), F.min("size").alias("size"),
-                             F.min("signature").alias("signature")),
+        .groupBy("node").agg(F.min(F.struct("doc_id", "doc_key", "line")).alias("first"), F.first("size").alias("size"),
+                             F.first("signature").alias("signature")),
         "distinct-lines")
-    pairs = written(_pairs(distinct, percent), "line-pairs")
-    sets = written(_texts(docs, distinct, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-                   .select("node", _hashes(F.col("text")).alias("shingles")), "line-shingles")
-    roots = components(_similar(pairs.where("alike").select("a", "b"), sets, percent))
-    more = written(_crowded(distinct, sets, roots, percent), "line-links")
-    if not more.isEmpty():
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    values = distinct.select("node", "size", F.explode("signature").alias("value"))
+    buckets = values.groupBy("value").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    shared = written(values.join(buckets, "value"), "shared-values")
+    crowded = written(_crowded(shared, percent), "crowded-lines")
+    pairs = written(_promising(_neighbours(shared, percent).union(_ends(shared, crowded)).distinct(), distinct, percent), "line-pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
+    sets = written(_texts(docs, distinct, nodes).select("node", _hashes(F.col("text")).alias("shingles")), "line-shingles")
+    links = written(_similar(pairs, sets, percent), "line-links")
+    roots = components(links)
+    rare = written(_rarest(crowded, sets, percent), "rare-shingles")
+    for search in _dealt, _rest:
+        more = written(_similar(written(search(_rooted(rare, roots), percent), "rare-pairs"), sets, percent), "line-links")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = components(links)
     best = (distinct.select("node", "first").join(roots, "node", "left")
             .select("node", F.coalesce("root", "node").alias("root"), "first"))
     changed = best.groupBy("root").agg(F.min("first").alias("keep"))
@@ -110,17 +118,37 @@ def _hashes(text: Column) -> Column:
     return F.sort_array(F.array_distinct(hashes))
 
 
-def _pairs(distinct: DataFrame, percent: int) -> DataFrame:
-    """Each line that shares a signature value, with the lines at the ends of that bucket.
+def _crowded(shared: DataFrame, percent: int) -> DataFrame:
+    """The lines (node) with so many values in crowded buckets that a similar line may share no other value with them."""
+    # Similar sets differ in at most this part of either one, and each difference costs one shared value at most.
+    enough = F.least(F.lit(ENOUGH), F.floor(F.col("size") * (100 - percent) / percent) + 1)
+    return (shared.where(F.col("lines") > CROWD).groupBy("node", "size").agg(F.count(F.lit(1)).alias("crowded"))
+            .where(F.least("size", F.lit(SIGNATURE)) - F.col("crowded") < enough).select("node"))
 
-    ``alike`` tells whether the sets' sizes allow the pair to be similar enough.
-    """
-    values = distinct.select(F.struct("node", "size").alias("line"), F.explode("signature").alias("value"))
-    ends = values.groupBy("value").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low.node < high.node")
-    pairs = values.join(ends.hint("merge"), "value").select("line", F.explode(F.array("low", "high")).alias("end"))
-    return pairs.where("line.node <> end.node").select(
-        F.least("line.node", "end.node").alias("a"), F.greatest("line.node", "end.node").alias("b"),
-        (F.least("line.size", "end.size") * 100 >= F.greatest("line.size", "end.size") * percent).alias("alike")).distinct()
+
+def _neighbours(shared: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of lines in buckets that are not crowded, if their sets' sizes allow them to be similar."""
+    small = shared.where(F.col("lines") <= CROWD)
+    x, y = (small.select("value", F.col("node").alias(name), F.col("size").alias(f"size_{name}")) for name in "ab")
+    return x.join(y, "value").where("a < b").where(
+        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b")
+
+
+def _ends(shared: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each crowded line with the two at the ends of its buckets, which joins large groups of near copies."""
+    values = shared.join(crowded, "node", "left_semi").select("value", "node")
+    ends = values.groupBy("value").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    pairs = values.join(ends, "value").select("node", F.explode(F.array("low", "high")).alias("end"))
+    return pairs.where("node <> end").select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
+
+
+def _promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sizes fit and that share two values of their signatures, or all if there are fewer."""
+    a, b = (distinct.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("signature").alias(f"signature_{name}"))
+            for name in "ab")
+    less, more = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    return (pairs.join(a, "a").join(b, "b").where(less * 100 >= more * percent)
+            .where(F.size(F.array_intersect("signature_a", "signature_b")) >= F.least(F.lit(2), less)).select("a", "b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,46 +159,57 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
-def _crowded(distinct: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of similar lines of different components, among the lines of buckets whose pairs were not all tried.
+def _rarest(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each of the ``crowded`` lines, of which similar lines share at least one.
 
     Similar sets share at least ``percent`` hundredths of the larger one.  If
     all sets are put in one order, such sets have a shingle in common before
     either has too few left.  With the rarest first, a frequent passage brings
-    no lines together.
+    no lines together.  ``left`` counts a line's shingles from this one on.
     """
-    grouped = distinct.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "signature")
-    values = grouped.select("node", "root", F.explode("signature").alias("value"))
-    several = F.min("root") < F.max("root")
-    crowded = values.groupBy("value").agg(F.count(F.lit(1)).alias("lines"), several.alias("several")).where("several AND lines > 3")
-    nodes = written(values.join(crowded, "value", "left_semi").select("node", "root").distinct(), "crowded-lines")
-    size = F.size("shingles")
-    first = F.slice(F.sort_array(F.transform("shingles", _by_rarity(sets))), 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    rarest = written(sets.join(nodes, "node").select("node", "root", size.alias("size"), F.explode(first).alias("shingle")), "rare-shingles")
+    lines = sets.join(crowded, "node", "left_semi").select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = lines.groupBy("shingle").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    # Shingles of one line only are the rarest; they take up places in the order but bring no pair.
+    common = (lines.join(counts, "shingle").groupBy("node", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("common")))
+    places = F.size("common") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
+    return (common.where(places > 0)
+            .select("node", "size", F.size("common").alias("all"), F.posexplode(F.slice("common", 1, places)).alias("place", "rare"))
+            .select("node", "size", (F.col("all") - F.col("place")).alias("left"), "rare.shingle"))
+
+
+def _rooted(rare: DataFrame, roots: DataFrame) -> DataFrame:
+    return rare.join(roots, "node", "left").select("node", "size", "left", "shingle", F.coalesce("root", "node").alias("root"))
+
+
+def _dealt(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of lines of different components that share a shingle, where many share it only within small groups."""
+    buckets = (rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("lines"), (F.min("root") < F.max("root")).alias("several"))
+               .where("several").select("shingle", F.ceil(F.col("lines") / CROWD).alias("groups")))
+    dealt = rare.join(buckets, "shingle").withColumn("group", F.pmod(F.xxhash64("node", "shingle"), "groups"))
+    return _fitting(dealt, dealt, ["shingle", "group"], percent)
+
+
+def _rest(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of lines of different components that share a shingle which more lines have than fit in one group."""
     # Lines outside a shingle's largest component are compared with all that have it.
-    main = (rarest.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("lines"))
-            .groupBy("shingle").agg(F.max(F.struct("lines", "root")).alias("main"), several.alias("several"))
-            .where("several").select("shingle", F.col("main.root").alias("main")))
-    asking = rarest.join(main, "shingle").where("root <> main").select("shingle", F.struct("node", "root", "size").alias("x"))
-    pairs = (asking.join(rarest.select("shingle", F.struct("node", "root", "size").alias("y")), "shingle")
-             .where("x.root <> y.root").where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    return _similar(written(pairs, "rare-pairs"), sets, percent)
+    main = (rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("lines"))
+            .groupBy("shingle").agg(F.max(F.struct("lines", "root")).alias("main"), F.sum("lines").alias("lines"),
+                                    F.count(F.lit(1)).alias("roots"))
+            .where((F.col("roots") > 1) & (F.col("lines") > CROWD)).select("shingle", F.col("main.root").alias("main")))
+    return _fitting(rare.join(main, "shingle").where("root <> main"), rare, ["shingle"], percent)
 
 
-def _by_rarity(sets: DataFrame):
-    """A function that turns shingles into numbers, of which rare shingles have the smallest.
+def _fitting(asking: DataFrame, answering: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Pairs (a, b) of lines with equal ``keys`` and of different components that can be similar.
 
-    Any order would do, so a rough count is enough: shingles are counted in a
-    fixed number of groups, and every task gets one small number for each group.
+    At the first shingle that two lines share, what is left of either must
+    hold all that similar sets of their sizes have in common.
     """
-    group = lambda shingle: F.pmod(shingle, F.lit(GROUPS)).cast("int")
-    counts = sets.select(F.explode(F.transform("shingles", group)).alias("group")).groupBy("group").count().collect()
-    classes = ["0"] * GROUPS
-    for row in counts:
-        classes[row["group"]] = str(int(4 * log2(row["count"])))
-    classes = F.split(F.lit(",".join(classes)), ",").cast("array<bigint>")
-    return lambda shingle: F.shiftleft(F.get(classes, group(shingle)), 55).bitwiseOR(F.shiftrightunsigned(shingle, 9))
+    x, y = (rows.select(*keys, F.struct("node", "root", "size", "left").alias(name)) for rows, name in ((asking, "x"), (answering, "y")))
+    return (x.join(y, keys).where("x.root <> y.root")
+            .where(F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent)
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
 def _texts(docs: DataFrame, distinct: DataFrame, nodes: DataFrame) -> DataFrame:

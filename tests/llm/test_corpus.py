@@ -267,6 +267,29 @@ def test_near_equal_lines_around_a_frequent_passage(spark):
     assert found == {i: i - i % 2 for i in range(len(rows))}
 
 
+def test_unlike_lines_with_one_passage_are_not_paired_off(spark, monkeypatch):
+    """Made-up lines: one passage with three words changed in each, and a near copy of every line."""
+    pairs, write = [], line_duplicates.written
+
+    def counted(rows, label):
+        rows = write(rows, label)
+        if label.endswith("-pairs"):
+            pairs.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_duplicates, "written", counted)
+    rows = []
+    for i in range(300):
+        line = words(60, 7)
+        for place, word in zip(random.Random(i).sample(range(2, 57), 3), words(3, 100 + i)):
+            line[place] = f"{word}{i}"
+        rows += [" ".join(line), " ".join(line) + " more"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.keep_id for r in line_duplicates.line_duplicates(docs).collect()}
+    assert all(found[i] == found[i + 1] for i in range(0, len(rows), 2)) and len(set(found.values())) > 250
+    assert sum(pairs) < 20 * len(rows)
+
+
 def test_mixture_reaches_its_weights(spark, empty):
     rows = [(i, " ".join(words(40, i)), "big" if i % 10 else None) for i in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

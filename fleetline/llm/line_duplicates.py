@@ -14,11 +14,16 @@ times is compared once.  A frequent passage crowds the buckets of its shingles,
 and these do not try all pairs.  Most lines have enough other buckets to meet
 every similar line there.  The few that don't are first compared with the lines
 at the ends of their buckets, then by their rarest shingles, which finds every
-pair that is left.
+pair that is left.  In a large group of loosely similar lines that is nearly
+every pair, so lines are told apart there by short sketches of their sets, and
+a line brings one pair for each component near it, not one for each near line.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +41,8 @@ SHINGLES = rf"(?=({LETTER}[^\r]{{0,15}})){STEP}"
 SIGNATURE, ENOUGH = 8, 5
 #: A bucket of up to this many lines has all its pairs tried.
 CROWD = 8
+#: Longs of 64 bits in a sketch.  Sets of up to several hundred shingles can be told apart by 512 bits.
+SKETCH = 8
 
 
 def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -64,7 +71,7 @@ def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = written(_similar(pairs, sets, percent), "line-links")
     roots = components(links)
     rare = written(_rarest(crowded, sets, percent), "rare-shingles")
-    for search in _dealt, _rest:
+    for search in _dealt, _nearest, _rest:
         more = written(_similar(written(search(_rooted(rare, roots), percent), "rare-pairs"), sets, percent), "line-links")
         if not more.isEmpty():
             links = links.union(more)
@@ -173,13 +180,28 @@ def _rarest(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     common = (lines.join(counts, "shingle").groupBy("node", "size")
               .agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("common")))
     places = F.size("common") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
-    return (common.where(places > 0)
-            .select("node", "size", F.size("common").alias("all"), F.posexplode(F.slice("common", 1, places)).alias("place", "rare"))
-            .select("node", "size", (F.col("all") - F.col("place")).alias("left"), "rare.shingle"))
+    sketches = sets.join(crowded, "node", "left_semi").select("node", _sketch(F.col("shingles")).alias("sketch"))
+    return (common.where(places > 0).join(sketches, "node")
+            .select("node", "size", "sketch", F.size("common").alias("all"), F.posexplode(F.slice("common", 1, places)).alias("place", "rare"))
+            .select("node", "size", "sketch", (F.col("all") - F.col("place")).alias("left"), "rare.shingle"))
+
+
+def _sketch(shingles: Column) -> Column:
+    """Bits that tell for each part of all hashes whether the set has an odd number of them.
+
+    A shingle that only one of two sets has turns one bit, so two sketches
+    differ in no more bits than their sets do in shingles.
+    """
+    def bits(part: Column) -> Column:
+        own = F.filter(shingles, lambda x: F.pmod(x, F.lit(SKETCH)) == part)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda seen, x: seen.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(x, 58).cast("int"))))
+
+    return F.transform(F.array(*[F.lit(part) for part in range(SKETCH)]), bits)
 
 
 def _rooted(rare: DataFrame, roots: DataFrame) -> DataFrame:
-    return rare.join(roots, "node", "left").select("node", "size", "left", "shingle", F.coalesce("root", "node").alias("root"))
+    return rare.join(roots, "node", "left").select("node", "size", "sketch", "left", "shingle", F.coalesce("root", "node").alias("root"))
 
 
 def _dealt(rare: DataFrame, percent: int) -> DataFrame:
@@ -187,11 +209,22 @@ def _dealt(rare: DataFrame, percent: int) -> DataFrame:
     buckets = (rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("lines"), (F.min("root") < F.max("root")).alias("several"))
                .where("several").select("shingle", F.ceil(F.col("lines") / CROWD).alias("groups")))
     dealt = rare.join(buckets, "shingle").withColumn("group", F.pmod(F.xxhash64("node", "shingle"), "groups"))
-    return _fitting(dealt, dealt, ["shingle", "group"], percent)
+    return _ordered(_fitting(dealt, dealt, ["shingle", "group"], percent))
+
+
+def _nearest(rare: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs of ``_rest``, the one with the least difference for each line and each component near it."""
+    pairs = _outside(rare, percent).select("x.node", "y.root", F.struct(_difference().alias("difference"), "y.node").alias("other"))
+    nearest = pairs.groupBy("node", "root").agg(F.min("other").alias("other"))
+    return _ordered(nearest.select(F.struct("node").alias("x"), F.struct("other.node").alias("y")))
 
 
 def _rest(rare: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of lines of different components that share a shingle which more lines have than fit in one group."""
+    return _ordered(_outside(rare, percent))
+
+
+def _outside(rare: DataFrame, percent: int) -> DataFrame:
     # Lines outside a shingle's largest component are compared with all that have it.
     main = (rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("lines"))
             .groupBy("shingle").agg(F.max(F.struct("lines", "root")).alias("main"), F.sum("lines").alias("lines"),
@@ -201,15 +234,28 @@ def _rest(rare: DataFrame, percent: int) -> DataFrame:
 
 
 def _fitting(asking: DataFrame, answering: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Pairs (a, b) of lines with equal ``keys`` and of different components that can be similar.
+    """Pairs (x, y) of lines with equal ``keys`` and of different components that can be similar.
 
     At the first shingle that two lines share, what is left of either must
-    hold all that similar sets of their sizes have in common.
+    hold all that similar sets of their sizes have in common.  Their sketches
+    must not differ in more bits than such sets do in shingles.
     """
-    x, y = (rows.select(*keys, F.struct("node", "root", "size", "left").alias(name)) for rows, name in ((asking, "x"), (answering, "y")))
+    x, y = (rows.select(*keys, F.struct("node", "root", "size", "left", "sketch").alias(name))
+            for rows, name in ((asking, "x"), (answering, "y")))
+    both = F.col("x.size") + F.col("y.size")
     return (x.join(y, keys).where("x.root <> y.root")
-            .where(F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent)
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+            .where(F.least("x.left", "y.left") * (100 + percent) >= both * percent)
+            .where(_difference() * (100 + percent) <= both * (100 - percent)))
+
+
+def _difference() -> Column:
+    """In how many bits the sketches of x and y differ."""
+    bits = [F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH)]
+    return functools.reduce(operator.add, bits)
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _texts(docs: DataFrame, distinct: DataFrame, nodes: DataFrame) -> DataFrame:

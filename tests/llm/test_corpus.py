@@ -267,8 +267,9 @@ def test_near_equal_lines_around_a_frequent_passage(spark):
     assert found == {i: i - i % 2 for i in range(len(rows))}
 
 
-def test_unlike_lines_with_one_passage_are_not_paired_off(spark, monkeypatch):
-    """Made-up lines: one passage with three words changed in each, and a near copy of every line."""
+@pytest.fixture()
+def line_pairs(monkeypatch):
+    """The numbers of line pairs that were written to be compared, step by step."""
     pairs, write = [], line_duplicates.written
 
     def counted(rows, label):
@@ -278,6 +279,11 @@ def test_unlike_lines_with_one_passage_are_not_paired_off(spark, monkeypatch):
         return rows
 
     monkeypatch.setattr(line_duplicates, "written", counted)
+    return pairs
+
+
+def test_unlike_lines_with_one_passage_are_not_paired_off(spark, line_pairs):
+    """Made-up lines: one passage with three words changed in each, and a near copy of every line."""
     rows = []
     for i in range(300):
         line = words(60, 7)
@@ -287,7 +293,28 @@ def test_unlike_lines_with_one_passage_are_not_paired_off(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     found = {r.doc_id: r.keep_id for r in line_duplicates.line_duplicates(docs).collect()}
     assert all(found[i] == found[i + 1] for i in range(0, len(rows), 2)) and len(set(found.values())) > 250
-    assert sum(pairs) < 20 * len(rows)
+    assert sum(line_pairs) < 20 * len(rows)
+
+
+def test_lines_at_the_edge_of_a_large_group_bring_few_pairs(spark, line_pairs):
+    """Made-up lines: one line with one to six words changed, so that some are near many others and some near few or none."""
+    rows = []
+    for i in range(900):
+        line = words(80, 7)
+        for place in random.Random(i).sample(range(80), 1 + i % 6):
+            line[place] = f"own{i}x{place}"
+        rows.append(" ".join(line))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.keep_id for r in line_duplicates.line_duplicates(docs).collect()}
+    sets = [{m[1] for m in re.finditer(line_duplicates.SHINGLES, row)} for row in rows]
+    expected = list(range(len(rows)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if expected[i] != expected[j] and 100 * len(one & sets[j]) >= 80 * len(one | sets[j]):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if root == high else root for root in expected]
+    assert found == dict(enumerate(expected)) and len(set(expected)) > 1
+    assert line_pairs[-1] < len(rows) and sum(line_pairs) < 10 * len(rows)
 
 
 def test_mixture_reaches_its_weights(spark, empty):

@@ -92,8 +92,9 @@ def drop_duplicate_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     A document that had words and has lost all of them is dropped, as its
     lines stay elsewhere.  Null and blank texts stay as they are.
     """
-    dropped = (line_duplicates(docs, percent).where(~F.col("kept")).select("doc_key", "line").distinct()
-               .groupBy("doc_key").agg(F.collect_set("line").alias("lines")))
+    dropped = line_duplicates(docs, percent).where(~F.col("kept")).select("doc_key", "line").distinct()
+    # Written first, so that the shuffle files of all lines are gone when the texts are shuffled.
+    dropped = written(dropped.groupBy("doc_key").agg(F.collect_set("line").alias("lines")), "dropped-lines")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _doc_key().alias("doc_key"))
     rows = rows.join(dropped.hint("merge"), "doc_key", "left")
     rows = computed_once(rows, every=F.when(F.col("lines").isNotNull(), F.split("doc.text", "\n")))

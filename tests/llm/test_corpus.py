@@ -242,6 +242,13 @@ def test_duplicate_lines(spark, empty):
     assert line_duplicates.drop_duplicate_lines(empty).count() == 0
 
 
+def test_texts_are_joined_with_written_lines_only(spark):
+    """The search for lines is over, and its shuffle files deleted, before the texts are shuffled."""
+    docs = spark.createDataFrame([(1, "one line here"), (2, "one line here\nand another")], "doc_id long, text string")
+    files = line_duplicates.drop_duplicate_lines(docs).inputFiles()
+    assert files and all("/dropped-lines-" in file for file in files)
+
+
 def test_lines_without_spaces_are_compared_whole(spark):
     site = "https://www.example.com/"
     han = "".join(chr(0x4E00 + i) for i in range(60))

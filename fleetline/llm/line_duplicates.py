@@ -34,9 +34,12 @@ from fleetline.llm.tables import computed_once, read_table, written
 LETTER, SPACE = r"\S", r"\s"
 #: What lies between the starts of two shingles: the last sixteen or fewer characters of a word, or in a longer one
 #: the characters up to the next that is no a-z or digit, or a single character if that one is too far away.
-STEP = rf"(?:{LETTER}{{1,16}}+(?!{LETTER}){SPACE}*+|{LETTER}[a-z0-9]{{0,14}}+(?![a-z0-9])|{LETTER})"
-#: The shingle is looked at ahead and only the step consumed, so that shingles overlap.
-SHINGLES = rf"(?=({LETTER}[^\r]{{0,15}})){STEP}"
+STEP = rf"{LETTER}{{1,16}}+(?!{LETTER}){SPACE}*+|{LETTER}[a-z0-9]{{0,14}}+(?![a-z0-9])|{LETTER}"
+#: Single ranges with nearly all characters of words and of lines.  They match faster than negated classes.
+WORD, LINE = r"[!-\uD7FF]", r"[ -\uD7FF]"
+#: The shingle is looked at ahead and only the step consumed, so that shingles overlap.  The first choice of both
+#: finds what the others would, but sooner.
+SHINGLES = rf"(?=({WORD}{LINE}{{15}}|{LETTER}[^\r]{{0,15}}))(?:{WORD}{{1,16}}+ |{STEP})"
 #: Hash values in a signature, and how many of them must lie in buckets that are not crowded.
 SIGNATURE, ENOUGH = 8, 5
 #: A bucket of up to this many lines has all its pairs tried.
@@ -56,14 +59,14 @@ def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     lines = _lines(docs)
     distinct = written(
-        computed_once(lines, hashes=_hashes(F.col("text")))
+        lines.withColumn("hashes", _hashes(F.col("text")))
         .select("doc_id", "doc_key", "line", "node", F.size("hashes").alias("size"), F.slice("hashes", 1, SIGNATURE).alias("signature"))
         .groupBy("node").agg(F.min(F.struct("doc_id", "doc_key", "line")).alias("first"), F.first("size").alias("size"),
                              F.first("signature").alias("signature")),
         "distinct-lines")
     values = distinct.select("node", "size", F.explode("signature").alias("value"))
     buckets = values.groupBy("value").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    shared = written(values.join(buckets, "value"), "shared-values")
+    shared = written(values.join(buckets.hint("shuffle_hash"), "value"), "shared-values")
     crowded = written(_crowded(shared, percent), "crowded-lines")
     pairs = written(_promising(_neighbours(shared, percent).union(_ends(shared, crowded)).distinct(), distinct, percent), "line-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
@@ -76,10 +79,11 @@ def line_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         if not more.isEmpty():
             links = links.union(more)
             roots = components(links)
-    best = (distinct.select("node", "first").join(roots, "node", "left")
-            .select("node", F.coalesce("root", "node").alias("root"), "first"))
-    changed = best.groupBy("root").agg(F.min("first").alias("keep"))
-    keep = best.join(changed, "root").select("node", "keep")
+    # Most lines are like no other and stay; only the linked ones are grouped.
+    firsts, members = distinct.select("node", "first"), roots.union(roots.select("root", "root")).distinct()
+    best = firsts.join(members, "node").groupBy("root").agg(F.min("first").alias("best"))
+    linked = members.join(best, "root").select("node", "best")
+    keep = firsts.join(linked, "node", "left").select("node", F.coalesce("best", "first").alias("keep"))
     place = F.struct("doc_id", "doc_key", "line")
     return lines.drop("text").join(keep, "node").select(
         "doc_id", "doc_key", "line", F.col("keep.doc_id").alias("keep_id"), F.col("keep.line").alias("keep_line"),
@@ -116,7 +120,9 @@ def _doc_key() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    rows = docs.select("doc_id", _doc_key().alias("doc_key"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    # The key is found before the text is split, once for each document.
+    rows = docs.select("doc_id", "text", _doc_key().alias("doc_key"))
+    rows = rows.select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     return rows.where(F.col("text").rlike(LETTER)).withColumn("node", F.xxhash64("text"))
 
 
@@ -163,8 +169,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose whole shingle sets are similar enough."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
-    both = computed_once(both, shared=F.size(F.array_intersect("left", "right")), total=F.size("left") + F.size("right"))
-    return both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
+    # The union is as large as both sets less what they share.
+    shared, total = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
+    return both.where(shared * (100 + percent) >= total * percent).select("a", "b")
 
 
 def _rarest(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -263,6 +263,29 @@ def test_lines_without_spaces_are_compared_whole(spark):
     assert covered == set(range(len(letters)))
 
 
+def test_lines_are_hashed_in_a_projection(spark, monkeypatch):
+    """Splitting the texts is the only generator; a second one would copy every line and run uncompiled."""
+    plans, write = {}, line_duplicates.written
+
+    def seen(rows, label):
+        plans[label] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(rows, label)
+
+    monkeypatch.setattr(line_duplicates, "written", seen)
+    docs = spark.createDataFrame([(1, "one line here"), (2, "one line here\nand another")], "doc_id long, text string")
+    assert line_duplicates.line_duplicates(docs).count() == 3
+    plan = plans["distinct-lines"]
+    assert plan.count("Generate ") == 1 and plan.count("regexp_extract_all") == 1
+
+
+def test_fast_forms_find_the_same_shingles():
+    plain = rf"(?=({line_duplicates.LETTER}[^\r]{{0,15}}))(?:{line_duplicates.STEP})"
+    pick = random.Random(5)
+    for _ in range(300):
+        line = "".join(pick.choices("abcde-é\u4e00\U0001f600 \t\r", [40] * 5 + [3, 3, 3, 1, 20, 1, 1], k=90)) + "k" * pick.randrange(40)
+        assert [m[1] for m in re.finditer(line_duplicates.SHINGLES, line)] == [m[1] for m in re.finditer(plain, line)]
+
+
 def test_near_equal_lines_around_a_frequent_passage(spark):
     common = " ".join(words(30, 7))
     rows = []
